@@ -16,17 +16,18 @@ TIMESTAMP_PATTERN = (
     r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 )
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_to_instant(ts_ntz: Column) -> Column:
     """Read a zone-less UTC wall time as an instant (TIMESTAMP)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts_ntz))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz))
 
 
 def instant_to_wall(ts: Column) -> Column:
     """The UTC wall time (TIMESTAMP_NTZ) of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
 
 
 def parse_wall(text: Column) -> Column:
@@ -64,7 +65,7 @@ def parse_instant(text: Column) -> Column:
 
 def format_wall(ts_ntz: Column) -> Column:
     """Render a zone-less time as ``yyyy-MM-dd HH:mm:ss.ffffff``."""
-    micros = F.pmod(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts_ntz), F.lit(1_000_000))
+    micros = F.pmod(F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz), F.lit(1_000_000))
     return F.when(
         ts_ntz.isNotNull(),
         F.format_string(
@@ -112,3 +113,9 @@ def utc_day(ts_ntz: Column) -> Column:
 def format_day(day: Column) -> Column:
     """``yyyy-MM-dd`` text of a date (zone-free)."""
     return F.format_string("%04d-%02d-%02d", F.year(day), F.month(day), F.dayofmonth(day))
+
+
+def truncate_to_hour(ts_ntz: Column) -> Column:
+    """A zone-less time truncated to its hour, staying zone-less."""
+    hours = F.floor(F.timestamp_diff("MINUTE", _epoch(), ts_ntz) / 60)
+    return F.timestamp_add("HOUR", hours, _epoch())

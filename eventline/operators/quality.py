@@ -165,13 +165,7 @@ def daily_active_devices_approx(events: DataFrame, rsd: float = 0.01) -> DataFra
 
 def arrival_volume_by_hour(events: DataFrame) -> DataFrame:
     """Per UTC hour of receipt: rows, distinct ids and rows more than an hour late."""
-    hour = F.timestamp_add(
-        "HOUR",
-        F.floor(
-            F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("received_at"))
-        ),
-        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-    )
+    hour = clocks.truncate_to_hour(F.col("received_at"))
     late = F.col("timestamp") < F.timestamp_add("HOUR", F.lit(-1), F.col("received_at"))
     return (
         events.select(hour.alias("hour"), "id", late.alias("_late"))
@@ -241,3 +235,78 @@ def uncatalogued_event_names(events: DataFrame, event_names: DataFrame) -> DataF
     matched = candidates.join(normalized_catalog, "_key", "left")
     # Two catalog names could normalize alike; keep the least for a stable answer.
     return matched.groupBy("event", "rows").agg(F.min("catalog_event").alias("catalog_event"))
+
+
+# Reference SQL (DuckDB dialect) for the exact views above.
+
+DUPLICATE_EVENT_IDS_SQL = """
+WITH per_row AS (
+  SELECT *, count(*) AS n FROM app_events GROUP BY ALL
+)
+SELECT id, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS distinct_rows,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM per_row GROUP BY id HAVING sum(n) > 1
+"""
+
+CLOCK_ORDER_VIOLATIONS_SQL = """
+WITH r AS (
+  SELECT id, "timestamp", sent_at, received_at, original_timestamp,
+         list_filter([
+           CASE WHEN original_timestamp IS NOT NULL
+                 AND original_timestamp > timezone('UTC', "timestamp") THEN 'original_after_timestamp' END,
+           CASE WHEN sent_at <= "timestamp" THEN 'sent_not_after_timestamp' END,
+           CASE WHEN received_at <= sent_at THEN 'received_not_after_sent' END
+         ], lambda x: x IS NOT NULL) AS rules
+  FROM app_events
+)
+SELECT * FROM r WHERE len(rules) > 0
+"""
+
+LOOKUP_LABELS_SQL = """
+SELECT e.id, e.event, e.context_device_type, n.event_text AS expected_event_text,
+       p.os_name AS expected_os_name
+FROM app_events e
+LEFT JOIN event_names n ON e.event = n.event
+LEFT JOIN platforms p ON e.context_device_type = p.platform
+"""
+
+LABEL_MISMATCHES_SQL = """
+WITH j AS (
+  SELECT e.id, e.event, e.event_text, n.event_text AS expected_event_text,
+         e.context_device_type, e.context_os_name, p.os_name AS expected_os_name,
+         coalesce(n.event_text IS NOT NULL AND e.event_text <> n.event_text, false) AS text_off,
+         coalesce(p.os_name IS NOT NULL AND e.context_os_name IS NOT NULL
+                  AND e.context_os_name <> p.os_name, false) AS os_off
+  FROM app_events e
+  LEFT JOIN event_names n ON e.event = n.event
+  LEFT JOIN platforms p ON e.context_device_type = p.platform
+)
+SELECT id, event, event_text, expected_event_text, context_device_type, context_os_name,
+       expected_os_name,
+       CASE WHEN text_off AND os_off THEN 'both' WHEN text_off THEN 'event_text' ELSE 'os_name' END
+         AS mismatch
+FROM j WHERE text_off OR os_off
+"""
+
+LATE_ARRIVALS_BY_DAY_SQL = """
+SELECT CAST("timestamp" AS DATE) AS date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE CAST(received_at AS DATE) > CAST("timestamp" AS DATE)) AS BIGINT)
+         AS late_rows,
+       CAST(max(date_diff('day', CAST("timestamp" AS DATE), CAST(received_at AS DATE))) AS INTEGER)
+         AS max_days_late
+FROM app_events GROUP BY 1
+"""
+
+ARRIVAL_VOLUME_BY_HOUR_SQL = """
+SELECT date_trunc('hour', received_at) AS hour, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids,
+       CAST(count(*) FILTER (WHERE "timestamp" < received_at - INTERVAL 1 HOUR) AS BIGINT) AS late_rows
+FROM app_events GROUP BY 1
+"""
+
+FORMAT_EVENT_TIMESTAMPS_SQL = """
+SELECT id, strftime("timestamp", '%Y-%m-%d %H:%M:%S.%f') AS timestamp_text,
+       strftime(sent_at, '%Y-%m-%d %H:%M:%S.%f') AS sent_at_text,
+       strftime(received_at, '%Y-%m-%d %H:%M:%S.%f') AS received_at_text
+FROM app_events
+"""

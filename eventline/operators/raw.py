@@ -172,3 +172,25 @@ def archive_plan(files: DataFrame, load_log: DataFrame, archive_dir: str) -> Dat
     return loaded_files(files.select("path"), load_log).select(
         "path", F.concat(F.lit(base + "/"), F.col("path")).alias("archive_path")
     )
+
+
+# Reference SQL (DuckDB dialect) for the bookkeeping views above.
+
+LIST_PENDING_FILES_SQL = """
+SELECT path, length, modified_at FROM raw_files
+WHERE path NOT IN (SELECT path FROM load_log WHERE path IS NOT NULL)
+"""
+
+RELOADED_FILES_SQL = """
+SELECT l.path, CAST(count(*) AS BIGINT) AS loads,
+       arg_min(l.load_id, (l.loaded_at, l.load_id)) AS first_load_id,
+       arg_max(l.load_id, (l.loaded_at, l.load_id)) AS last_load_id,
+       bool_or(r.path IS NOT NULL) AS in_raw
+FROM load_log l LEFT JOIN (SELECT DISTINCT path FROM raw_files) r ON l.path = r.path
+GROUP BY l.path HAVING count(*) > 1
+"""
+
+ARCHIVE_PLAN_SQL = """
+SELECT path, 'archive/' || path AS archive_path FROM raw_files
+WHERE path IN (SELECT path FROM load_log)
+"""

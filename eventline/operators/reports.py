@@ -136,3 +136,73 @@ def report_changes_since(events: DataFrame, names: Sequence[str] | DataFrame, cu
         F.when(F.col("_before") > 0, F.col("_before")).alias("count_before"),
         "count_after",
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the report queries return, for checking the Spark plans against.
+
+_REPORTED_NAMES_SQL = "SELECT event FROM event_names WHERE reported"
+
+EVENT_REPORT_SQL = f"""
+SELECT event, strftime("timestamp", '%Y-%m-%d') AS date,
+       context_device_type AS platform, CAST(count(*) AS BIGINT) AS count
+FROM app_events
+WHERE event IN ({_REPORTED_NAMES_SQL})
+GROUP BY ALL
+"""
+
+EVENT_REPORT_WIDE_SQL = f"""
+SELECT event, strftime("timestamp", '%Y-%m-%d') AS date,
+       CAST(sum(CASE WHEN context_device_type = 'android' THEN 1 END) AS BIGINT) AS android,
+       CAST(sum(CASE WHEN context_device_type = 'ios' THEN 1 END) AS BIGINT) AS ios
+FROM app_events
+WHERE event IN ({_REPORTED_NAMES_SQL})
+GROUP BY ALL
+HAVING android IS NOT NULL OR ios IS NOT NULL
+ORDER BY event, date
+"""
+
+DAILY_PLATFORM_COUNTS_SQL = """
+SELECT strftime("timestamp", '%Y-%m-%d') AS date, context_device_type AS platform,
+       CAST(count(*) AS BIGINT) AS count
+FROM app_events
+WHERE event = 'submission_success'
+GROUP BY ALL
+"""
+
+FILTER_EVENT_SQL = "SELECT * FROM app_events WHERE event = 'submission_success'"
+
+REPORT_ALL_EVENTS_SQL = """
+SELECT event, strftime("timestamp", '%Y-%m-%d') AS date,
+       context_device_type AS platform, CAST(count(*) AS BIGINT) AS count
+FROM app_events
+GROUP BY ALL
+"""
+
+REPORT_AS_OF_SQL = f"""
+SELECT event, strftime("timestamp", '%Y-%m-%d') AS date,
+       context_device_type AS platform, CAST(count(*) AS BIGINT) AS count
+FROM app_events
+WHERE event IN ({_REPORTED_NAMES_SQL}) AND received_at <= TIMESTAMP '2026-04-01 00:00:00'
+GROUP BY ALL
+"""
+
+REPORT_CHANGES_SINCE_SQL = f"""
+WITH cells AS (
+  SELECT event, strftime("timestamp", '%Y-%m-%d') AS date, context_device_type AS platform,
+         count(*) FILTER (WHERE received_at <= TIMESTAMP '2026-04-01 00:00:00') AS before_n,
+         count(*) AS after_n
+  FROM app_events
+  WHERE event IN ({_REPORTED_NAMES_SQL})
+  GROUP BY ALL
+)
+SELECT event, date, platform,
+       CAST(CASE WHEN before_n > 0 THEN before_n END AS BIGINT) AS count_before,
+       CAST(after_n AS BIGINT) AS count_after
+FROM cells WHERE before_n <> after_n
+"""
+
+SCAN_EVENTS_WINDOW_SQL = """
+SELECT * FROM app_events
+WHERE "timestamp" >= TIMESTAMP '2026-03-29 00:00:00' AND "timestamp" < TIMESTAMP '2026-04-05 00:00:00'
+"""

@@ -62,6 +62,17 @@ LOADED_EVENTS_SCHEMA = T.StructType(
     EVENTS_SCHEMA.fields + [T.StructField("event_date", T.DateType(), True)]
 )
 
+# The stored events table: the 22 columns, the file each row came from, and
+# the partition columns (UTC event day, load run).
+TABLE_SCHEMA = T.StructType(
+    EVENTS_SCHEMA.fields
+    + [
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("event_date", T.DateType(), True),
+        T.StructField("load_id", T.LongType(), True),
+    ]
+)
+
 BUS_SCHEMA = T.StructType(
     [
         T.StructField("message_id", T.StringType(), True),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,17 +30,21 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, staged outputs and lineage cuts go below it. It must
-    be visible to every executor (HDFS, S3 and the like), so it is read from the
-    session and never invented here.
+    Streaming checkpoints, staged outputs and lineage cuts go below it. On a
+    cluster it must be visible to every executor (HDFS, S3 and the like), so it
+    is read from the session and never invented. Only a single-machine
+    ``local`` session without the setting gets a fresh folder of its own.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        value = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
