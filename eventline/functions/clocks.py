@@ -1,8 +1,9 @@
 """Clock parsing and rendering as built-in column expressions.
 
-All conversions are independent of the session time zone: zone-less values are
-handled through microsecond arithmetic against the epoch rather than through
-casts, which would silently apply the session zone.
+Zone-less values are moved through microsecond arithmetic against the epoch
+and rendered through zone-free casts, so results do not depend on the session
+time zone; only parsing zone-less text relies on the UTC session zone that
+every job sets.
 """
 
 from __future__ import annotations
@@ -30,55 +31,31 @@ def instant_to_wall(ts: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
 
 
-def parse_wall(text: Column) -> Column:
-    """Parse clock text to its UTC wall time (TIMESTAMP_NTZ), or null.
+def parse_instant(text: Column) -> Column:
+    """Parse clock text to an instant (TIMESTAMP), or null.
 
-    A value with an offset is moved to UTC; one without is taken as UTC. An
-    impossible date or time, a bare year, a bare time or any other shape is null.
+    The shape test comes first because Spark's own timestamp cast is lenient
+    (it takes a bare year, a bare time or one-digit fields); the cast then
+    checks the calendar and applies the offset. Zone-less text is UTC: every
+    job runs with a UTC session zone, which the cast binds when the plan is
+    built.
     """
-    shaped = text.rlike(TIMESTAMP_PATTERN)
-    date_part = F.regexp_extract(text, TIMESTAMP_PATTERN, 1)
-    time_part = F.regexp_extract(text, TIMESTAMP_PATTERN, 2)
-    frac_part = F.regexp_extract(text, TIMESTAMP_PATTERN, 3)
-    offset = F.regexp_extract(text, TIMESTAMP_PATTERN, 4)
-    local = F.concat(
-        date_part,
-        F.lit(" "),
-        F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part),
-        frac_part,
-    ).try_cast("timestamp_ntz")
-    digits = F.regexp_replace(offset, ":", "")
-    hours = F.substring(digits, 2, 2).cast("int")
-    minutes = F.substring(digits, 4, 2).cast("int")
-    sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_ok = (offset == "") | (offset == "Z") | ((hours <= 23) & (minutes <= 59))
-    offset_seconds = F.when((offset == "") | (offset == "Z"), F.lit(0)).otherwise(
-        sign * (hours * 3600 + minutes * 60)
-    )
-    return F.when(shaped & offset_ok, F.timestamp_add("SECOND", -offset_seconds, local))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp"))
 
 
-def parse_instant(text: Column) -> Column:
-    """Parse clock text to an instant (TIMESTAMP), or null."""
-    return wall_to_instant(parse_wall(text))
+def parse_wall(text: Column) -> Column:
+    """Parse clock text to its UTC wall time (TIMESTAMP_NTZ), or null."""
+    return instant_to_wall(parse_instant(text))
 
 
 def format_wall(ts_ntz: Column) -> Column:
-    """Render a zone-less time as ``yyyy-MM-dd HH:mm:ss.ffffff``."""
-    micros = F.pmod(F.timestamp_diff("MICROSECOND", _epoch(), ts_ntz), F.lit(1_000_000))
-    return F.when(
-        ts_ntz.isNotNull(),
-        F.format_string(
-            "%04d-%02d-%02d %02d:%02d:%02d.%06d",
-            F.year(ts_ntz),
-            F.month(ts_ntz),
-            F.dayofmonth(ts_ntz),
-            F.hour(ts_ntz),
-            F.minute(ts_ntz),
-            F.second(ts_ntz),
-            micros,
-        ),
-    )
+    """Render a zone-less time as ``yyyy-MM-dd HH:mm:ss.ffffff``.
+
+    Casting a zone-less time to text involves no zone; the cast drops trailing
+    fractional zeros, which are padded back to six digits.
+    """
+    text = ts_ntz.cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def localize(ts: Column, zone: Column) -> Column:
@@ -87,16 +64,12 @@ def localize(ts: Column, zone: Column) -> Column:
     utc_wall = instant_to_wall(ts)
     local = F.convert_timezone(F.lit("UTC"), zone, utc_wall)
     offset_minutes = F.timestamp_diff("MINUTE", utc_wall, local)
-    sign = F.when(offset_minutes < 0, F.lit("-")).otherwise(F.lit("+"))
     magnitude = F.abs(offset_minutes)
-    return F.when(
-        ts.isNotNull(),
-        F.concat(
-            format_wall(local),
-            sign,
-            F.lpad((magnitude / 60).cast("int").cast("string"), 2, "0"),
-            F.lpad((magnitude % 60).cast("string"), 2, "0"),
-        ),
+    return F.concat(
+        format_wall(local),
+        F.when(offset_minutes < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.lpad(F.floor(magnitude / 60).cast("string"), 2, "0"),
+        F.lpad((magnitude % 60).cast("string"), 2, "0"),
     )
 
 
@@ -111,8 +84,8 @@ def utc_day(ts_ntz: Column) -> Column:
 
 
 def format_day(day: Column) -> Column:
-    """``yyyy-MM-dd`` text of a date (zone-free)."""
-    return F.format_string("%04d-%02d-%02d", F.year(day), F.month(day), F.dayofmonth(day))
+    """``yyyy-MM-dd`` text of a date (a date's text involves no zone)."""
+    return day.cast("string")
 
 
 def truncate_to_hour(ts_ntz: Column) -> Column:

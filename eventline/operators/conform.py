@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventline.functions import clocks
+from eventline.operators.staging import evaluate_once
 from eventline.schema import EVENT_COLUMNS, REQUIRED_COLUMNS
 
 _BOOL_COLUMNS = tuple(c.name for c in EVENT_COLUMNS if c.kind == "bool")
@@ -67,7 +68,9 @@ def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = No
     """
     aliases = aliases or {}
     fields = F.col("fields")
-    staged = decoded.withColumn("_bools", _typed_booleans(F.col("body")))
+    staged = decoded.withColumn(
+        "_bools", F.when(fields.isNotNull(), _typed_booleans(F.col("body")))
+    )
     text_cols = {c.name: column_text(fields, c.name, aliases.get(c.name, ())) for c in EVENT_COLUMNS}
     staged = staged.select("*", *[t.alias(f"_t_{n}") for n, t in text_cols.items()])
     staged = staged.select(
@@ -104,12 +107,14 @@ def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = No
     def _list(items: list[Column]) -> Column:
         return F.array_compact(F.array(*items)) if items else F.array().cast("array<string>")
 
-    return staged.select(
-        "*",
-        _list(missing).alias("missing"),
-        _list(bad).alias("bad_types"),
-        _list(long_).alias("too_long"),
-        _list(reasons).alias("reasons"),
+    return evaluate_once(
+        staged,
+        {
+            "missing": _list(missing),
+            "bad_types": _list(bad),
+            "too_long": _list(long_),
+            "reasons": _list(reasons),
+        },
     )
 
 

@@ -6,35 +6,33 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventline.functions import jsontext
 from eventline.operators import conform
+from eventline.operators.staging import evaluate_once
 from eventline.schema import EVENT_COLUMN_NAMES
 
 
 def decode_elements(elements: DataFrame) -> DataFrame:
-    """Object elements (status ok) with their decoded ``fields`` map."""
+    """Elements with the decoded ``fields`` map of the objects among them
+    (null for other elements)."""
     body = F.col("body")
-    return (
-        elements.where(F.col("status") == jsontext.OK)
-        .withColumn("_parsed", jsontext.object_parse(body))
-        .withColumn("fields", jsontext.fields_map(body, F.col("_parsed")))
-        .drop("_parsed")
-    )
+    is_object = F.col("status") == jsontext.OK
+    parsed = elements.withColumn("_parsed", F.when(is_object, jsontext.object_parse(body)))
+    fields = F.when(is_object, jsontext.fields_map(body, F.col("_parsed")))
+    return evaluate_once(parsed, {"fields": fields}).drop("_parsed")
 
 
 def checked_elements(elements: DataFrame) -> DataFrame:
     """Every element with ``reasons`` (empty when accepted) and, for objects,
-    the converted events columns.
-
-    Non-objects carry their status as the only reason.
-    """
-    objects = conform.conform(decode_elements(elements))
-    typed = objects.select(
-        "source_file", "body", "reasons", *conform.typed_columns()
-    )
-    others = elements.where(F.col("status") != jsontext.OK).select(
-        "source_file", "body", F.array(F.col("status")).alias("reasons"),
-        *[F.lit(None).cast(objects.schema[f"_v_{n}"].dataType).alias(n) for n in EVENT_COLUMN_NAMES],
+    the converted events columns. Non-objects carry their status as the only
+    reason."""
+    checked = conform.conform(decode_elements(elements))
+    return checked.select(
+        "source_file",
+        "body",
+        F.when(F.col("status") == jsontext.OK, F.col("reasons"))
+        .otherwise(F.array(F.col("status")))
+        .alias("reasons"),
+        *conform.typed_columns(),
     )
-    return typed.unionByName(others)
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:

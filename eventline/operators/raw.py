@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventline.functions import jsontext
+from eventline.operators.staging import evaluate_once
 
 ELEMENT_COLUMNS = ("source_file", "position", "body", "status")
 
@@ -86,9 +87,11 @@ def read_raw_elements(files: DataFrame) -> DataFrame:
     )
     # Lines are classified like queue messages, after the explode, so the
     # classification is one column expression over one row per line.
-    return exploded.withColumn(
-        "status", F.coalesce(F.col("status"), jsontext.classify(F.col("body")))
+    classified = evaluate_once(
+        exploded.withColumnRenamed("status", "_status"),
+        {"status": F.coalesce(F.col("_status"), jsontext.classify(F.col("body")))},
     )
+    return classified.select(*ELEMENT_COLUMNS)
 
 
 def count_events_per_file(files: DataFrame) -> DataFrame:

@@ -235,13 +235,15 @@ def parse_event_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_reasons(bus: DataFrame) -> DataFrame:
     """Every message with its reject reasons: its class when it is not an
-    object, else its validation reasons (empty when accepted)."""
-    classified = messages.classify_messages(bus)
-    checked = conform.conform(classified.where(F.col("class") == "ok"))
-    bad = classified.where(F.col("class") != "ok").select(
-        "message_id", "body", "enqueued_at", F.array(F.col("class")).alias("reasons")
+    object, else its validation reasons (empty when accepted). One parse and
+    one pass per message."""
+    checked = conform.conform(messages.classify_messages(bus))
+    return checked.select(
+        "message_id",
+        "body",
+        "enqueued_at",
+        F.when(F.col("class") == "ok", F.col("reasons")).otherwise(F.array(F.col("class"))).alias("reasons"),
     )
-    return checked.select("message_id", "body", "enqueued_at", "reasons").unionByName(bad)
 
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

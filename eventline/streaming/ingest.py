@@ -16,7 +16,7 @@ DEAD_LETTER_SCHEMA = "message_id string, body string, enqueued_at timestamp, rea
 def arrival_date(now: Column) -> Column:
     """``yyyyMMdd`` of the UTC day of an instant."""
     day = clocks.utc_day(clocks.instant_to_wall(now))
-    return F.format_string("%04d%02d%02d", F.year(day), F.month(day), F.dayofmonth(day))
+    return F.translate(day.cast("string"), "-", "")
 
 
 def one_line(body: Column) -> Column:

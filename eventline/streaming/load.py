@@ -24,17 +24,16 @@ def checked_messages(bus: DataFrame) -> DataFrame:
     """Every message with ``reasons`` (its class for non-objects, its
     validation reasons for objects) and the converted events columns."""
     classified = messages.classify_messages(bus.select("message_id", "body", "enqueued_at"))
-    objects = conform.conform(classified.where(F.col("class") == jsontext.OK))
-    typed = objects.select(
-        "message_id", "body", "reasons", *conform.typed_columns()
-    )
-    others = classified.where(F.col("class") != jsontext.OK).select(
+    checked = conform.conform(classified)
+    return checked.select(
         "message_id",
         "body",
-        F.array(F.col("class")).alias("reasons"),
-        *[F.lit(None).cast(objects.schema[f"_v_{n}"].dataType).alias(n) for n in EVENT_COLUMN_NAMES],
+        F.when(F.col("class") == jsontext.OK, F.col("reasons"))
+        .otherwise(F.array(F.col("class")))
+        .alias("reasons"),
+        *conform.typed_columns(),
+        F.lit(None).cast("string").alias("source_file"),
     )
-    return typed.unionByName(others).withColumn("source_file", F.lit(None).cast("string"))
 
 
 def _write_checked(batch: DataFrame, batch_id: int, targets: LoadTargets) -> None:
