@@ -9,6 +9,7 @@ Aggregations are partial on the map side, so only one row per
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -71,6 +72,11 @@ def report_all_events(events: DataFrame) -> DataFrame:
     return count_report(events.select("event", "timestamp", "context_device_type"))
 
 
+def _any_filled(platforms: Sequence[str]):
+    """True where at least one platform column holds a count."""
+    return reduce(lambda a, b: a | b, [F.col(p).isNotNull() for p in platforms], F.lit(False))
+
+
 def wide_report(events: DataFrame, names: Sequence[str] | DataFrame, platforms: Sequence[str]) -> DataFrame:
     """One row per event and date with one nullable count column per platform,
     ordered by event and date.
@@ -87,20 +93,14 @@ def wide_report(events: DataFrame, names: Sequence[str] | DataFrame, platforms:
             for p in platforms
         ]
     )
-    if platforms:
-        grouped = grouped.where(F.coalesce(*[F.col(p).isNotNull() for p in platforms], F.lit(False)))
-    else:
-        grouped = grouped.where(F.lit(False))
-    return grouped.orderBy("event", "date")
+    return grouped.where(_any_filled(platforms)).orderBy("event", "date")
 
 
 def pivot_platforms(report: DataFrame, platforms: Sequence[str]) -> DataFrame:
     """Turn a long report (event, date, platform, count) into a wide one."""
     platforms = list(dict.fromkeys(platforms))
     wide = report.groupBy("event", "date").pivot("platform", platforms).agg(F.sum("count"))
-    return wide.where(
-        F.coalesce(*[F.col(p).isNotNull() for p in platforms], F.lit(False))
-    ).orderBy("event", "date")
+    return wide.where(_any_filled(platforms)).orderBy("event", "date")
 
 
 def report_as_of(events: DataFrame, names: Sequence[str] | DataFrame, cutoff) -> DataFrame:
