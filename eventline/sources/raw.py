@@ -8,17 +8,20 @@ elements.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def _with_relative_path(df: DataFrame, root: str) -> DataFrame:
+def _relative_path(root: str):
     # _metadata.file_path is a URI; keep the path relative to the landing root
     # so it matches the names recorded in the load log.
-    prefix = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-    root_clean = root.rstrip("/").split("://", 1)[-1]
-    root_clean = root_clean[5:] if root_clean.startswith("file:") else root_clean
-    rel = F.regexp_replace(prefix, "^.*?" + _regex_escape(root_clean) + "/", "")
-    return df.select(rel.alias("path"), F.col("value").alias("content"))
+    bare = F.regexp_replace(F.col("_metadata.file_path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(bare, "^.*?" + _regex_escape(_bare_root(root)) + "/", "").alias("path")
+
+
+def _with_relative_path(df: DataFrame, root: str) -> DataFrame:
+    return df.select(_relative_path(root), F.col("value").alias("content"))
 
 
 def _regex_escape(text: str) -> str:
@@ -61,3 +64,21 @@ def read_landing_stream(
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return _with_relative_path(reader.load(root).select("value", "_metadata"), root)
+
+
+def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files below ``root`` as ``path, length, modified_at``, without reading
+    their content (only the listing's metadata columns are selected)."""
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length", F.col("modificationTime").alias("modified_at"), "_metadata")
+    )
+    return listed.select(_relative_path(root), "length", "modified_at")
+
+
+def _bare_root(root: str) -> str:
+    """The path part of a folder URI (scheme and authority removed)."""
+    match = re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?(.*)$", root.rstrip("/"))
+    return match.group(2) if match else root.rstrip("/")

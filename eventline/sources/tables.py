@@ -45,3 +45,17 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(base)
+
+
+def read_folder_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read a folder of Parquet files holding table ``name``'s rows as a stream
+    (for example a file-based message bus that producers drop files into)."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "3650d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
