@@ -18,9 +18,14 @@ def dense_sequence(df: DataFrame, order_cols: list[str], partitions: int | None
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows equal on every order column are interchangeable; a tiebreak drawn
+    # from the row's position in the scan lets the range exchange split even a
+    # run of equal keys over several tasks.
+    keys = [*order_cols, "_tiebreak"]
     ranged = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
+        df.withColumn("_tiebreak", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
             "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
@@ -34,7 +39,7 @@ def dense_sequence(df: DataFrame, order_cols: list[str], partitions: int | None
     return (
         ranged.join(F.broadcast(offsets), "_part")
         .withColumn("seq", F.col("_offset") + F.col("_local"))
-        .drop("_part", "_local", "_offset")
+        .drop("_part", "_local", "_offset", "_tiebreak")
     )
 
 
@@ -44,7 +49,13 @@ def cluster_by_time(events: DataFrame, partition_cols: list[str], time_col: str
     Range partitioning on (partition columns, time) gives each task a
     contiguous slice, and sorting within the task by the partition columns
     first keeps the order that the writer's own per-partition sort would
-    otherwise undo.
+    otherwise undo. A tiebreak from the scan position lets even a run of equal
+    times spread over several tasks.
     """
-    keys = [*partition_cols, time_col]
-    return events.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    keys = [*partition_cols, time_col, "_tiebreak"]
+    return (
+        events.withColumn("_tiebreak", F.monotonically_increasing_id())
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .drop("_tiebreak")
+    )
