@@ -24,7 +24,7 @@ def _day_text(ts_col: str = "timestamp"):
 
 def reported_names(event_names: DataFrame) -> DataFrame:
     """The catalog's names flagged for the daily report (one column, ``event``)."""
-    return event_names.where(F.col("reported")).select("event").distinct()
+    return event_names.where(F.col("reported")).select("event")
 
 
 def filter_event(events: DataFrame, name: str) -> DataFrame:

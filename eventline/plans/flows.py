@@ -203,34 +203,39 @@ def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Object messages are landed as raw JSON lines by UTC arrival date, the
     rest dead-lettered; landed messages are validated, rejects written with
     their reasons, accepted rows appended to the events table, and the report
-    computed from that table and stored as a snapshot.
+    computed from that table and stored as a snapshot. Each message is parsed
+    and checked once; the checked rows are kept for the writes that use them.
     """
     bus, catalog = batch._tables(spark, tables_dir, "bus_messages", "event_names")
     root = new_run_dir(spark, "flow")
-    classified = messages.classify_messages(bus).persist()
+    checked = conform.conform(messages.classify_messages(bus)).persist()
     try:
+        is_object = F.col("class") == jsontext.OK
         day = ingest_stream.arrival_date(F.col("enqueued_at"))
-        ok = classified.where(F.col("class") == jsontext.OK)
         (
-            ok.select(ingest_stream.one_line(F.col("body")).alias("value"), day.alias("ingest_date"))
+            checked.where(is_object)
+            .select(ingest_stream.one_line(F.col("body")).alias("value"), day.alias("ingest_date"))
             .write.partitionBy("ingest_date")
             .text(f"{root}/raw")
         )
-        messages.quarantine_bad_messages(bus).write.parquet(f"{root}/dead_letter")
-        checked = conform.conform(ok)
         (
-            checked.where(F.size("reasons") > 0)
+            checked.where(~is_object)
+            .select("message_id", "body", "enqueued_at", F.col("class").alias("reason"))
+            .write.parquet(f"{root}/dead_letter")
+        )
+        (
+            checked.where(is_object & (F.size("reasons") > 0))
             .select("body", "reasons", F.lit(None).cast("string").alias("source_file"))
             .write.parquet(f"{root}/rejects")
         )
         accepted = conform.with_event_date(
-            checked.where(F.size("reasons") == 0).select(
+            checked.where(is_object & (F.size("reasons") == 0)).select(
                 *conform.typed_columns(), F.lit(None).cast("string").alias("source_file")
             )
         )
         sinks.write_events_table(accepted, f"{root}/events", 1)
     finally:
-        classified.unpersist()
+        checked.unpersist()
     table = read_loaded(spark, f"{root}/events")
     report = reports.event_report(table, reports.reported_names(catalog))
     wide = reports.pivot_platforms(report, batch.platform_values(spark, tables_dir))
