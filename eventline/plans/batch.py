@@ -23,7 +23,8 @@ DEFAULT_ZONE = "Europe/Berlin"
 DEFAULT_BATCH_SIZE = 50
 
 
-def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    """Prepare the session and read the named tables from ``tables_dir``."""
     prepare_session(spark)
     return [read_table(spark, tables_dir, n) for n in names]
 
@@ -31,7 +32,7 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
 def _report_names(spark: SparkSession, tables_dir: str, names: Sequence[str] | None):
     if names is not None:
         return list(names)
-    (catalog,) = _tables(spark, tables_dir, "event_names")
+    (catalog,) = read_tables(spark, tables_dir, "event_names")
     return reports.reported_names(catalog)
 
 
@@ -41,7 +42,7 @@ def platform_values(spark: SparkSession, tables_dir: str) -> list[str]:
     The lookup is a small catalog (one row per platform); its values must be
     known when the plan is built, since they become column names.
     """
-    (platforms,) = _tables(spark, tables_dir, "platforms")
+    (platforms,) = read_tables(spark, tables_dir, "platforms")
     return sorted(r["platform"] for r in platforms.select("platform").distinct().collect() if r["platform"] is not None)
 
 
@@ -50,13 +51,13 @@ def platform_values(spark: SparkSession, tables_dir: str) -> list[str]:
 
 def event_report(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
     """Daily counts per platform for the reported event names."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return reports.event_report(events, _report_names(spark, tables_dir, names))
 
 
 def event_report_wide(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
     """The daily report with one count column per platform, ordered by event and date."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return reports.wide_report(
         events, _report_names(spark, tables_dir, names), platform_values(spark, tables_dir)
     )
@@ -64,31 +65,31 @@ def event_report_wide(spark: SparkSession, tables_dir: str, names: Sequence[str]
 
 def daily_platform_counts(spark: SparkSession, tables_dir: str, name: str = DEFAULT_EVENT) -> DataFrame:
     """Daily counts per platform for one event name."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return reports.daily_platform_counts(events, name)
 
 
 def filter_event(spark: SparkSession, tables_dir: str, name: str = DEFAULT_EVENT) -> DataFrame:
     """The loaded events with one event name."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return reports.filter_event(events, name)
 
 
 def report_all_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts per platform for every event name present."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return reports.report_all_events(events)
 
 
 def report_as_of(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The daily report counting only rows received by ``cutoff``."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return reports.report_as_of(events, _report_names(spark, tables_dir, None), cutoff)
 
 
 def report_changes_since(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Report cells changed by rows received after ``cutoff``."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return reports.report_changes_since(events, _report_names(spark, tables_dir, None), cutoff)
 
 
@@ -96,7 +97,7 @@ def scan_events_window(
     spark: SparkSession, tables_dir: str, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1]
 ) -> DataFrame:
     """Events with start <= timestamp < end (bounds reach the Parquet scan)."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return scan_window(events, start, end)
 
 
@@ -116,53 +117,53 @@ def scan_window(events: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return quality.duplicate_event_ids(events)
 
 
 def clock_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return quality.clock_order_violations(events)
 
 
 def lookup_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, names, platforms = _tables(spark, tables_dir, "app_events", "event_names", "platforms")
+    events, names, platforms = read_tables(spark, tables_dir, "app_events", "event_names", "platforms")
     return quality.label_lookups(events, names, platforms)
 
 
 def label_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, names, platforms = _tables(spark, tables_dir, "app_events", "event_names", "platforms")
+    events, names, platforms = read_tables(spark, tables_dir, "app_events", "event_names", "platforms")
     return quality.label_mismatches(events, names, platforms)
 
 
 def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return quality.late_arrivals_by_day(events)
 
 
 def ingest_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return quality.ingest_latency_quantiles(events)
 
 
 def daily_active_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return quality.daily_active_devices_approx(events)
 
 
 def arrival_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return quality.arrival_volume_by_hour(events)
 
 
 def uncatalogued_event_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, names = _tables(spark, tables_dir, "app_events", "event_names")
+    events, names = read_tables(spark, tables_dir, "app_events", "event_names")
     return quality.uncatalogued_event_names(events, names)
 
 
 def format_event_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone-less clocks of every event as text with six fractional digits."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return events.select(
         "id",
         *[clocks.format_wall(F.col(c)).alias(f"{c}_text") for c in ("timestamp", "sent_at", "received_at")],
@@ -171,7 +172,7 @@ def format_event_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def localize_event_times(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Each event's device time as local time in ``zone`` with its offset."""
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return events.select("id", clocks.localize(F.col("original_timestamp"), F.lit(zone)).alias("original_local"))
 
 
@@ -179,57 +180,57 @@ def localize_event_times(spark: SparkSession, tables_dir: str, zone: str = DEFAU
 
 
 def classify_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return messages.message_classes(bus)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return messages.quarantine_bad_messages(bus)
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return messages.decode_messages(bus)
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return messages.redelivered_messages(bus)
 
 
 def pack_event_batches(spark: SparkSession, tables_dir: str, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return messages.pack_event_batches(bus, size)
 
 
 def project_to_schema(spark: SparkSession, tables_dir: str, aliases=None) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return conform.project_to_schema(messages.decode_messages(bus), aliases)
 
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return conform.coerce_types(messages.decode_messages(bus))
 
 
 def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return conform.check_required(messages.decode_messages(bus))
 
 
 def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return conform.check_lengths(messages.decode_messages(bus))
 
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return conform.validate_events(messages.decode_messages(bus))
 
 
 def parse_event_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return conform.parse_event_timestamps(messages.decode_messages(bus))
 
 
@@ -248,7 +249,7 @@ def message_reasons(bus: DataFrame) -> DataFrame:
 
 def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per UTC arrival day and reason."""
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     return (
         message_reasons(bus)
         .select(
@@ -262,7 +263,7 @@ def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dropped_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message keys with no events column: messages holding each and null values."""
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     entries = messages.decode_messages(bus).select(F.explode("fields").alias("key", "value"))
     return (
         entries.where(~F.col("key").isin(*EVENT_COLUMN_NAMES))
@@ -276,7 +277,7 @@ def dropped_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def field_presence_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per events column: object messages carrying a non-null value for it."""
-    (bus,) = _tables(spark, tables_dir, "bus_messages")
+    (bus,) = read_tables(spark, tables_dir, "bus_messages")
     decoded = messages.decode_messages(bus)
     counts = decoded.agg(
         F.count(F.lit(1)).alias("messages"),
@@ -320,7 +321,7 @@ def encode_events(events: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def encode_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (events,) = _tables(spark, tables_dir, "app_events")
+    (events,) = read_tables(spark, tables_dir, "app_events")
     return encode_events(events)
 
 
@@ -328,25 +329,25 @@ def encode_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (files,) = _tables(spark, tables_dir, "raw_files")
+    (files,) = read_tables(spark, tables_dir, "raw_files")
     return raw.read_raw_elements(files)
 
 
 def count_events_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    (files,) = _tables(spark, tables_dir, "raw_files")
+    (files,) = read_tables(spark, tables_dir, "raw_files")
     return raw.count_events_per_file(files)
 
 
 def list_pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files, log = _tables(spark, tables_dir, "raw_files", "load_log")
+    files, log = read_tables(spark, tables_dir, "raw_files", "load_log")
     return raw.list_pending_files(files, log)
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files, log = _tables(spark, tables_dir, "raw_files", "load_log")
+    files, log = read_tables(spark, tables_dir, "raw_files", "load_log")
     return raw.load_audit(log, files)
 
 
 def reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files, log = _tables(spark, tables_dir, "raw_files", "load_log")
+    files, log = read_tables(spark, tables_dir, "raw_files", "load_log")
     return raw.reloaded_files(log, files)

@@ -83,7 +83,7 @@ def resume_ingest_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw files no earlier run logged; return the accepted rows."""
-    files, prior_log = batch._tables(spark, tables_dir, "raw_files", "load_log")
+    files, prior_log = batch.read_tables(spark, tables_dir, "raw_files", "load_log")
     targets = _targets(new_run_dir(spark, "load"))
     load_id = load_files(spark, files.select("path", "content"), targets, prior_log)
     if load_id is None:
@@ -126,7 +126,7 @@ def rebuild_events(spark: SparkSession, files: DataFrame, root: str) -> None:
 
 def rebuild_events_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the events table from every raw file, loaded or not."""
-    (files,) = batch._tables(spark, tables_dir, "raw_files")
+    (files,) = batch.read_tables(spark, tables_dir, "raw_files")
     root = new_run_dir(spark, "rebuild")
     rebuild_events(spark, files, root)
     return read_loaded(spark, f"{root}/events").select(*EVENT_COLUMN_NAMES, "event_date", "source_file")
@@ -134,7 +134,7 @@ def rebuild_events_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events table after one more load of the pending files."""
-    (events,) = batch._tables(spark, tables_dir, "app_events")
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
     loaded = load_raw_files(spark, tables_dir)
     return events.unionByName(loaded, allowMissingColumns=True).select(*EVENT_COLUMN_NAMES)
 
@@ -151,7 +151,7 @@ def load_messages_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_events_clustered(spark: SparkSession, tables_dir: str, load_id: int = 1) -> DataFrame:
     """Write app_events partitioned by event date, time-ordered within files."""
-    (events,) = batch._tables(spark, tables_dir, "app_events")
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
     table = f"{new_run_dir(spark, 'clustered')}/events"
     sinks.write_events_table(conform.with_event_date(events), table, load_id)
     schema = TABLE_SCHEMA
@@ -165,7 +165,7 @@ def refresh_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the events table into the daily report and return its final state."""
     prepare_session(spark)
     root = new_run_dir(spark, "report-refresh")
-    (catalog,) = batch._tables(spark, tables_dir, "event_names")
+    (catalog,) = batch.read_tables(spark, tables_dir, "event_names")
     events = read_table_stream(spark, tables_dir, "app_events", 1)
     query = report_stream.start_report_refresh(
         events,
@@ -206,7 +206,7 @@ def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     computed from that table and stored as a snapshot. Each message is parsed
     and checked once; the checked rows are kept for the writes that use them.
     """
-    bus, catalog = batch._tables(spark, tables_dir, "bus_messages", "event_names")
+    bus, catalog = batch.read_tables(spark, tables_dir, "bus_messages", "event_names")
     root = new_run_dir(spark, "flow")
     checked = conform.conform(messages.classify_messages(bus)).persist()
     try:
@@ -248,7 +248,7 @@ def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_events_to_bus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the events table onto a file bus as wire JSON, one message per row."""
-    (events,) = batch._tables(spark, tables_dir, "app_events")
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
     bus = f"{new_run_dir(spark, 'publish')}/bus"
     sinks.publish_messages(batch.encode_events(events), bus, "text")
     return spark.read.schema("value string").text(bus)
@@ -260,7 +260,7 @@ def retire_loaded_files(spark: SparkSession, tables_dir: str, archive_dir: str =
     The move itself happens in the streaming file load (``cleanSource``
     archive mode), after the batch that read the file has committed.
     """
-    files, log = batch._tables(spark, tables_dir, "raw_files", "load_log")
+    files, log = batch.read_tables(spark, tables_dir, "raw_files", "load_log")
     return raw.archive_plan(files, log, archive_dir)
 
 

@@ -28,7 +28,7 @@ def test_message_load_accepts_exactly_the_valid_objects(spark, tables_dir):
 def test_rebuild_equals_load_with_empty_log(spark, tables_dir):
     from eventline.operators import load, raw
 
-    (files,) = batch._tables(spark, tables_dir, "raw_files")
+    (files,) = batch.read_tables(spark, tables_dir, "raw_files")
     rebuilt = flows.rebuild_events_from_raw(spark, tables_dir)
     direct = load.accepted_rows(load.checked_elements(raw.read_raw_elements(files)))
     cols = [*EVENT_COLUMN_NAMES, "event_date", "source_file"]
@@ -37,7 +37,7 @@ def test_rebuild_equals_load_with_empty_log(spark, tables_dir):
 
 
 def test_union_keeps_both_sides(spark, tables_dir):
-    (events,) = batch._tables(spark, tables_dir, "app_events")
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
     union = flows.union_loads(spark, tables_dir)
     loaded = flows.load_raw_files(spark, tables_dir)
     assert union.count() == events.count() + loaded.count()
@@ -45,7 +45,7 @@ def test_union_keeps_both_sides(spark, tables_dir):
 
 def test_clustered_write_keeps_rows_and_file_order(spark, tables_dir):
     written = flows.write_events_clustered(spark, tables_dir)
-    (events,) = batch._tables(spark, tables_dir, "app_events")
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
     assert written.count() == events.count()
     per_file = (
         written.select(F.input_file_name().alias("f"), "timestamp")
@@ -67,7 +67,7 @@ def test_encoded_events_validate_back_to_their_rows(spark, tables_dir):
     checked = conform.conform(messages.classify_messages(bus))
     assert checked.where(F.col("class") != "ok").count() == 0
     assert checked.where(F.size("reasons") > 0).count() == 0
-    (events,) = batch._tables(spark, tables_dir, "app_events")
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
     back = checked.select(*conform.typed_columns())
     assert back.exceptAll(events.select(*EVENT_COLUMN_NAMES)).count() == 0
     assert events.select(*EVENT_COLUMN_NAMES).exceptAll(back).count() == 0
@@ -75,7 +75,7 @@ def test_encoded_events_validate_back_to_their_rows(spark, tables_dir):
 
 def test_published_messages_are_objects(spark, tables_dir):
     published = flows.publish_events_to_bus(spark, tables_dir).collect()
-    (events,) = batch._tables(spark, tables_dir, "app_events")
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
     assert len(published) == events.count()
     assert all(isinstance(json.loads(r.value), dict) for r in published)
 

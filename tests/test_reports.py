@@ -75,8 +75,8 @@ def test_pivot_of_long_report_equals_direct_wide(spark):
 def test_changes_since_law(spark, tables_dir):
     changes = batch.report_changes_since(spark, tables_dir, "2026-04-01 00:00:00").collect()
     delta = sum(r.count_after - (r.count_before or 0) for r in changes)
-    (events,) = batch._tables(spark, tables_dir, "app_events")
-    (catalog,) = batch._tables(spark, tables_dir, "event_names")
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
+    (catalog,) = batch.read_tables(spark, tables_dir, "event_names")
     names = [r.event for r in catalog.where("reported").collect()]
     late = events.where(F.col("event").isin(names) & (F.col("received_at") > dt.datetime(2026, 4, 1))).count()
     assert delta == late
@@ -90,5 +90,5 @@ def test_as_of_after_everything_equals_report(spark, tables_dir):
 
 def test_report_counts_sum_to_matching_rows(spark, tables_dir):
     report = batch.report_all_events(spark, tables_dir)
-    (events,) = batch._tables(spark, tables_dir, "app_events")
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
     assert report.agg(F.sum("count")).collect()[0][0] == events.count()
