@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventline.operators import reports
@@ -12,12 +12,25 @@ from eventline.operators import reports
 REPORT_SCHEMA = "event string, date string, platform string, count bigint"
 
 
-def _write_reports(counts: DataFrame, report_dir: str, wide_dir: str, platforms: Sequence[str]) -> None:
+def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    # Each trigger adds a version folder; a replayed trigger rewrites only its own.
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def _write_reports(
+    counts: DataFrame, batch_id: int, report_dir: str, wide_dir: str, platforms: Sequence[str]
+) -> None:
     # The batch holds the complete current report: one row per cell, so small.
     counts = counts.persist()
     try:
-        counts.write.mode("overwrite").parquet(report_dir)
-        reports.pivot_platforms(counts, platforms).write.mode("overwrite").parquet(wide_dir)
+        _write_version(counts, report_dir, batch_id)
+        _write_version(reports.pivot_platforms(counts, platforms), wide_dir, batch_id)
     finally:
         counts.unpersist()
 
@@ -31,8 +44,8 @@ def start_report_refresh(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Count a stream of events into the daily report, rewriting the long and
-    wide reports after every trigger.
+    """Count a stream of events into the daily report, writing a new version
+    of the long and wide reports after every trigger.
 
     There is no watermark: a row counts toward its own day however late it
     arrives. The state is one count per (event, day, platform), so it grows
@@ -41,7 +54,7 @@ def start_report_refresh(
     counts = reports.event_report(events, names)
     return (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _bid: _write_reports(df, report_dir, wide_dir, platforms))
+        .foreachBatch(lambda df, bid: _write_reports(df, bid, report_dir, wide_dir, platforms))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -49,7 +62,10 @@ def start_report_refresh(
 
 
 def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).parquet(report_dir)
+    """The latest version of a refreshed report."""
+    versions = spark.read.schema(REPORT_SCHEMA + ", batch_id bigint").parquet(report_dir)
+    latest = versions.agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(latest, "batch_id", "left_semi").drop("batch_id")
 
 
 # The refreshed report must end equal to the batch report over all rows.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import brute_force as bf
 from eventline.functions import clocks
 
+# Made-up clock texts for the test, valid and invalid.
 PARSE_CASES = [
     "2019-03-10 12:00:00.000000",
     "2019-03-10 12:00:00",

@@ -107,6 +107,7 @@ def test_accepted_plus_rejected_equals_input(spark, tables_dir):
     assert bad + objects == total
 
 
+# Made-up message bodies for the test, most of them deliberately malformed.
 @pytest.mark.parametrize(
     "body,expected",
     [

@@ -45,6 +45,7 @@ def test_file_counts_agree_with_elements(spark, tables_dir):
 
 
 def test_array_file_with_mixed_elements(spark):
+    # Made-up raw files for the test, some deliberately damaged.
     files = spark.createDataFrame(
         [
             ("20260301/000000-a.json", '[{"id":"a"},42,{"id":"b"},null,"{\\"id\\": 1}"]'),
@@ -74,6 +75,7 @@ def test_array_file_with_mixed_elements(spark):
 
 
 def test_pack_batches_in_order(spark):
+    # Made-up queue messages for the test, one of them malformed.
     rows = [
         (f"m{i:03d}", '{"seq": %d}' % i, f"2026-03-01 00:{i // 60:02d}:{i % 60:02d}", 1) for i in range(120)
     ]

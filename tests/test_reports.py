@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from eventline.operators import reports
 from eventline.plans import batch
 
+# Made-up events for the test: a duplicate, a name differing in case, one with
+# a trailing space, and a platform spelled with a capital letter.
 ROWS = [
     ("submission_success", "2019-12-30 08:00:00", "android"),
     ("submission_success", "2019-03-10 00:00:00", "ios"),

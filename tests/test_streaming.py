@@ -143,5 +143,5 @@ def test_report_refresh_counts_late_rows(spark, tmp_path, data_root):
     got = sorted(tuple(r) for r in report_stream.read_report(spark, str(tmp_path / "r")).collect())
     want = sorted(tuple(r) for r in reports.event_report(events, names).collect())
     assert got == want
-    wide = spark.read.parquet(str(tmp_path / "w")).count()
+    wide = spark.read.parquet(str(tmp_path / "w")).where("batch_id = 1").count()
     assert wide > 0
