@@ -8,31 +8,39 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from eventline.functions import clocks
+from eventline.operators.staging import broadcast_if_small
 from eventline.schema import EVENT_COLUMN_NAMES
 
 
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Ids held by more than one row, with copy counts and receipt range.
 
-    ``distinct_rows`` counts distinct full rows (nulls equal) per id: rows are
-    first reduced to distinct (id, row) pairs, which Spark aggregates partially
-    before the shuffle, then counted per id.
+    Copies and receipt times aggregate per id with only the id and clock
+    columns crossing the shuffle. ``distinct_rows`` (distinct full rows, nulls
+    equal) then needs only the rows of duplicated ids: those ids are
+    broadcast when their count is proven small, so the full rows are filtered
+    map-side and only duplicates are shuffled.
     """
-    per_row = events.groupBy(*EVENT_COLUMN_NAMES).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("received_at").alias("_first"),
-        F.max("received_at").alias("_last"),
-    )
-    return (
-        per_row.groupBy("id")
+    per_id = (
+        events.groupBy("id")
         .agg(
-            F.sum("_n").alias("copies"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.min("_first").alias("first_received_at"),
-            F.max("_last").alias("last_received_at"),
+            F.count(F.lit(1)).alias("copies"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
         )
         .where(F.col("copies") > 1)
     )
+    dup_ids = broadcast_if_small(per_id.select("id"))
+    distinct_rows = (
+        events.join(dup_ids, "id", "left_semi")
+        .select(*EVENT_COLUMN_NAMES)
+        .distinct()
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+    )
+    return per_id.join(distinct_rows, "id").select(
+        "id", "copies", "distinct_rows", "first_received_at", "last_received_at"
+    )
 
 
 def clock_order_violations(events: DataFrame) -> DataFrame:

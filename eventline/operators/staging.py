@@ -19,3 +19,18 @@ def evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
         return df
     packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
     return df.select("*", F.inline(packed))
+
+
+# Broadcast a join side only when it is proven small: up to this many rows of
+# a few narrow columns stays far below executor memory.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows,
+    else unchanged (the join then shuffles both sides).
+
+    Counting runs ``df`` once; use it for sides that are cheap to compute
+    compared with shuffling the other side.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
