@@ -21,19 +21,25 @@ def _is_line_form(path: Column) -> Column:
     return path.endswith(".jsonl")
 
 
-def _array_parse(content: Column) -> Column:
-    """The elements of an array-form file as variants, or null when the content
+def _array_text(content: Column) -> Column:
+    """The JSON text of an array-form file's array, or null when the content
     is not exactly one JSON array.
 
-    The wrapper ``[<content>,"END"]`` rejects trailing text; its first element
-    is the array's own JSON text, which is then read element by element.
+    The wrapper ``[<content>,"END"]`` rejects trailing text; its first
+    element is the array's own JSON text.
     """
     wrapped = F.from_json(
         F.concat(F.lit("["), content, F.lit(',"END"]')), "array<string>", jsontext.STRICT_JSON
     )
     lead = F.substring(F.ltrim(content, F.lit(" \t\n\r")), 1, 1)
     valid = (lead == "[") & (F.size(wrapped) == 2) & (wrapped[1] == "END")
-    return F.when(valid, F.from_json(wrapped[0], "array<variant>"))
+    return F.when(valid, wrapped[0])
+
+
+def _array_parse(content: Column) -> Column:
+    """The elements of an array-form file as variants (which keep each
+    element's JSON type), or null when the content is not one JSON array."""
+    return F.from_json(_array_text(content), "array<variant>")
 
 
 def _lines(content: Column) -> Column:
@@ -61,11 +67,18 @@ def read_raw_elements(files: DataFrame) -> DataFrame:
     line with its line index and its class as a message body.
     """
     path, content = F.col("path"), F.col("content")
-    arr = _array_parse(content)
+    staged = files.select(path.alias("path"), content.alias("content"), _array_text(content).alias("_text"))
+    arr = F.from_json(F.col("_text"), "array<variant>")
+    # Object elements keep their own text (key order and repeated keys as
+    # sent); other elements take their JSON text from the variant, which keeps
+    # the quotes of a string element.
+    texts = F.from_json(F.col("_text"), "array<string>")
     array_items = F.transform(
         arr,
         lambda v, i: F.struct(
-            i.alias("position"), F.to_json(v).alias("body"), _variant_status(v).alias("status")
+            i.alias("position"),
+            F.when(_variant_status(v) == jsontext.OK, texts[i]).otherwise(F.to_json(v)).alias("body"),
+            _variant_status(v).alias("status"),
         ),
     )
     unreadable = F.array(
@@ -82,7 +95,7 @@ def read_raw_elements(files: DataFrame) -> DataFrame:
         ),
     )
     items = F.when(_is_line_form(path), line_items).when(arr.isNull(), unreadable).otherwise(array_items)
-    exploded = files.select(path.alias("source_file"), F.explode(items).alias("e")).select(
+    exploded = staged.select(path.alias("source_file"), F.explode(items).alias("e")).select(
         "source_file", "e.position", "e.body", "e.status"
     )
     # Lines are classified like queue messages, after the explode, so the
