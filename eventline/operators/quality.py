@@ -186,6 +186,37 @@ def arrival_volume_by_hour(events: DataFrame) -> DataFrame:
     )
 
 
+def busiest_device_by_day(events: DataFrame) -> DataFrame:
+    """Per UTC event day: rows, distinct devices, the device with the most rows
+    (the smallest id on a tie), its rows and its share of the day.
+
+    One device can hold a large part of all events. Every step is an
+    aggregation that combines on the map side (rows per device and day, then
+    per day), so the busiest device never gathers its rows in one task.
+    """
+    day = clocks.utc_day(F.col("timestamp"))
+    per_device = events.groupBy(day.alias("date"), "anonymous_id").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_device.groupBy("date").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("devices"),
+        F.max("n").alias("top_rows"),
+    )
+    top = (
+        per_device.join(per_day.select("date", "top_rows"), "date")
+        .where(F.col("n") == F.col("top_rows"))
+        .groupBy("date")
+        .agg(F.min("anonymous_id").alias("top_device"))
+    )
+    return per_day.join(top, "date").select(
+        "date",
+        "rows",
+        "devices",
+        "top_device",
+        "top_rows",
+        (F.col("top_rows") / F.col("rows")).alias("top_share"),
+    )
+
+
 # Zero-width characters removed, with surrounding white space, before names
 # are compared with the catalog: ZERO WIDTH SPACE, ZERO WIDTH NON-JOINER,
 # ZERO WIDTH JOINER and ZERO WIDTH NO-BREAK SPACE (byte order mark).
@@ -312,6 +343,20 @@ SELECT date_trunc('hour', received_at) AS hour, CAST(count(*) AS BIGINT) AS rows
 FROM app_events GROUP BY 1
 """
 
+BUSIEST_DEVICE_BY_DAY_SQL = """
+WITH per_device AS (
+  SELECT CAST("timestamp" AS DATE) AS date, anonymous_id, count(*) AS n
+  FROM app_events GROUP BY ALL
+), per_day AS (
+  SELECT date, sum(n) AS rows, count(*) AS devices, max(n) AS top_rows FROM per_device GROUP BY date
+)
+SELECT d.date, CAST(d.rows AS BIGINT) AS rows, CAST(d.devices AS BIGINT) AS devices,
+       min(p.anonymous_id) AS top_device, CAST(d.top_rows AS BIGINT) AS top_rows,
+       d.top_rows / d.rows AS top_share
+FROM per_day d JOIN per_device p ON p.date = d.date AND p.n = d.top_rows
+GROUP BY d.date, d.rows, d.devices, d.top_rows
+"""
+
 FORMAT_EVENT_TIMESTAMPS_SQL = """
 SELECT id, strftime("timestamp", '%Y-%m-%d %H:%M:%S.%f') AS timestamp_text,
        strftime(sent_at, '%Y-%m-%d %H:%M:%S.%f') AS sent_at_text,

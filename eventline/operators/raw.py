@@ -182,6 +182,21 @@ def load_audit(load_log: DataFrame, files: DataFrame) -> DataFrame:
     return runs.join(per_run, "load_id").select("load_id", "loaded_at", "files", "missing_files", "objects")
 
 
+def file_load_latency(load_log: DataFrame, files: DataFrame) -> DataFrame:
+    """Per load run: logged files still present, and the least, mean and
+    greatest delay in seconds from a file's upload to the run's commit."""
+    delay = F.timestamp_diff("MICROSECOND", F.col("modified_at"), F.col("loaded_at")) / F.lit(1e6)
+    joined = load_log.select("load_id", "path", "loaded_at").join(
+        files.select("path", "modified_at"), "path"
+    )
+    return joined.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.min(delay).alias("min_delay_s"),
+        F.avg(delay).alias("avg_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+    )
+
+
 def archive_plan(files: DataFrame, load_log: DataFrame, archive_dir: str) -> DataFrame:
     """For each loaded raw file: its path and the archive path it moves to."""
     base = archive_dir.rstrip("/")
@@ -206,6 +221,15 @@ FROM load_log l LEFT JOIN (SELECT DISTINCT path FROM raw_files) r ON l.path = r.
 GROUP BY l.path HAVING count(*) > 1
 """
 
+FILE_LOAD_LATENCY_SQL = """
+SELECT l.load_id, CAST(count(*) AS BIGINT) AS files,
+       min(epoch_us(l.loaded_at) - epoch_us(r.modified_at)) / 1e6 AS min_delay_s,
+       avg(epoch_us(l.loaded_at) - epoch_us(r.modified_at)) / 1e6 AS avg_delay_s,
+       max(epoch_us(l.loaded_at) - epoch_us(r.modified_at)) / 1e6 AS max_delay_s
+FROM load_log l JOIN raw_files r ON l.path = r.path
+GROUP BY l.load_id
+"""
+
 ARCHIVE_PLAN_SQL = """
 SELECT path, 'archive/' || path AS archive_path FROM raw_files
 WHERE path IN (SELECT path FROM load_log)

@@ -156,6 +156,12 @@ def arrival_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.arrival_volume_by_hour(events)
 
 
+def busiest_device_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: rows, devices and the busiest device with its share."""
+    (events,) = read_tables(spark, tables_dir, "app_events")
+    return quality.busiest_device_by_day(events)
+
+
 def uncatalogued_event_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, names = read_tables(spark, tables_dir, "app_events", "event_names")
     return quality.uncatalogued_event_names(events, names)
@@ -351,3 +357,9 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, log = read_tables(spark, tables_dir, "raw_files", "load_log")
     return raw.reloaded_files(log, files)
+
+
+def file_load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load run: how long its files waited between upload and load."""
+    files, log = read_tables(spark, tables_dir, "raw_files", "load_log")
+    return raw.file_load_latency(log, files)
