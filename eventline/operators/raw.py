@@ -36,12 +36,6 @@ def _array_text(content: Column) -> Column:
     return F.when(valid, wrapped[0])
 
 
-def _array_parse(content: Column) -> Column:
-    """The elements of an array-form file as variants (which keep each
-    element's JSON type), or null when the content is not one JSON array."""
-    return F.from_json(_array_text(content), "array<variant>")
-
-
 def _lines(content: Column) -> Column:
     """The lines of a line-form file with their 0-based index, blank lines dropped."""
     lines = F.split(content, "\n")
@@ -57,6 +51,22 @@ def _variant_status(v: Column) -> Column:
     )
 
 
+def _staged_arrays(files: DataFrame) -> DataFrame:
+    """Files with their array-form parses computed once per file: ``_arr``
+    (elements as variants) and ``_texts`` (elements as JSON text), both null
+    for line-form files and for contents that are not one JSON array."""
+    path, content = F.col("path"), F.col("content")
+    text = F.when(~_is_line_form(path), _array_text(content))
+    staged = evaluate_once(files.select("path", "content"), {"_text": text})
+    return evaluate_once(
+        staged,
+        {
+            "_arr": F.from_json(F.col("_text"), "array<variant>"),
+            "_texts": F.from_json(F.col("_text"), "array<string>"),
+        },
+    )
+
+
 def read_raw_elements(files: DataFrame) -> DataFrame:
     """One row per element of each file: source_file, position, body, status.
 
@@ -67,17 +77,16 @@ def read_raw_elements(files: DataFrame) -> DataFrame:
     line with its line index and its class as a message body.
     """
     path, content = F.col("path"), F.col("content")
-    staged = files.select(path.alias("path"), content.alias("content"), _array_text(content).alias("_text"))
-    arr = F.from_json(F.col("_text"), "array<variant>")
+    staged = _staged_arrays(files)
+    arr, texts = F.col("_arr"), F.col("_texts")
     # Object elements keep their own text (key order and repeated keys as
     # sent); other elements take their JSON text from the variant, which keeps
     # the quotes of a string element.
-    texts = F.from_json(F.col("_text"), "array<string>")
     array_items = F.transform(
         arr,
         lambda v, i: F.struct(
             i.alias("position"),
-            F.when(_variant_status(v) == jsontext.OK, texts[i]).otherwise(F.to_json(v)).alias("body"),
+            F.when(F.schema_of_variant(v).startswith("OBJECT"), texts[i]).otherwise(F.to_json(v)).alias("body"),
             _variant_status(v).alias("status"),
         ),
     )
@@ -113,14 +122,15 @@ def count_events_per_file(files: DataFrame) -> DataFrame:
     Counted per file inside one projection, so no shuffle is needed.
     """
     path, content = F.col("path"), F.col("content")
-    arr = _array_parse(content)
+    staged = _staged_arrays(files)
+    arr = F.col("_arr")
     lines = _lines(content)
     line_objects = F.size(
         F.filter(lines, lambda x: jsontext.classify(x["line"]) == F.lit(jsontext.OK))
     )
     array_objects = F.size(F.filter(arr, lambda v: F.schema_of_variant(v).startswith("OBJECT")))
     is_lines = _is_line_form(path)
-    return files.select(
+    return staged.select(
         path.alias("path"),
         F.when(is_lines, F.size(lines)).otherwise(F.coalesce(F.size(arr), F.lit(0))).cast("long").alias("elements"),
         F.when(is_lines, line_objects).otherwise(F.coalesce(array_objects, F.lit(0))).cast("long").alias("objects"),
