@@ -74,7 +74,12 @@ def report_all_events(events: DataFrame) -> DataFrame:
 
 def _any_filled(platforms: Sequence[str]):
     """True where at least one platform column holds a count."""
-    return reduce(lambda a, b: a | b, [F.col(p).isNotNull() for p in platforms], F.lit(False))
+    return reduce(lambda a, b: a | b, [_column(p).isNotNull() for p in platforms], F.lit(False))
+
+
+def _column(name: str):
+    """A column by its exact name, even one holding dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def wide_report(events: DataFrame, names: Sequence[str] | DataFrame, platforms: Sequence[str]) -> DataFrame:

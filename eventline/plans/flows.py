@@ -192,9 +192,13 @@ def save_report_snapshot(spark: SparkSession, tables_dir: str, run_ts: str | Non
     sinks.write_report_snapshot(wide, out, run_ts)
     platforms = batch.platform_values(spark, tables_dir)
     stored = spark.read.schema(
-        "date string, " + ", ".join(f"`{p}` bigint" for p in platforms) + ", event string, run_ts string"
+        "date string, "
+        + ", ".join("`" + p.replace("`", "``") + "` bigint" for p in platforms)
+        + ", event string, run_ts string"
     ).parquet(out)
-    return stored.where(F.col("run_ts") == run_ts).select("event", "run_ts", "date", *platforms)
+    return stored.where(F.col("run_ts") == run_ts).select(
+        "event", "run_ts", "date", *[F.col("`" + p.replace("`", "``") + "`") for p in platforms]
+    )
 
 
 def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
