@@ -19,7 +19,7 @@ from eventline.plans.load import LoadTargets, load_files, read_loaded
 from eventline.schema import EVENT_COLUMN_NAMES, TABLE_SCHEMA
 from eventline.session import new_run_dir, prepare_session
 from eventline.sources import sinks
-from eventline.sources.tables import read_table, read_table_stream
+from eventline.sources.tables import read_table_stream
 from eventline.streaming import ingest as ingest_stream
 from eventline.streaming import load as load_stream
 from eventline.streaming import report as report_stream

@@ -2,9 +2,7 @@
 replayed loads and late events."""
 
 import os
-import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventline.operators import reports
