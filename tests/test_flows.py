@@ -85,3 +85,14 @@ def test_snapshot_runs_are_kept(spark, tables_dir):
     wide = batch.event_report_wide(spark, tables_dir)
     assert first.count() == wide.count()
     assert {r.run_ts for r in first.collect()} == {"20260101-000000"}
+
+
+def test_resume_lands_only_the_backlog(spark, tables_dir):
+    from eventline.session import new_run_dir
+
+    root = new_run_dir(spark, "resume-test")
+    first = flows.resume_ingest(spark, tables_dir, root)
+    objects = batch.decode_messages(spark, tables_dir).count()
+    assert first.count() == objects
+    second = flows.resume_ingest(spark, tables_dir, root)
+    assert second.count() == 0
