@@ -17,7 +17,6 @@ from eventline.operators.staging import evaluate_once
 from eventline.schema import EVENT_COLUMNS, REQUIRED_COLUMNS
 
 _BOOL_COLUMNS = tuple(c.name for c in EVENT_COLUMNS if c.kind == "bool")
-_BOOL_SCHEMA = "struct<" + ",".join(f"`{n}`:boolean" for n in _BOOL_COLUMNS) + ">"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
@@ -37,20 +36,31 @@ def project_to_schema(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] |
     )
 
 
-def _typed_booleans(body: Column) -> Column:
+def _typed_booleans(body: Column, keys: Sequence[str]) -> Column:
     # Booleans must be JSON true/false, which the text map cannot tell apart
     # from the strings "true"/"false"; a typed parse of just these keys can.
-    # With partial results on, one failing key leaves the other intact.
-    return F.from_json(body, _BOOL_SCHEMA)
+    # With partial results on, one failing key leaves the others intact.
+    quoted = ["`" + k.replace("`", "``") + "`" for k in keys]
+    return F.from_json(body, "struct<" + ",".join(f"{k}:boolean" for k in quoted) + ">")
 
 
-def _converted(name: str, kind: str, text: Column, booleans: Column) -> Column:
+def _typed_boolean(fields: Column, booleans: Column, keys: Sequence[str]) -> Column:
+    # The value of the first key with a non-null value, typed; null when that
+    # value is not a JSON boolean.
+    chain = None
+    for key in keys:
+        present = F.try_element_at(fields, F.lit(key)).isNotNull()
+        chain = F.when(present, booleans[key]) if chain is None else chain.when(present, booleans[key])
+    return chain
+
+
+def _converted(kind: str, text: Column, boolean: Column | None) -> Column:
     if kind == "text":
         return text
     if kind == "int":
         return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
     if kind == "bool":
-        return F.when(text.isNotNull(), booleans[name])
+        return boolean
     if kind == "instant":
         return clocks.parse_instant(text)
     if kind == "wall":
@@ -59,24 +69,31 @@ def _converted(name: str, kind: str, text: Column, booleans: Column) -> Column:
 
 
 def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Add, for every events column ``c``: ``_t_c`` (text), ``_v_c`` (typed
-    value) and the per-check reason columns, then the reason lists
-    ``missing``, ``bad_types``, ``too_long`` and ``reasons``.
+    """Add, for every events column ``c``, ``_t_c`` (its text) and ``_v_c``
+    (its converted value), then the reason lists ``missing``, ``bad_types``,
+    ``too_long`` and ``reasons``.
 
     ``reasons`` holds at most one reason per column, in column order:
-    missing, else bad_type, else too_long.
+    missing, else bad_type, else too_long. Rows without ``fields`` (not an
+    object) get nulls and only ``missing`` reasons.
     """
     aliases = aliases or {}
     fields = F.col("fields")
+    bool_keys = {n: (n, *aliases.get(n, ())) for n in _BOOL_COLUMNS}
+    all_bool_keys = list(dict.fromkeys(k for keys in bool_keys.values() for k in keys))
     staged = decoded.withColumn(
-        "_bools", F.when(fields.isNotNull(), _typed_booleans(F.col("body")))
+        "_bools", F.when(fields.isNotNull(), _typed_booleans(F.col("body"), all_bool_keys))
     )
     text_cols = {c.name: column_text(fields, c.name, aliases.get(c.name, ())) for c in EVENT_COLUMNS}
     staged = staged.select("*", *[t.alias(f"_t_{n}") for n, t in text_cols.items()])
     staged = staged.select(
         "*",
         *[
-            _converted(c.name, c.kind, F.col(f"_t_{c.name}"), F.col("_bools")).alias(f"_v_{c.name}")
+            _converted(
+                c.kind,
+                F.col(f"_t_{c.name}"),
+                _typed_boolean(fields, F.col("_bools"), bool_keys[c.name]) if c.kind == "bool" else None,
+            ).alias(f"_v_{c.name}")
             for c in EVENT_COLUMNS
         ],
     )

@@ -80,3 +80,21 @@ def test_loaded_base_event(spark):
         .t
     )
     assert text == "2019-03-10 11:59:59.999950"
+
+
+def test_alias_keys_feed_columns(spark):
+    body = json.dumps({**BASE, "context_network_wifi": None, "wifi": False, "ua": "ios"})
+    del_type = json.loads(body)
+    del del_type["context_device_type"]
+    bus = spark.createDataFrame(
+        [("m", json.dumps(del_type), None)], "message_id string, body string, enqueued_at timestamp"
+    )
+    aliases = {"context_network_wifi": ["wifi"], "context_device_type": ["ua"]}
+    row = (
+        conform.conform(messages.classify_messages(bus), aliases)
+        .select("reasons", *conform.typed_columns())
+        .collect()[0]
+    )
+    assert list(row.reasons) == []
+    assert row.context_network_wifi is False
+    assert row.context_device_type == "ios"
