@@ -132,10 +132,18 @@ def rebuild_events_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_loaded(spark, f"{root}/events").select(*EVENT_COLUMN_NAMES, "event_date", "source_file")
 
 
+def pending_accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows a load of the pending raw files would accept, without writing."""
+    files, log = batch.read_tables(spark, tables_dir, "raw_files", "load_log")
+    pending = files.select("path", "content").join(log.select("path"), "path", "left_anti")
+    return load.accepted_rows(load.checked_elements(raw.read_raw_elements(pending)))
+
+
 def union_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The events table after one more load of the pending files."""
+    """The events table after one more load of the pending files: both sides
+    appended as they are, duplicates kept, columns matched by name."""
     (events,) = batch.read_tables(spark, tables_dir, "app_events")
-    loaded = load_raw_files(spark, tables_dir)
+    loaded = pending_accepted_rows(spark, tables_dir)
     return events.unionByName(loaded, allowMissingColumns=True).select(*EVENT_COLUMN_NAMES)
 
 
