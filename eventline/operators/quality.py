@@ -190,24 +190,22 @@ def busiest_device_by_day(events: DataFrame) -> DataFrame:
     """Per UTC event day: rows, distinct devices, the device with the most rows
     (the smallest id on a tie), its rows and its share of the day.
 
-    One device can hold a large part of all events. Every step is an
-    aggregation that combines on the map side (rows per device and day, then
-    per day), so the busiest device never gathers its rows in one task.
+    One device can hold a large part of all events. Rows are first counted
+    per (day, device), combined map-side, and each day's summary is then one
+    more aggregation whose partial results are also combined map-side, so the
+    busiest device never gathers its rows in one task.
     """
     day = clocks.utc_day(F.col("timestamp"))
     per_device = events.groupBy(day.alias("date"), "anonymous_id").agg(F.count(F.lit(1)).alias("n"))
+    # The top device: the least (-rows, id), i.e. most rows, then smallest id.
+    rank = F.struct((-F.col("n")).alias("neg_rows"), F.col("anonymous_id").alias("id"))
     per_day = per_device.groupBy("date").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("devices"),
         F.max("n").alias("top_rows"),
+        F.min_by("anonymous_id", rank).alias("top_device"),
     )
-    top = (
-        per_device.join(per_day.select("date", "top_rows"), "date")
-        .where(F.col("n") == F.col("top_rows"))
-        .groupBy("date")
-        .agg(F.min("anonymous_id").alias("top_device"))
-    )
-    return per_day.join(top, "date").select(
+    return per_day.select(
         "date",
         "rows",
         "devices",
