@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from eventline.functions import clocks
-from eventline.operators.staging import broadcast_if_small
+from eventline.operators.staging import broadcast_if_small, broadcast_lookup
 from eventline.schema import EVENT_COLUMN_NAMES
 
 
@@ -66,12 +66,12 @@ def clock_order_violations(events: DataFrame) -> DataFrame:
 def lookup_labels(events: DataFrame, event_names: DataFrame, platforms: DataFrame) -> DataFrame:
     """Attach the catalog display text and the platform's OS name to each row.
 
-    Both lookups are left joins on exact keys against small catalogs, which the
-    planner broadcasts from their size statistics.
+    Both lookups are left joins on exact keys against small catalogs,
+    broadcast after a check of their estimated size.
     """
-    names = event_names.select("event", F.col("event_text").alias("expected_event_text"))
-    oses = platforms.select(
-        F.col("platform").alias("context_device_type"), F.col("os_name").alias("expected_os_name")
+    names = broadcast_lookup(event_names.select("event", F.col("event_text").alias("expected_event_text")))
+    oses = broadcast_lookup(
+        platforms.select(F.col("platform").alias("context_device_type"), F.col("os_name").alias("expected_os_name"))
     )
     return events.join(names, "event", "left").join(oses, "context_device_type", "left")
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from eventline.functions import clocks
+from eventline.operators.staging import broadcast_lookup
 
 REPORT_COLUMNS = ("event", "date", "platform", "count")
 
@@ -34,9 +35,9 @@ def filter_event(events: DataFrame, name: str) -> DataFrame:
 
 def _select_names(events: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
     if isinstance(names, DataFrame):
-        # A catalog of names: a semi join, which the planner broadcasts when the
-        # catalog's size statistics are small.
-        return events.join(names.select("event"), "event", "left_semi")
+        # A catalog of names: a semi join, broadcast after a size check so a
+        # frequent name never lands in one shuffle task.
+        return events.join(broadcast_lookup(names.select("event")), "event", "left_semi")
     names = list(names)
     if not names:
         return events.where(F.lit(False))

@@ -34,3 +34,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     compared with shuffling the other side.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+# Lookup tables up to this estimated size are broadcast to every task.
+LOOKUP_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def broadcast_lookup(df: DataFrame, max_bytes: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when the planner's size estimate (from the
+    files it reads, no job is run) is at most ``max_bytes``, else unchanged.
+
+    Used for catalog lookups joined on low-cardinality keys such as the
+    platform, where a shuffle join would send every row of a platform to one
+    task.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if int(str(size)) <= max_bytes else df
