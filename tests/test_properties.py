@@ -112,3 +112,36 @@ def test_encode_then_validate_round_trip(spark, rows):
     back = checked.select(*conform.typed_columns())
     assert back.exceptAll(events).count() == 0
     assert events.exceptAll(back).count() == 0
+
+
+# Generated raw files for the test: arrays of mixed JSON values, some damaged,
+# and line files with blank and damaged lines.
+_array_files = st.builds(
+    _mutate,
+    st.lists(st.one_of(st.dictionaries(st.text(max_size=4), _values, max_size=3), _values), max_size=5).map(json.dumps),
+    st.integers(min_value=0, max_value=4),
+    st.integers(min_value=0, max_value=1000),
+)
+_line_files = st.lists(st.one_of(_bodies, st.just(""), st.just("  ")), max_size=5).map("\n".join)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_array_files, max_size=8), st.lists(_line_files, max_size=4))
+def test_raw_elements_agree_with_python_json(spark, arrays, lines):
+    from eventline.operators import raw
+
+    files = [(f"d/{i}.json", c) for i, c in enumerate(arrays)] + [
+        (f"ingest_date=20260101/{i}.jsonl", c) for i, c in enumerate(lines)
+    ]
+    if not files:
+        return
+    df = spark.createDataFrame(files, "path string, content string")
+    got = sorted(
+        ((r.source_file, r.position, r.status) for r in raw.read_raw_elements(df).collect()),
+        key=repr,
+    )
+    want = sorted(
+        ((p, pos, status) for p, c in files for pos, _, status in bf.raw_elements(p, c)),
+        key=repr,
+    )
+    assert got == want

@@ -95,3 +95,26 @@ def test_pack_batches_cover_every_object_once(spark, tables_dir):
     assert sum(n for _, n in sizes) == objects
     assert [b for b, _ in sizes] == list(range(len(sizes)))
     assert all(n == 7 for _, n in sizes[:-1])
+
+
+def test_landing_folder_reads_like_the_file_table(spark, tmp_path, data_root):
+    import os
+
+    from eventline.sources import raw as raw_source
+
+    base = os.path.join(data_root, "sf0.01")
+    table = duckdb.connect().execute(
+        f"SELECT path, content FROM read_parquet('{base}/raw_files.parquet')"
+    ).fetchall()
+    root = tmp_path / "landing"
+    for path, content in table:
+        target = root / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content.encode("utf-8"))
+    files = raw_source.read_landing_files(spark, str(root))
+    got = sorted(tuple(r) for r in raw.read_raw_elements(files).collect())
+    frame = spark.createDataFrame(table, "path string, content string")
+    want = sorted(tuple(r) for r in raw.read_raw_elements(frame).collect())
+    assert got == want
+    listed = {r.path: r.length for r in raw_source.list_landing_files(spark, str(root)).collect()}
+    assert listed == {p: len(c.encode("utf-8")) for p, c in table}
