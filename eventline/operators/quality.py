@@ -186,6 +186,22 @@ def arrival_volume_by_hour(events: DataFrame) -> DataFrame:
     )
 
 
+def device_activity_by_day(events: DataFrame) -> DataFrame:
+    """Per UTC event day and device: rows, distinct event names, and the first
+    and last event time.
+
+    The distinct count is Spark's two-level aggregation: (day, device, name)
+    triples are combined map-side first, so a device sending a large share
+    of all events contributes only one row per name and task to the shuffle.
+    """
+    return events.groupBy(clocks.utc_day(F.col("timestamp")).alias("date"), "anonymous_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("event").alias("event_names"),
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
+    )
+
+
 def busiest_device_by_day(events: DataFrame) -> DataFrame:
     """Per UTC event day: rows, distinct devices, the device with the most rows
     (the smallest id on a tie), its rows and its share of the day.
@@ -341,6 +357,13 @@ SELECT date_trunc('hour', received_at) AS hour, CAST(count(*) AS BIGINT) AS rows
 FROM app_events GROUP BY 1
 """
 
+DEVICE_ACTIVITY_BY_DAY_SQL = """
+SELECT CAST("timestamp" AS DATE) AS date, anonymous_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT event) AS BIGINT) AS event_names,
+       min("timestamp") AS first_at, max("timestamp") AS last_at
+FROM app_events GROUP BY 1, 2
+"""
+
 BUSIEST_DEVICE_BY_DAY_SQL = """
 WITH per_device AS (
   SELECT CAST("timestamp" AS DATE) AS date, anonymous_id, count(*) AS n

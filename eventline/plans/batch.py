@@ -156,6 +156,12 @@ def arrival_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.arrival_volume_by_hour(events)
 
 
+def device_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and device: rows, distinct event names, first and last event time."""
+    (events,) = read_tables(spark, tables_dir, "app_events")
+    return quality.device_activity_by_day(events)
+
+
 def busiest_device_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: rows, devices and the busiest device with its share."""
     (events,) = read_tables(spark, tables_dir, "app_events")
