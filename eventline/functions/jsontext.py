@@ -39,16 +39,22 @@ def object_parse(body: Column) -> Column:
     return F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
 
 
-def _any_value_parse(body: Column) -> Column:
+def value_parse(body: Column) -> Column:
+    """``array<string>`` of ``[body, "END"]``, only for bodies that do not start
+    with ``{``: two elements, the second ``END``, exactly when the body is one
+    JSON value."""
     wrapped = F.concat(F.lit("["), body, F.lit(',"END"]'))
-    return F.from_json(wrapped, "array<string>", STRICT_JSON)
+    return F.when(_lead_char(body) != "{", F.from_json(wrapped, "array<string>", STRICT_JSON))
 
 
-def classify(body: Column, parsed_object: Column | None = None) -> Column:
+def classify(body: Column, parsed_object: Column | None = None, parsed_value: Column | None = None) -> Column:
     """``ok`` for one JSON object, ``not_object`` for any other single JSON
-    value, ``malformed`` for everything else (including empty text)."""
+    value, ``malformed`` for everything else (including empty text).
+
+    ``parsed_object`` and ``parsed_value`` may be passed in as already
+    computed ``object_parse`` and ``value_parse`` columns."""
     parsed = parsed_object if parsed_object is not None else object_parse(body)
-    other = _any_value_parse(body)
+    other = parsed_value if parsed_value is not None else value_parse(body)
     return (
         F.when(
             _lead_char(body) == "{",
