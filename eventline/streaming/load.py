@@ -49,10 +49,23 @@ def _write_checked(batch: DataFrame, batch_id: int, targets: LoadTargets) -> Non
         batch.unpersist()
 
 
+def _check_pairing(spark: SparkSession, targets: LoadTargets, checkpoint: str) -> None:
+    # Batch ids restart at 0 with a new checkpoint and name the load partitions,
+    # so a new checkpoint over an existing table would overwrite earlier loads.
+    if not sinks.path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and sinks.path_exists(
+        spark, targets.table
+    ):
+        raise RuntimeError(
+            f"{targets.table} already holds loads but {checkpoint} is a new checkpoint; "
+            "resume with the table's own checkpoint or load into a new table"
+        )
+
+
 def start_message_load(
     bus: DataFrame, targets: LoadTargets, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Validate a stream of queue messages into the events table and rejects."""
+    _check_pairing(bus.sparkSession, targets, checkpoint)
     return (
         checked_messages(bus)
         .writeStream.foreachBatch(lambda df, bid: _write_checked(df, bid, targets))
@@ -80,6 +93,7 @@ def start_file_load(
     The file source's log records which files each batch took; the load log
     records them again, by load id, for audits.
     """
+    _check_pairing(files.sparkSession, targets, checkpoint)
     return (
         files.writeStream.foreachBatch(lambda df, bid: _write_file_batch(df, bid, targets))
         .option("checkpointLocation", checkpoint)

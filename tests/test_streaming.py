@@ -143,3 +143,22 @@ def test_report_refresh_counts_late_rows(spark, tmp_path, data_root):
     assert got == want
     wide = spark.read.parquet(str(tmp_path / "w")).where("batch_id = 1").count()
     assert wide > 0
+
+
+def test_new_checkpoint_over_loaded_table_is_refused(spark, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "20260301").mkdir(parents=True)
+    (landing / "20260301" / "000000-f.json").write_text("[" + GOOD + "]")
+    targets = LoadTargets(str(tmp_path / "events"), str(tmp_path / "rejects"), str(tmp_path / "log"))
+    stream = raw_source.read_landing_stream(spark, str(landing))
+    load_stream.start_file_load(stream, targets, str(tmp_path / "ck")).awaitTermination()
+    # Resuming with the same checkpoint is fine ...
+    load_stream.start_file_load(stream, targets, str(tmp_path / "ck")).awaitTermination()
+    assert read_loaded(spark, targets.table).count() == 1
+    # ... a fresh checkpoint would reuse load ids and is refused.
+    try:
+        load_stream.start_file_load(stream, targets, str(tmp_path / "ck2"))
+    except RuntimeError:
+        pass
+    else:
+        raise AssertionError("a new checkpoint over a loaded table must be refused")
