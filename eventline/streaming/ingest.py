@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventline.functions import clocks, jsontext
 from eventline.operators import messages
+from eventline.sources import sinks
 
 LANDED_SCHEMA = "value string, ingest_date string, batch_id long"
 DEAD_LETTER_SCHEMA = "message_id string, body string, enqueued_at timestamp, reason string, batch_id long"
@@ -85,6 +86,11 @@ def start_ingest(
     for a file bus, ``maxOffsetsPerTrigger`` for Kafka). The arrival date
     comes from the micro-batch's own timestamp, which a replayed batch reuses.
     """
+    spark = bus.sparkSession
+    if not sinks.path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and sinks.path_exists(spark, raw_dir):
+        # Batch ids restart at 0 with a new checkpoint and name the landed
+        # partitions, so a new checkpoint could overwrite earlier landings.
+        raise RuntimeError(f"{raw_dir} already holds landed files but {checkpoint} is a new checkpoint")
     writer = (
         _classified(bus)
         .writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, raw_dir, dead_letter_dir))
