@@ -39,11 +39,16 @@ def _report_names(spark: SparkSession, tables_dir: str, names: Sequence[str] | N
 def platform_values(spark: SparkSession, tables_dir: str) -> list[str]:
     """The platform lookup's values, sorted; they name the wide report's columns.
 
-    The lookup is a small catalog (one row per platform); its values must be
-    known when the plan is built, since they become column names.
+    Column names must be known when the plan is built, so the distinct values
+    are fetched, as Spark's own pivot does, and held to the same limit
+    (``spark.sql.pivotMaxValues``).
     """
     (platforms,) = read_tables(spark, tables_dir, "platforms")
-    return sorted(r["platform"] for r in platforms.select("platform").distinct().collect() if r["platform"] is not None)
+    limit = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
+    values = [r["platform"] for r in platforms.select("platform").distinct().collect()]
+    if len(values) > limit:
+        raise ValueError(f"{len(values)} platforms exceed spark.sql.pivotMaxValues={limit}")
+    return sorted(v for v in values if v is not None)
 
 
 # ---------------------------------------------------------------- reports
