@@ -1,9 +1,10 @@
 """Reading landed raw files from a landing folder.
 
 Files are read whole (``wholetext``), one row per file, with the stated schema
-``path, content``; an array file holds at most a few dozen events, so a file
-always fits in one task. ``operators.raw`` then splits each file into its
-elements.
+``path, content``: an element's position is its index within its file, so a
+file is one unit of work. Array files hold a few dozen events, and the ingest
+bounds each line file by its per-trigger message bound, so a file fits in one
+task. ``operators.raw`` then splits each file into its elements.
 """
 
 from __future__ import annotations
@@ -17,18 +18,15 @@ def _relative_path(root: str):
     # _metadata.file_path is a URI; keep the path relative to the landing root
     # so it matches the names recorded in the load log.
     bare = F.regexp_replace(F.col("_metadata.file_path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-    return F.regexp_replace(bare, "^.*?" + _regex_escape(_bare_root(root)) + "/", "").alias("path")
+    # Python's escaping only adds backslashes before non-alphanumeric characters,
+    # which Java regular expressions read as the literal characters.
+    return F.regexp_replace(bare, "^.*?" + re.escape(_bare_root(root)) + "/", "").alias("path")
 
 
 def _with_relative_path(df: DataFrame, root: str) -> DataFrame:
     return df.select(_relative_path(root), F.col("value").alias("content"))
 
 
-def _regex_escape(text: str) -> str:
-    special = set(r".^$*+?{}[]\|()")
-    return "".join("\\" + ch if ch in special else ch for ch in text)
-
-
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root`` (array and line form) as ``path, content``."""
     df = (
