@@ -27,6 +27,16 @@ def column_text(fields: Column, name: str, aliases: Sequence[str] = ()) -> Colum
     return candidates[0] if len(candidates) == 1 else F.coalesce(*candidates)
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _text_sql(name: str, aliases: Sequence[str] = ()) -> str:
+    """SQL text of ``column_text`` over the ``fields`` column."""
+    lookups = [f"try_element_at(fields, {_sql_string(k)})" for k in (name, *aliases)]
+    return lookups[0] if len(lookups) == 1 else "coalesce(" + ", ".join(lookups) + ")"
+
+
 def project_to_schema(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """message_id plus one text column per events table column."""
     aliases = aliases or {}
@@ -84,8 +94,9 @@ def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = No
     staged = decoded.withColumn(
         "_bools", F.when(fields.isNotNull(), _typed_booleans(F.col("body"), all_bool_keys))
     )
-    text_cols = {c.name: column_text(fields, c.name, aliases.get(c.name, ())) for c in EVENT_COLUMNS}
-    staged = staged.select("*", *[t.alias(f"_t_{n}") for n, t in text_cols.items()])
+    staged = staged.select(
+        "*", *[F.expr(_text_sql(c.name, aliases.get(c.name, ()))).alias(f"_t_{c.name}") for c in EVENT_COLUMNS]
+    )
     staged = staged.select(
         "*",
         *[
@@ -97,32 +108,28 @@ def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = No
             for c in EVENT_COLUMNS
         ],
     )
+    # The checks only compare the staged text and value columns, so they are
+    # written as SQL text: one expression per list, parsed once by Spark.
     missing, bad, long_, reasons = [], [], [], []
     for c in EVENT_COLUMNS:
-        t, v = F.col(f"_t_{c.name}"), F.col(f"_v_{c.name}")
-        is_missing = t.isNull() if c.required else None
-        is_bad = (t.isNotNull() & v.isNull()) if c.kind != "text" else None
-        is_long = (F.octet_length(t) > c.width) if c.width is not None else None
-        if is_missing is not None:
-            missing.append(F.when(is_missing, F.lit(f"missing:{c.name}")))
-        if is_bad is not None:
-            bad.append(F.when(is_bad, F.lit(f"bad_type:{c.name}")))
-        if is_long is not None:
-            long_.append(F.when(is_long, F.lit(f"too_long:{c.name}")))
-        chain = None
-        for cond, label in (
-            (is_missing, f"missing:{c.name}"),
-            (is_bad, f"bad_type:{c.name}"),
-            (is_long, f"too_long:{c.name}"),
-        ):
-            if cond is None:
-                continue
-            chain = F.when(cond, F.lit(label)) if chain is None else chain.when(cond, F.lit(label))
-        if chain is not None:
-            reasons.append(chain)
-
-    def _list(items: list[Column]) -> Column:
-        return F.array_compact(F.array(*items)) if items else F.array().cast("array<string>")
+        t, v = f"`_t_{c.name}`", f"`_v_{c.name}`"
+        checks = []
+        if c.required:
+            checks.append((f"{t} IS NULL", f"missing:{c.name}", missing))
+        if c.kind != "text":
+            checks.append((f"{t} IS NOT NULL AND {v} IS NULL", f"bad_type:{c.name}", bad))
+        if c.width is not None:
+            checks.append((f"octet_length({t}) > {c.width}", f"too_long:{c.name}", long_))
+        for cond, label, target in checks:
+            target.append(f"CASE WHEN {cond} THEN '{label}' END")
+        if checks:
+            branches = " ".join(f"WHEN {cond} THEN '{label}'" for cond, label, _ in checks)
+            reasons.append(f"CASE {branches} END")
+
+    def _list(items: list[str]) -> Column:
+        if not items:
+            return F.array().cast("array<string>")
+        return F.expr("array_compact(array(" + ", ".join(items) + "))")
 
     return evaluate_once(
         staged,
