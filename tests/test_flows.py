@@ -96,3 +96,24 @@ def test_resume_lands_only_the_backlog(spark, tables_dir):
     assert first.count() == objects
     second = flows.resume_ingest(spark, tables_dir, root)
     assert second.count() == 0
+
+
+def test_snapshots_keep_earlier_runs_and_refuse_a_repeated_stamp(spark, tables_dir, tmp_path):
+    from eventline.sources import sinks
+
+    wide = batch.event_report_wide(spark, tables_dir)
+    out = str(tmp_path / "snapshots")
+    sinks.write_report_snapshot(wide, out, "20260101-000000")
+    sinks.write_report_snapshot(wide, out, "20260101-000100")
+    stored = spark.read.parquet(out)
+    runs = {r.run_ts: r["count"] for r in stored.groupBy("run_ts").count().collect()}
+    n = wide.count()
+    assert runs == {"20260101-000000": n, "20260101-000100": n}
+    try:
+        sinks.write_report_snapshot(wide, out, "20260101-000000")
+    except FileExistsError:
+        pass
+    else:
+        raise AssertionError("a repeated run stamp must be refused")
+    events = {r.event for r in stored.select("event").distinct().collect()}
+    assert events == {r.event for r in wide.select("event").distinct().collect()}
