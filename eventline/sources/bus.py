@@ -25,6 +25,10 @@ def read_bus_stream(
 
     ``fmt="parquet"``: a folder of message files; at most ``max_per_trigger``
     files are read per trigger.
+
+    ``fmt="text"``: a folder of JSON-lines files, as ``publish_messages``
+    writes them; each line is a message, its id derived from the file and the
+    body, its enqueue time the file's modification time.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").options(**(options or {}))
@@ -41,4 +45,17 @@ def read_bus_stream(
         if location is None:
             raise ValueError("a folder is needed for a file bus")
         return read_folder_stream(spark, location, "bus_messages", max_per_trigger)
+    if fmt == "text":
+        if location is None:
+            raise ValueError("a folder is needed for a file bus")
+        reader = spark.readStream.schema("value string").option("maxFileAge", "3650d")
+        if max_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+        lines = reader.text(location).select("value", "_metadata")
+        return lines.select(
+            F.sha2(F.concat_ws("\n", F.col("_metadata.file_path"), F.col("value")), 256).alias("message_id"),
+            F.col("value").alias("body"),
+            F.col("_metadata.file_modification_time").alias("enqueued_at"),
+            F.lit(1).alias("receive_count"),
+        )
     raise ValueError(f"unsupported bus format: {fmt}")

@@ -162,3 +162,16 @@ def test_new_checkpoint_over_loaded_table_is_refused(spark, tmp_path):
         pass
     else:
         raise AssertionError("a new checkpoint over a loaded table must be refused")
+
+
+def test_published_events_ingest_back(spark, tmp_path, data_root):
+    from eventline.plans import batch
+    from eventline.sources.bus import read_bus_stream
+
+    (events,) = batch.read_tables(spark, os.path.join(data_root, "sf0.001"), "app_events")
+    bus_dir, root = str(tmp_path / "bus"), str(tmp_path / "out")
+    sinks.publish_messages(batch.encode_events(events), bus_dir, "text")
+    stream = read_bus_stream(spark, "text", bus_dir, max_per_trigger=1)
+    ingest.start_ingest(stream, f"{root}/raw", f"{root}/dead", f"{root}/ck").awaitTermination()
+    assert ingest.read_landed(spark, f"{root}/raw").count() == events.count()
+    assert not os.path.exists(f"{root}/dead")
