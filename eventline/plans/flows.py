@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventline.functions import jsontext
 from eventline.operators import conform, load, messages, raw, reports
+from eventline.operators.ordering import cluster_by_time
 from eventline.plans import batch
 from eventline.plans.load import LoadTargets, load_files, read_loaded
 from eventline.schema import EVENT_COLUMN_NAMES, TABLE_SCHEMA
@@ -118,7 +119,10 @@ def rebuild_events(spark: SparkSession, files: DataFrame, root: str) -> None:
     checked = checked.persist()
     try:
         accepted = load.accepted_rows(checked).withColumn("load_id", F.lit(0).cast("long"))
-        replace_table(spark, accepted, f"{root}/events", ["event_date", "load_id"])
+        # Clustered like every load, so each task writes a few time-ordered
+        # files instead of one file per event day.
+        clustered = cluster_by_time(accepted, ["event_date", "load_id"])
+        replace_table(spark, clustered, f"{root}/events", ["event_date", "load_id"])
         replace_table(spark, load.rejected_rows(checked), f"{root}/rejects", [])
     finally:
         checked.unpersist()
@@ -224,9 +228,14 @@ def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         is_object = F.col("class") == jsontext.OK
         day = ingest_stream.arrival_date(F.col("enqueued_at"))
+        landed = checked.where(is_object).select(
+            ingest_stream.one_line(F.col("body")).alias("value"), day.alias("ingest_date"), "enqueued_at"
+        )
+        # Range-clustered by arrival, so each task writes a few files of
+        # consecutive messages rather than one file per arrival day.
         (
-            checked.where(is_object)
-            .select(ingest_stream.one_line(F.col("body")).alias("value"), day.alias("ingest_date"))
+            cluster_by_time(landed, ["ingest_date"], "enqueued_at")
+            .drop("enqueued_at")
             .write.partitionBy("ingest_date")
             .text(f"{root}/raw")
         )
