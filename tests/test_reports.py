@@ -94,3 +94,12 @@ def test_report_counts_sum_to_matching_rows(spark, tables_dir):
     report = batch.report_all_events(spark, tables_dir)
     (events,) = batch.read_tables(spark, tables_dir, "app_events")
     assert report.agg(F.sum("count")).collect()[0][0] == events.count()
+
+
+def test_lookup_label_from_fixed_mapping(spark):
+    from eventline.functions.labels import lookup_label
+
+    # Made-up platform codes for the test, including an unknown one.
+    df = spark.createDataFrame([("ios",), ("android",), ("Android",), (None,)], "p string")
+    got = [r.os for r in df.select(lookup_label(F.col("p"), {"android": "Android", "ios": "iOS"}).alias("os")).collect()]
+    assert got == ["iOS", "Android", None, None]
