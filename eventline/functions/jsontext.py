@@ -82,3 +82,8 @@ def fields_map(body: Column, parsed_object: Column) -> Column:
     )
     # The rewrite only matters for the rare bodies that hold such a token.
     return F.when(body.contains("NaN") | body.contains("Infinity"), restored).otherwise(first)
+
+
+def restore_non_numeric(value: Column) -> Column:
+    """A value's text with NaN and +/-Infinity back as bare tokens."""
+    return F.when(value.isin(*_NON_NUMERIC), F.translate(value, '"', "")).otherwise(value)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventline.functions import clocks
+from eventline.functions import clocks, jsontext
 from eventline.operators.staging import evaluate_once
 from eventline.schema import EVENT_COLUMNS, REQUIRED_COLUMNS
 
@@ -54,13 +54,14 @@ def _typed_booleans(body: Column, keys: Sequence[str]) -> Column:
     return F.from_json(body, "struct<" + ",".join(f"{k}:boolean" for k in quoted) + ">")
 
 
-def _typed_boolean(fields: Column, booleans: Column, keys: Sequence[str]) -> Column:
+def _typed_boolean(present: Mapping[str, Column], booleans: Column, keys: Sequence[str]) -> Column:
     # The value of the first key with a non-null value, typed; null when that
     # value is not a JSON boolean.
     chain = None
     for key in keys:
-        present = F.try_element_at(fields, F.lit(key)).isNotNull()
-        chain = F.when(present, booleans[key]) if chain is None else chain.when(present, booleans[key])
+        chain = (
+            F.when(present[key], booleans[key]) if chain is None else chain.when(present[key], booleans[key])
+        )
     return chain
 
 
@@ -78,32 +79,22 @@ def _converted(kind: str, text: Column, boolean: Column | None) -> Column:
     raise ValueError(kind)
 
 
-def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Add, for every events column ``c``, ``_t_c`` (its text) and ``_v_c``
-    (its converted value), then the reason lists ``missing``, ``bad_types``,
-    ``too_long`` and ``reasons``.
+def _bool_keys(aliases: Mapping[str, Sequence[str]]) -> dict[str, tuple[str, ...]]:
+    return {n: (n, *aliases.get(n, ())) for n in _BOOL_COLUMNS}
 
-    ``reasons`` holds at most one reason per column, in column order:
-    missing, else bad_type, else too_long. Rows without ``fields`` (not an
-    object) get nulls and only ``missing`` reasons.
-    """
-    aliases = aliases or {}
-    fields = F.col("fields")
-    bool_keys = {n: (n, *aliases.get(n, ())) for n in _BOOL_COLUMNS}
+
+def _check(staged: DataFrame, is_object: Column, present: Mapping[str, Column], aliases) -> DataFrame:
+    """From staged ``_t_<col>`` text columns: typed values and reason lists."""
+    bool_keys = _bool_keys(aliases)
     all_bool_keys = list(dict.fromkeys(k for keys in bool_keys.values() for k in keys))
-    staged = decoded.withColumn(
-        "_bools", F.when(fields.isNotNull(), _typed_booleans(F.col("body"), all_bool_keys))
-    )
-    staged = staged.select(
-        "*", *[F.expr(_text_sql(c.name, aliases.get(c.name, ()))).alias(f"_t_{c.name}") for c in EVENT_COLUMNS]
-    )
+    staged = staged.withColumn("_bools", F.when(is_object, _typed_booleans(F.col("body"), all_bool_keys)))
     staged = staged.select(
         "*",
         *[
             _converted(
                 c.kind,
                 F.col(f"_t_{c.name}"),
-                _typed_boolean(fields, F.col("_bools"), bool_keys[c.name]) if c.kind == "bool" else None,
+                _typed_boolean(present, F.col("_bools"), bool_keys[c.name]) if c.kind == "bool" else None,
             ).alias(f"_v_{c.name}")
             for c in EVENT_COLUMNS
         ],
@@ -132,7 +123,7 @@ def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = No
         return F.expr("array_compact(array(" + ", ".join(items) + "))")
 
     return evaluate_once(
-        staged,
+        staged.drop("_bools"),
         {
             "missing": _list(missing),
             "bad_types": _list(bad),
@@ -142,6 +133,60 @@ def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = No
     )
 
 
+def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Add, for every events column ``c``, ``_t_c`` (its text) and ``_v_c``
+    (its converted value), then the reason lists ``missing``, ``bad_types``,
+    ``too_long`` and ``reasons``, from a decoded ``fields`` map.
+
+    ``reasons`` holds at most one reason per column, in column order:
+    missing, else bad_type, else too_long. Rows without ``fields`` (not an
+    object) get nulls and only ``missing`` reasons.
+    """
+    aliases = aliases or {}
+    fields = F.col("fields")
+    staged = decoded.select(
+        "*", *[F.expr(_text_sql(c.name, aliases.get(c.name, ()))).alias(f"_t_{c.name}") for c in EVENT_COLUMNS]
+    )
+    keys = {k for keys in _bool_keys(aliases).values() for k in keys}
+    present = {k: F.try_element_at(fields, F.lit(k)).isNotNull() for k in keys}
+    return _check(staged, fields.isNotNull(), present, aliases)
+
+
+def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """``classify`` plus ``conform`` straight from ``body``, for jobs that need
+    no key map: the object is parsed into just the events columns (and alias
+    keys), which skips unknown keys and needs no map lookups.
+
+    Adds ``class`` and the columns of ``conform``.
+    """
+    aliases = aliases or {}
+    keys = list(dict.fromkeys(k for c in EVENT_COLUMNS for k in (c.name, *aliases.get(c.name, ()))))
+    quoted = ["`" + k.replace("`", "``") + "`" for k in keys]
+    schema = "array<struct<" + ",".join(f"{k}:string" for k in quoted) + ">>"
+    body = F.col("body")
+    wrapped = F.concat(F.lit("["), body, F.lit(",{}]"))
+    parsed = df.withColumn("_obj", F.from_json(wrapped, schema, jsontext.STRICT_JSON)).withColumn(
+        "_value", jsontext.value_parse(body)
+    )
+    cls = jsontext.classify(body, F.col("_obj"), F.col("_value"))
+    record = F.when(cls == jsontext.OK, F.col("_obj")[0])
+
+    def text(key: str) -> Column:
+        return jsontext.restore_non_numeric(record[key])
+
+    columns = {"class": cls}
+    for c in EVENT_COLUMNS:
+        candidates = [text(k) for k in (c.name, *aliases.get(c.name, ()))]
+        columns[f"_t_{c.name}"] = candidates[0] if len(candidates) == 1 else F.coalesce(*candidates)
+    bool_keys = {k for ks in _bool_keys(aliases).values() for k in ks}
+    for k in bool_keys:
+        columns[f"_p_{k}"] = record[k].isNotNull()
+    staged = evaluate_once(parsed, columns).drop("_obj", "_value")
+    present = {k: F.col(f"_p_{k}") for k in bool_keys}
+    checked = _check(staged, F.col("class") == jsontext.OK, present, aliases)
+    return checked.drop(*[f"_p_{k}" for k in bool_keys])
+
+
 def typed_columns() -> list[Column]:
     """The converted events columns of a ``conform`` result, in table order."""
     return [F.col(f"_v_{c.name}").alias(c.name) for c in EVENT_COLUMNS]
@@ -168,17 +213,16 @@ def check_lengths(decoded: DataFrame) -> DataFrame:
     return decoded.select("message_id", "body", F.array_compact(F.array(*long_)).alias("too_long"))
 
 
-def coerce_types(decoded: DataFrame) -> DataFrame:
+def coerce_types(checked: DataFrame) -> DataFrame:
     """message_id, body, every events column in its declared type and the
-    ``bad_type:<col>`` list."""
-    return conform(decoded).select("message_id", "body", *typed_columns(), "bad_types")
+    ``bad_type:<col>`` list, from ``conform`` or ``conform_bodies`` output."""
+    return checked.select("message_id", "body", *typed_columns(), "bad_types")
 
 
-def validate_events(decoded: DataFrame) -> DataFrame:
-    """message_id, body, the full reason list and ``accepted``."""
-    return conform(decoded).select(
-        "message_id", "body", "reasons", (F.size("reasons") == 0).alias("accepted")
-    )
+def validate_events(checked: DataFrame) -> DataFrame:
+    """message_id, body, the full reason list and ``accepted``, from
+    ``conform`` or ``conform_bodies`` output."""
+    return checked.select("message_id", "body", "reasons", (F.size("reasons") == 0).alias("accepted"))
 
 
 def parse_event_timestamps(decoded: DataFrame) -> DataFrame:

@@ -6,25 +6,14 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventline.functions import jsontext
 from eventline.operators import conform
-from eventline.operators.staging import evaluate_once
 from eventline.schema import EVENT_COLUMN_NAMES
 
 
-def decode_elements(elements: DataFrame) -> DataFrame:
-    """Elements with the decoded ``fields`` map of the objects among them
-    (null for other elements)."""
-    body = F.col("body")
-    is_object = F.col("status") == jsontext.OK
-    parsed = elements.withColumn("_parsed", F.when(is_object, jsontext.object_parse(body)))
-    fields = F.when(is_object, jsontext.fields_map(body, F.col("_parsed")))
-    return evaluate_once(parsed, {"fields": fields}).drop("_parsed")
-
-
 def checked_elements(elements: DataFrame) -> DataFrame:
     """Every element with ``reasons`` (empty when accepted) and, for objects,
     the converted events columns. Non-objects carry their status as the only
     reason."""
-    checked = conform.conform(decode_elements(elements))
+    checked = conform.conform_bodies(elements)
     return checked.select(
         "source_file",
         "body",

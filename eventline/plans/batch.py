@@ -228,7 +228,7 @@ def project_to_schema(spark: SparkSession, tables_dir: str, aliases=None) -> Dat
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     (bus,) = read_tables(spark, tables_dir, "bus_messages")
-    return conform.coerce_types(messages.decode_messages(bus))
+    return conform.coerce_types(_object_checks(bus))
 
 
 def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,7 +243,7 @@ def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     (bus,) = read_tables(spark, tables_dir, "bus_messages")
-    return conform.validate_events(messages.decode_messages(bus))
+    return conform.validate_events(_object_checks(bus))
 
 
 def parse_event_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,11 +251,16 @@ def parse_event_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform.parse_event_timestamps(messages.decode_messages(bus))
 
 
+def _object_checks(bus: DataFrame) -> DataFrame:
+    """The object messages with their checked columns (see ``conform_bodies``)."""
+    return conform.conform_bodies(bus).where(F.col("class") == "ok")
+
+
 def message_reasons(bus: DataFrame) -> DataFrame:
     """Every message with its reject reasons: its class when it is not an
-    object, else its validation reasons (empty when accepted). One parse and
-    one pass per message."""
-    checked = conform.conform(messages.classify_messages(bus))
+    object, else its validation reasons (empty when accepted). One pass per
+    message."""
+    checked = conform.conform_bodies(bus)
     return checked.select(
         "message_id",
         "body",

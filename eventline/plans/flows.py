@@ -224,7 +224,7 @@ def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     bus, catalog = batch.read_tables(spark, tables_dir, "bus_messages", "event_names")
     root = new_run_dir(spark, "flow")
-    checked = conform.conform(messages.classify_messages(bus)).persist()
+    checked = conform.conform_bodies(bus).persist()
     try:
         is_object = F.col("class") == jsontext.OK
         day = ingest_stream.arrival_date(F.col("enqueued_at"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventline.functions import jsontext
-from eventline.operators import conform, load, messages, raw
+from eventline.operators import conform, load, raw
 from eventline.plans.load import LoadTargets
 from eventline.schema import EVENT_COLUMN_NAMES, REJECT_SCHEMA
 from eventline.sources import sinks
@@ -23,8 +23,7 @@ from eventline.sources import sinks
 def checked_messages(bus: DataFrame) -> DataFrame:
     """Every message with ``reasons`` (its class for non-objects, its
     validation reasons for objects) and the converted events columns."""
-    classified = messages.classify_messages(bus.select("message_id", "body", "enqueued_at"))
-    checked = conform.conform(classified)
+    checked = conform.conform_bodies(bus.select("message_id", "body", "enqueued_at"))
     return checked.select(
         "message_id",
         "body",
