@@ -83,19 +83,13 @@ def _bool_keys(aliases: Mapping[str, Sequence[str]]) -> dict[str, tuple[str, ...
     return {n: (n, *aliases.get(n, ())) for n in _BOOL_COLUMNS}
 
 
-def _check(staged: DataFrame, is_object: Column, present: Mapping[str, Column], aliases) -> DataFrame:
-    """From staged ``_t_<col>`` text columns: typed values and reason lists."""
-    bool_keys = _bool_keys(aliases)
-    all_bool_keys = list(dict.fromkeys(k for keys in bool_keys.values() for k in keys))
-    staged = staged.withColumn("_bools", F.when(is_object, _typed_booleans(F.col("body"), all_bool_keys)))
+def _check(staged: DataFrame, booleans: Mapping[str, Column]) -> DataFrame:
+    """From staged ``_t_<col>`` text columns and the typed boolean columns:
+    typed values and reason lists."""
     staged = staged.select(
         "*",
         *[
-            _converted(
-                c.kind,
-                F.col(f"_t_{c.name}"),
-                _typed_boolean(present, F.col("_bools"), bool_keys[c.name]) if c.kind == "bool" else None,
-            ).alias(f"_v_{c.name}")
+            _converted(c.kind, F.col(f"_t_{c.name}"), booleans.get(c.name)).alias(f"_v_{c.name}")
             for c in EVENT_COLUMNS
         ],
     )
@@ -123,7 +117,7 @@ def _check(staged: DataFrame, is_object: Column, present: Mapping[str, Column],
         return F.expr("array_compact(array(" + ", ".join(items) + "))")
 
     return evaluate_once(
-        staged.drop("_bools"),
+        staged,
         {
             "missing": _list(missing),
             "bad_types": _list(bad),
@@ -147,44 +141,68 @@ def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = No
     staged = decoded.select(
         "*", *[F.expr(_text_sql(c.name, aliases.get(c.name, ()))).alias(f"_t_{c.name}") for c in EVENT_COLUMNS]
     )
-    keys = {k for keys in _bool_keys(aliases).values() for k in keys}
-    present = {k: F.try_element_at(fields, F.lit(k)).isNotNull() for k in keys}
-    return _check(staged, fields.isNotNull(), present, aliases)
+    bool_keys = _bool_keys(aliases)
+    all_keys = list(dict.fromkeys(k for keys in bool_keys.values() for k in keys))
+    staged = staged.withColumn("_bools", F.when(fields.isNotNull(), _typed_booleans(F.col("body"), all_keys)))
+    present = {k: F.try_element_at(fields, F.lit(k)).isNotNull() for k in all_keys}
+    booleans = {n: _typed_boolean(present, F.col("_bools"), keys) for n, keys in bool_keys.items()}
+    return _check(staged, booleans).drop("_bools")
 
 
 def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """``classify`` plus ``conform`` straight from ``body``, for jobs that need
-    no key map: the object is parsed into just the events columns (and alias
-    keys), which skips unknown keys and needs no map lookups.
+    """``classify`` plus ``conform`` straight from ``body``, in one JSON parse.
+
+    The object is parsed into just the events columns (and alias keys):
+    unknown keys are skipped and no key map is built. Boolean keys are read
+    as variants, which keep the JSON type, so ``true`` and ``"true"`` are told
+    apart without a second parse.
 
     Adds ``class`` and the columns of ``conform``.
     """
     aliases = aliases or {}
+    bool_keys = _bool_keys(aliases)
+    typed_keys = {k for keys in bool_keys.values() for k in keys}
     keys = list(dict.fromkeys(k for c in EVENT_COLUMNS for k in (c.name, *aliases.get(c.name, ()))))
-    quoted = ["`" + k.replace("`", "``") + "`" for k in keys]
-    schema = "array<struct<" + ",".join(f"{k}:string" for k in quoted) + ">>"
+
+    def field(key: str) -> str:
+        quoted = "`" + key.replace("`", "``") + "`"
+        return f"{quoted}:{'variant' if key in typed_keys else 'string'}"
+
+    schema = "array<struct<" + ",".join(field(k) for k in keys) + ">>"
     body = F.col("body")
     wrapped = F.concat(F.lit("["), body, F.lit(",{}]"))
     parsed = df.withColumn("_obj", F.from_json(wrapped, schema, jsontext.STRICT_JSON)).withColumn(
         "_value", jsontext.value_parse(body)
     )
     cls = jsontext.classify(body, F.col("_obj"), F.col("_value"))
-    record = F.when(cls == jsontext.OK, F.col("_obj")[0])
+    classified = evaluate_once(parsed, {"class": cls}).drop("_value")
+    record = F.col("_rec")
+    staged = classified.withColumn("_rec", F.when(F.col("class") == jsontext.OK, F.col("_obj")[0])).drop("_obj")
 
     def text(key: str) -> Column:
+        if key in typed_keys:
+            v = record[key]
+            return F.when(~F.expr("is_variant_null(_rec[" + _sql_string(key) + "])"), F.to_json(v))
         return jsontext.restore_non_numeric(record[key])
 
-    columns = {"class": cls}
+    columns = []
     for c in EVENT_COLUMNS:
         candidates = [text(k) for k in (c.name, *aliases.get(c.name, ()))]
-        columns[f"_t_{c.name}"] = candidates[0] if len(candidates) == 1 else F.coalesce(*candidates)
-    bool_keys = {k for ks in _bool_keys(aliases).values() for k in ks}
-    for k in bool_keys:
-        columns[f"_p_{k}"] = record[k].isNotNull()
-    staged = evaluate_once(parsed, columns).drop("_obj", "_value")
-    present = {k: F.col(f"_p_{k}") for k in bool_keys}
-    checked = _check(staged, F.col("class") == jsontext.OK, present, aliases)
-    return checked.drop(*[f"_p_{k}" for k in bool_keys])
+        first = candidates[0] if len(candidates) == 1 else F.coalesce(*candidates)
+        columns.append(first.alias(f"_t_{c.name}"))
+    # A boolean column takes the first of its keys with a non-null value; it
+    # converts only when that value is a JSON boolean.
+    for n, ks in bool_keys.items():
+        chain = None
+        for k in ks:
+            v = F.expr("_rec[" + _sql_string(k) + "]")
+            present = v.isNotNull() & ~F.expr("is_variant_null(_rec[" + _sql_string(k) + "])")
+            value = F.when(F.schema_of_variant(v) == "BOOLEAN", v.try_cast("boolean"))
+            chain = F.when(present, value) if chain is None else chain.when(present, value)
+        columns.append(chain.alias(f"_b_{n}"))
+    staged = staged.select("*", *columns).drop("_rec")
+    checked = _check(staged, {n: F.col(f"_b_{n}") for n in bool_keys})
+    return checked.drop(*[f"_b_{n}" for n in bool_keys])
 
 
 def typed_columns() -> list[Column]:

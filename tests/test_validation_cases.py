@@ -64,6 +64,9 @@ def test_validation_case(spark, patch, reasons):
     bus = spark.createDataFrame([("m", body, None)], "message_id string, body string, enqueued_at timestamp")
     row = conform.conform(messages.classify_messages(bus)).select("reasons").collect()[0]
     assert list(row.reasons) == reasons
+    # The single-parse path over message bodies gives the same reasons.
+    row = conform.conform_bodies(bus).select("reasons").collect()[0]
+    assert list(row.reasons) == reasons
 
 
 def test_loaded_base_event(spark):
@@ -90,11 +93,8 @@ def test_alias_keys_feed_columns(spark):
         [("m", json.dumps(del_type), None)], "message_id string, body string, enqueued_at timestamp"
     )
     aliases = {"context_network_wifi": ["wifi"], "context_device_type": ["ua"]}
-    row = (
-        conform.conform(messages.classify_messages(bus), aliases)
-        .select("reasons", *conform.typed_columns())
-        .collect()[0]
-    )
-    assert list(row.reasons) == []
-    assert row.context_network_wifi is False
-    assert row.context_device_type == "ios"
+    for checked in (conform.conform(messages.classify_messages(bus), aliases), conform.conform_bodies(bus, aliases)):
+        row = checked.select("reasons", *conform.typed_columns()).collect()[0]
+        assert list(row.reasons) == []
+        assert row.context_network_wifi is False
+        assert row.context_device_type == "ios"
