@@ -1,9 +1,10 @@
-"""Checking decoded events against the events table contract.
+"""Checking events against the events table contract.
 
-Every check works on the decoded ``fields`` map of an object message (see
-``operators.messages``). One pass over the map gives, per column, its text,
-its converted value and its reason, if any; the public functions select from
-that pass.
+Each events column gets its text, its converted value and at most one reason
+(missing, bad_type or too_long), in one pass. ``conform_bodies`` works from
+message bodies with a single JSON parse into just the events columns;
+``conform`` works from an already decoded ``fields`` key map (see
+``operators.messages``). The public functions select from either.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from eventline.functions import clocks, jsontext
 from eventline.operators.staging import evaluate_once
-from eventline.schema import EVENT_COLUMNS, REQUIRED_COLUMNS
+from eventline.schema import EVENT_COLUMNS
 
 _BOOL_COLUMNS = tuple(c.name for c in EVENT_COLUMNS if c.kind == "bool")
 _INTEGER_TEXT = r"^-?[0-9]+$"
@@ -210,27 +211,6 @@ def typed_columns() -> list[Column]:
     return [F.col(f"_v_{c.name}").alias(c.name) for c in EVENT_COLUMNS]
 
 
-def check_required(decoded: DataFrame) -> DataFrame:
-    """message_id, body and the ``missing:<col>`` list of each object message."""
-    fields = F.col("fields")
-    missing = [
-        F.when(column_text(fields, n).isNull(), F.lit(f"missing:{n}")) for n in REQUIRED_COLUMNS
-    ]
-    return decoded.select("message_id", "body", F.array_compact(F.array(*missing)).alias("missing"))
-
-
-def check_lengths(decoded: DataFrame) -> DataFrame:
-    """message_id, body and the ``too_long:<col>`` list of each object message,
-    lengths in UTF-8 bytes."""
-    fields = F.col("fields")
-    long_ = [
-        F.when(F.octet_length(column_text(fields, c.name)) > c.width, F.lit(f"too_long:{c.name}"))
-        for c in EVENT_COLUMNS
-        if c.width is not None
-    ]
-    return decoded.select("message_id", "body", F.array_compact(F.array(*long_)).alias("too_long"))
-
-
 def coerce_types(checked: DataFrame) -> DataFrame:
     """message_id, body, every events column in its declared type and the
     ``bad_type:<col>`` list, from ``conform`` or ``conform_bodies`` output."""
@@ -243,17 +223,6 @@ def validate_events(checked: DataFrame) -> DataFrame:
     return checked.select("message_id", "body", "reasons", (F.size("reasons") == 0).alias("accepted"))
 
 
-def parse_event_timestamps(decoded: DataFrame) -> DataFrame:
-    """message_id, body and the four clocks parsed to UTC."""
-    fields = F.col("fields")
-    return decoded.select(
-        "message_id",
-        "body",
-        clocks.parse_instant(column_text(fields, "original_timestamp")).alias("original_timestamp"),
-        *[clocks.parse_wall(column_text(fields, n)).alias(n) for n in ("timestamp", "sent_at", "received_at")],
-    )
-
-
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC calendar day of ``timestamp``."""
     return events.withColumn("event_date", clocks.utc_day(F.col("timestamp")))

@@ -232,13 +232,15 @@ def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object messages with their ``missing:<col>`` list (one parse per body)."""
     (bus,) = read_tables(spark, tables_dir, "bus_messages")
-    return conform.check_required(messages.decode_messages(bus))
+    return _object_checks(bus).select("message_id", "body", "missing")
 
 
 def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object messages with their ``too_long:<col>`` list (one parse per body)."""
     (bus,) = read_tables(spark, tables_dir, "bus_messages")
-    return conform.check_lengths(messages.decode_messages(bus))
+    return _object_checks(bus).select("message_id", "body", "too_long")
 
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,8 +249,12 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_event_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object messages with their four clocks parsed (one parse per body)."""
     (bus,) = read_tables(spark, tables_dir, "bus_messages")
-    return conform.parse_event_timestamps(messages.decode_messages(bus))
+    checked = _object_checks(bus)
+    return checked.select(
+        "message_id", "body", *[F.col(f"_v_{c}").alias(c) for c in ("original_timestamp", "timestamp", "sent_at", "received_at")]
+    )
 
 
 def _object_checks(bus: DataFrame) -> DataFrame:

@@ -137,3 +137,13 @@ def test_classification_cases(spark, body, expected):
 
     df = spark.createDataFrame([("m", body, None)], "message_id string, body string, enqueued_at timestamp")
     assert messages.message_classes(df).collect()[0]["class"] == expected
+
+
+def test_parsed_clocks_match(spark, tables_dir):
+    rows = batch.parse_event_timestamps(spark, tables_dir).collect()
+    assert len(rows) == sum(1 for _, b in _bus(tables_dir) if bf.classify(b) == "ok")
+    for r in rows:
+        fields = bf.decode(r.body)
+        assert _local_to_utc(r.original_timestamp) == bf.parse_clock(fields.get("original_timestamp"))
+        for name in ("timestamp", "sent_at", "received_at"):
+            assert r[name] == bf.parse_clock(fields.get(name)), (name, r.body)
