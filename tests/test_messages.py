@@ -147,3 +147,21 @@ def test_parsed_clocks_match(spark, tables_dir):
         assert _local_to_utc(r.original_timestamp) == bf.parse_clock(fields.get("original_timestamp"))
         for name in ("timestamp", "sent_at", "received_at"):
             assert r[name] == bf.parse_clock(fields.get(name)), (name, r.body)
+
+
+def test_key_statistics_match(spark, tables_dir):
+    objects = [bf.decode(b) for _, b in _bus(tables_dir) if bf.classify(b) == "ok"]
+    presence = {r.column: (r.present, r.messages, r.share) for r in batch.field_presence_rates(spark, tables_dir).collect()}
+    assert set(presence) == set(bf.NAMES)
+    for name in bf.NAMES:
+        present = sum(1 for o in objects if o.get(name) is not None)
+        assert presence[name][:2] == (present, len(objects))
+    dropped = {r.key: (r.messages, r.null_values) for r in batch.dropped_key_counts(spark, tables_dir).collect()}
+    want = {}
+    for o in objects:
+        for k, v in o.items():
+            if k in bf.NAMES:
+                continue
+            n, nulls = want.get(k, (0, 0))
+            want[k] = (n + 1, nulls + (v is None))
+    assert dropped == want
