@@ -165,3 +165,17 @@ def test_key_statistics_match(spark, tables_dir):
             n, nulls = want.get(k, (0, 0))
             want[k] = (n + 1, nulls + (v is None))
     assert dropped == want
+
+
+def test_reject_reason_summary_matches(spark, tables_dir):
+    rows = duckdb.connect().execute(
+        f"SELECT body, CAST(timezone('UTC', enqueued_at) AS DATE) FROM read_parquet('{tables_dir}/bus_messages.parquet')"
+    ).fetchall()
+    want = {}
+    for body, day in rows:
+        cls = bf.classify(body)
+        reasons = [cls] if cls != "ok" else bf.check(bf.decode(body))["reasons"]
+        for reason in reasons:
+            want[(day, reason)] = want.get((day, reason), 0) + 1
+    got = {(r.day, r.reason): r.messages for r in batch.reject_reason_summary(spark, tables_dir).collect()}
+    assert got == want
