@@ -93,3 +93,25 @@ def test_day_and_hour_are_zone_free(spark):
     ).collect()[0]
     assert row.d == "2026-03-29"
     assert row.h == dt.datetime(2026, 3, 29, 1, 0)
+
+
+def test_localized_device_times_match_zoneinfo(spark, data_root):
+    import os
+    from zoneinfo import ZoneInfo
+
+    from eventline.plans import batch
+
+    tables = os.path.join(data_root, "sf0.01")
+    (events,) = batch.read_tables(spark, tables, "app_events")
+    utc = {
+        r.id: r.u
+        for r in events.select("id", clocks.format_wall(clocks.instant_to_wall(F.col("original_timestamp"))).alias("u")).collect()
+    }
+    berlin = ZoneInfo("Europe/Berlin")
+    for r in batch.localize_event_times(spark, tables).collect():
+        if utc[r.id] is None:
+            assert r.original_local is None
+            continue
+        instant = dt.datetime.strptime(utc[r.id], "%Y-%m-%d %H:%M:%S.%f").replace(tzinfo=dt.timezone.utc)
+        local = instant.astimezone(berlin)
+        assert r.original_local == local.strftime("%Y-%m-%d %H:%M:%S.%f%z")
