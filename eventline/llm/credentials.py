@@ -218,6 +218,11 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
     return docs.mapInArrow(replace, docs.schema)
 
 
+def mask_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without secrets in ``text``, and with ``n_chars`` as it is then."""
+    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def _listed(secrets: Column) -> Column:
     each = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     return F.array_join(F.transform(secrets, each), ",")

@@ -62,7 +62,7 @@ def _rate(tilt: Column, size: Column, most: int) -> Column:
 
 
 def balanced_tilts(cells: DataFrame, targets: DataFrame, most: int = 3, steps: int = 40) -> DataFrame:
-    """``source, unit, tilt`` for which each source's words come to its target.
+    """``source, target, unit, tilt`` for which each source's words come to its target.
 
     ``cells`` has the number ``n`` of documents for each ``source`` and ``size``;
     sizes are measured in ``unit``, the source's mean. A Newton step that leaves the
@@ -81,7 +81,7 @@ def balanced_tilts(cells: DataFrame, targets: DataFrame, most: int = 3, steps: i
         if state.where(~F.col("settled")).isEmpty():
             break
         state = stored(_newton_step(cells, state, most), "mixing")
-    return state.select("source", "unit", "tilt")
+    return state.select("source", "target", "unit", "tilt")
 
 
 def _newton_step(cells: DataFrame, state: DataFrame, most: int) -> DataFrame:
@@ -138,18 +138,20 @@ def copies_by_cell(sizes: DataFrame, targets: DataFrame, most: int = 3) -> DataF
     by_size = Window.partitionBy("source").orderBy("size", "part").rowsBetween(Window.unboundedPreceding, 0)
     total = F.sum(F.col("n") * F.col("rate")).over(by_size)
     upto = lambda micro: F.floor((micro + _MICRO // 2) / _MICRO)
-    shared_out = (
+    rounded = (
         cells.join(tilts, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("rate", rate)
         .withColumn("total", total)
         .withColumn("all_copies", upto(F.col("total")) - upto(F.col("total") - F.col("n") * F.col("rate")))
-        .select(
-            "source",
-            "size",
-            "part",
-            F.floor(F.col("all_copies") / F.col("n")).alias("copies"),
-            (F.col("all_copies") % F.col("n")).alias("extra"),
-        )
+        .withColumn("copies", F.floor(F.col("all_copies") / F.col("n")))
+        .withColumn("extra", F.col("all_copies") % F.col("n"))
+    )
+    missing = F.col("target") - F.sum(F.col("all_copies") * F.col("size")).over(Window.partitionBy("source"))
+    adjustable = F.when(missing > 0, F.col("copies") + F.signum("extra") < most).otherwise(F.col("copies") > 0)
+    words = F.sum(F.when(adjustable, F.col("n") * F.col("size"))).over(by_size)
+    adjust = F.when(adjustable & (words <= F.abs(missing)), F.signum(missing)).otherwise(0).cast("long")
+    shared_out = rounded.withColumn("adjust", adjust).select(
+        "source", "size", "part", (F.col("copies") + F.col("adjust")).alias("copies"), "extra"
     )
     ranked = keyed.withColumn(
         "rank", F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("key"))

@@ -182,14 +182,16 @@ def _joined(labels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """Each row's ``doc_id, fingerprint`` (long), the component of fingerprints it
-    belongs to, ``root`` (its smallest fingerprint), and ``component_id``, the
-    smallest id in that component.
+    """Each row's ``doc_id, text_hash, fingerprint`` (long), the component of
+    fingerprints it belongs to, ``root`` (its smallest fingerprint), and
+    ``component_id``, the smallest id in that component.
 
     Repeated rows stay. Null ids don't count as smallest; a component without any
     other id has the component id null. Empty texts have the fingerprint 0.
     """
-    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    rows = docs.select(
+        F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_hash"), F.col(f"`{text}`").alias("text")
+    )
     prints = stored(with_fingerprints(rows, shingle_words), "simhash")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "simhash")
     roots = connected_components(near_fingerprints(distinct, max_bits))
@@ -198,7 +200,24 @@ def near_duplicates(
     )
     least = known.groupBy("root").agg(F.min("least").alias("component_id"))
     members = known.select("fingerprint", "root").join(least, "root")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "root", "component_id")
+    return prints.join(members, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "root", "component_id"
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each component, that with the smallest id; all
+    columns stay."""
+    found = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
+    chosen = (
+        found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("root")
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+        .select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"))
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    # Repeated rows have both in common; one of them stays.
+    return docs.join(chosen, same).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
