@@ -87,10 +87,11 @@ def fit_log_ratios(docs: DataFrame, examples: DataFrame, prior: float = 1.0) ->
         .mapInArrow(count, "bucket long, n long, n_clean long")
         .groupBy("bucket")
         .agg(F.sum("n").alias("n"), F.sum("n_clean").alias("n_clean"))
-        .toPandas()  # a row for each bucket at most
+        .toArrow()  # a row for each bucket at most
     )
     raw, clean_counts = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
-    raw[table["bucket"]], clean_counts[table["bucket"]] = table["n"], table["n_clean"]
+    bucket, raw_n, clean_n = (table[c].to_numpy() for c in ("bucket", "n", "n_clean"))
+    raw[bucket], clean_counts[bucket] = raw_n, clean_n
     expected = raw * (clean_counts.sum() / max(1.0, raw.sum()))
     return np.log((clean_counts + prior) / (expected + prior)).astype(np.float32)
 

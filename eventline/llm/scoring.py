@@ -74,8 +74,8 @@ def _word_rows(words: Counter) -> pa.RecordBatch:
 def score_documents(
     docs: DataFrame,
     held_out: Column,
-    common_words: int = 200_000,
-    model_grams: int = 4_000_000,
+    common_words: int = 100_000,
+    model_grams: int = 1_000_000,
 ) -> DataFrame:
     """``doc_id`` and ``text`` of ``docs`` scored by models of those not held out.
 
@@ -91,11 +91,12 @@ def score_documents(
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out.alias("held_out"))
     words, sequences = corpus_counts(rows.where(~F.col("held_out")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("n"), "word").limit(common_words).toPandas()
-    model = sequences.orderBy(F.desc("n"), "gram").limit(model_grams).toPandas()
+    common = words.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+    model = sequences.orderBy(F.desc("n"), "gram").limit(model_grams).toArrow()
     context = docs.sparkSession.sparkContext
-    shared_words = context.broadcast(dict(zip(map(bytes, common["word"]), np.log10(common["n"] + 0.5))))
-    shared_model = context.broadcast(model.to_numpy(dtype=np.int64))
+    logs = np.log10(common["n"].to_numpy() + 0.5).tolist()
+    shared_words = context.broadcast(dict(zip(common["word"].to_pylist(), logs)))
+    shared_model = context.broadcast(np.column_stack([model["gram"].to_numpy(), model["n"].to_numpy()]))
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, "
         "others array<binary>, score double"
