@@ -14,7 +14,7 @@ from pyspark.sql import Column, functions as F
 # time with up to six fractional digits and an offset (Z, +HHMM or +HH:MM).
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 )
 
 def _epoch() -> Column:

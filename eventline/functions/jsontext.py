@@ -5,9 +5,10 @@ default, accepts single quotes. A body is therefore parsed inside a wrapper
 array, ``[<body>,<marker>]``: the wrapper only parses when the body is complete
 JSON, and it holds exactly two elements only when the body is exactly one
 value. A comma-separated pair of values gives three elements and text after a
-closed value breaks the wrapper. (A body that itself ends in ``,<marker>]``
-followed by junk would still pass; this is a data-quality test, not a security
-boundary.)
+closed value breaks the wrapper. A body can close the wrapper itself, as the second
+half of a damaged array does, but then the last element is its own. So the marker is
+looked for, and where a body has a closing bracket, a second parse with another marker
+must find that one: no body ends in both.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ NOT_OBJECT = "not_object"
 
 # Strict JSON: no single quotes, no comments, no unquoted names, no leading
 # zeros, no control characters inside strings. NaN and +/-Infinity stay allowed.
-STRICT_JSON = {"allowSingleQuotes": "false"}
+# Numbers may be of any length.
+STRICT_JSON = {"allowSingleQuotes": "false", "maxNumLen": str(2**31 - 1)}
+
+# Key of the marker objects, and the markers of the first and the second parse.
+END_KEY = "end of body"
+_FIRST, _SECOND = "first", "second"
 
 _JSON_SPACE = " \t\n\r"
 
@@ -29,38 +35,60 @@ def _lead_char(body: Column) -> Column:
     return F.substring(F.ltrim(body, F.lit(_JSON_SPACE)), 1, 1)
 
 
+def wrapped(body: Column, marker: str = _FIRST) -> Column:
+    """``[body, marker]``, where the marker is an object with the key ``END_KEY``."""
+    return F.concat(F.lit("["), body, F.lit(f',{{"{END_KEY}":"{marker}"}}]'))
+
+
 def object_parse(body: Column) -> Column:
-    """``array<map<string,string>>`` of ``[body, {}]``.
+    """``array<map<string,string>>`` of ``wrapped(body)``; for one valid JSON object
+    the first element is its key/value map."""
+    return F.from_json(wrapped(body), "array<map<string,string>>", STRICT_JSON)
 
-    For a body that starts with ``{`` it has two elements exactly when the body
-    is one valid JSON object; the first element is then its key/value map.
-    """
-    wrapped = F.concat(F.lit("["), body, F.lit(",{}]"))
-    return F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
 
+def value_parse(body: Column, marker: str = _FIRST) -> Column:
+    """``array<string>`` of ``[body, marker]``, only for bodies that do not start
+    with ``{``."""
+    text = F.concat(F.lit("["), body, F.lit(f',"{marker}"]'))
+    return F.when(_lead_char(body) != "{", F.from_json(text, "array<string>", STRICT_JSON))
 
-def value_parse(body: Column) -> Column:
-    """``array<string>`` of ``[body, "END"]``, only for bodies that do not start
-    with ``{``: two elements, the second ``END``, exactly when the body is one
-    JSON value."""
-    wrapped = F.concat(F.lit("["), body, F.lit(',"END"]'))
-    return F.when(_lead_char(body) != "{", F.from_json(wrapped, "array<string>", STRICT_JSON))
+
+def _bad_number(body: Column) -> Column:
+    """Whether a name for infinity that JSON readers take besides Infinity and
+    -Infinity stands outside strings."""
+    outside = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
+    suspect = body.contains("INF") | body.contains("+Infinity")
+    return F.when(suspect, outside.rlike(r"INF|\+Infinity")).otherwise(F.lit(False))
+
+
+def ends_with(parsed: Column, marker: str) -> Column:
+    """Whether a parse gave one value and then ``marker``."""
+    return (F.size(parsed) == 2) & F.coalesce(parsed[1] == marker, F.lit(False))
 
 
 def classify(body: Column, parsed_object: Column | None = None, parsed_value: Column | None = None) -> Column:
     """``ok`` for one JSON object, ``not_object`` for any other single JSON
     value, ``malformed`` for everything else (including empty text).
 
-    ``parsed_object`` and ``parsed_value`` may be passed in as already
-    computed ``object_parse`` and ``value_parse`` columns."""
+    ``parsed_object`` and ``parsed_value`` may be passed in as already computed:
+    ``value_parse``, and ``object_parse`` or another parse of ``wrapped(body)`` into
+    an array whose elements have ``END_KEY``."""
     parsed = parsed_object if parsed_object is not None else object_parse(body)
     other = parsed_value if parsed_value is not None else value_parse(body)
+    can_close = body.contains("]")
+    again = F.from_json(wrapped(body, _SECOND), f"array<struct<`{END_KEY}`:string>>", STRICT_JSON)
+    one_object = (
+        (F.size(parsed) == 2)
+        & F.coalesce(parsed[1][END_KEY] == _FIRST, F.lit(False))
+        & F.when(can_close, F.coalesce(again[1][END_KEY] == _SECOND, F.lit(False))).otherwise(F.lit(True))
+    )
+    one_value = ends_with(other, _FIRST) & F.when(
+        can_close, ends_with(value_parse(body, _SECOND), _SECOND)
+    ).otherwise(F.lit(True))
     return (
-        F.when(
-            _lead_char(body) == "{",
-            F.when(F.size(parsed) == 2, F.lit(OK)).otherwise(F.lit(MALFORMED)),
-        )
-        .when((F.size(other) == 2) & (other[1] == "END"), F.lit(NOT_OBJECT))
+        F.when(_bad_number(body), F.lit(MALFORMED))
+        .when(_lead_char(body) == "{", F.when(one_object, F.lit(OK)).otherwise(F.lit(MALFORMED)))
+        .when(one_value, F.lit(NOT_OBJECT))
         .otherwise(F.lit(MALFORMED))
     )
 

@@ -18,7 +18,7 @@ from eventline.operators.staging import evaluate_once
 from eventline.schema import EVENT_COLUMNS
 
 _BOOL_COLUMNS = tuple(c.name for c in EVENT_COLUMNS if c.kind == "bool")
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def column_text(fields: Column, name: str, aliases: Sequence[str] = ()) -> Column:
@@ -169,10 +169,9 @@ def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None =
         quoted = "`" + key.replace("`", "``") + "`"
         return f"{quoted}:{'variant' if key in typed_keys else 'string'}"
 
-    schema = "array<struct<" + ",".join(field(k) for k in keys) + ">>"
+    schema = "array<struct<" + ",".join([*(field(k) for k in keys), f"`{jsontext.END_KEY}`:string"]) + ">>"
     body = F.col("body")
-    wrapped = F.concat(F.lit("["), body, F.lit(",{}]"))
-    parsed = df.withColumn("_obj", F.from_json(wrapped, schema, jsontext.STRICT_JSON)).withColumn(
+    parsed = df.withColumn("_obj", F.from_json(jsontext.wrapped(body), schema, jsontext.STRICT_JSON)).withColumn(
         "_value", jsontext.value_parse(body)
     )
     cls = jsontext.classify(body, F.col("_obj"), F.col("_value"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from eventline.functions import jsontext
@@ -9,11 +11,11 @@ from eventline.operators import conform
 from eventline.schema import EVENT_COLUMN_NAMES
 
 
-def checked_elements(elements: DataFrame) -> DataFrame:
+def checked_elements(elements: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Every element with ``reasons`` (empty when accepted) and, for objects,
     the converted events columns. Non-objects carry their status as the only
-    reason."""
-    checked = conform.conform_bodies(elements)
+    reason. ``aliases`` names further keys that may hold a column's value."""
+    checked = conform.conform_bodies(elements, aliases)
     return checked.select(
         "source_file",
         "body",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from eventline.operators.staging import stored
+
 
 def dense_sequence(df: DataFrame, order_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``seq``, a 0-based dense row number in ``order_cols`` order, without
@@ -12,9 +14,9 @@ def dense_sequence(df: DataFrame, order_cols: list[str], partitions: int | None
     Rows are range-partitioned and sorted within each partition; each row's
     index inside its partition comes from ``monotonically_increasing_id``. The
     per-partition row counts (one row per partition, so a known, small size)
-    give each partition's starting offset. The range exchange is explicit in
-    size, so adaptive execution does not re-cut it, and the two uses of it are
-    one reused exchange: both read the same shuffle output.
+    give each partition's starting offset. Counts and rows must come from the same
+    partitions, so the numbered rows are stored before either is used: planned twice,
+    the range exchange would draw its boundaries from different samples.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -31,6 +33,7 @@ def dense_sequence(df: DataFrame, order_cols: list[str], partitions: int | None
             "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
         )
     )
+    ranged = stored(ranged, "numbered")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",

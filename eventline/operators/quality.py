@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from eventline.functions import clocks
-from eventline.operators.staging import broadcast_if_small, broadcast_lookup
+from eventline.operators.staging import broadcast_if_small, broadcast_lookup, stored
 from eventline.schema import EVENT_COLUMN_NAMES
 
 
@@ -21,14 +21,15 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
     broadcast when their count is proven small, so the full rows are filtered
     map-side and only duplicates are shuffled.
     """
-    per_id = (
+    per_id = stored(
         events.groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        .where(F.col("copies") > 1)
+        .where(F.col("copies") > 1),
+        "duplicate-ids",
     )
     dup_ids = broadcast_if_small(per_id.select("id"))
     distinct_rows = (

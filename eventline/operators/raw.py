@@ -25,15 +25,15 @@ def _array_text(content: Column) -> Column:
     """The JSON text of an array-form file's array, or null when the content
     is not exactly one JSON array.
 
-    The wrapper ``[<content>,"END"]`` rejects trailing text; its first
-    element is the array's own JSON text.
+    It is read as a queue message's value is, which rejects trailing text; the second
+    parse is needed only where something follows a closed array.
     """
-    wrapped = F.from_json(
-        F.concat(F.lit("["), content, F.lit(',"END"]')), "array<string>", jsontext.STRICT_JSON
-    )
     lead = F.substring(F.ltrim(content, F.lit(" \t\n\r")), 1, 1)
-    valid = (lead == "[") & (F.size(wrapped) == 2) & (wrapped[1] == "END")
-    return F.when(valid, wrapped[0])
+    parsed = jsontext.value_parse(content)
+    again = F.when(
+        content.rlike(r"\]\s*,"), jsontext.ends_with(jsontext.value_parse(content, "second"), "second")
+    ).otherwise(F.lit(True))
+    return F.when((lead == "[") & jsontext.ends_with(parsed, "first") & again, parsed[0])
 
 
 def _lines(content: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from eventline.functions import clocks
 from eventline.operators.staging import broadcast_lookup
@@ -144,6 +144,57 @@ def report_changes_since(events: DataFrame, names: Sequence[str] | DataFrame, cu
     )
 
 
+def snapshot_history(snapshots: DataFrame) -> DataFrame:
+    """Every cell (date and platform) of the stored report runs with its count in the
+    event's run before, for cells with a count in either.
+
+    ``snapshots`` has ``event, run_ts, date`` and a count column for each platform;
+    of several rows for one run and date, each cell takes the greatest count. Each
+    count is passed on to the run after it, so the two meet in one aggregation.
+    """
+    keys = ["event", "run_ts", "date"]
+    platforms = [c for c in snapshots.columns if c not in keys]
+    in_order = Window.partitionBy("event").orderBy("run_ts")
+    runs = (
+        snapshots.select("event", "run_ts")
+        .distinct()
+        .withColumns({"before": F.lag("run_ts").over(in_order), "after": F.lead("run_ts").over(in_order)})
+    )
+    cells = (
+        snapshots.unpivot(keys, [F.col(_quoted(p)) for p in platforms], "platform", "count")
+        .where(F.col("count").isNotNull())
+        .groupBy(*keys, "platform")
+        .agg(F.max("count").alias("count"))
+        .join(runs, ["event", "run_ts"])
+    )
+    none = F.lit(None).cast("long")
+    own = cells.select(*keys, "platform", "before", "count", none.alias("previous_count"))
+    passed_on = cells.where(F.col("after").isNotNull()).select(
+        "event", F.col("after").alias("run_ts"), "date", "platform", F.col("run_ts").alias("before"), none, "count"
+    )
+    zero = F.lit(0)
+    return (
+        own.union(passed_on)
+        .groupBy(*keys, "platform", F.col("before").alias("previous_run_ts"))
+        .agg(F.max("count").alias("count"), F.max("previous_count").alias("previous_count"))
+        .select(
+            *keys,
+            "platform",
+            "count",
+            "previous_run_ts",
+            "previous_count",
+            F.when(
+                F.col("previous_run_ts").isNotNull(),
+                F.coalesce("count", zero) - F.coalesce("previous_count", zero),
+            ).alias("change"),
+        )
+    )
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating
 # what the report queries return, for checking the Spark plans against.
 
@@ -212,3 +263,26 @@ SCAN_EVENTS_WINDOW_SQL = """
 SELECT * FROM app_events
 WHERE "timestamp" >= TIMESTAMP '2026-03-29 00:00:00' AND "timestamp" < TIMESTAMP '2026-04-05 00:00:00'
 """
+
+REPORT_SNAPSHOT_HISTORY_SQL = """
+WITH cells AS (
+  SELECT event, run_ts, date, platform, max(n) AS count
+  FROM (SELECT event, run_ts, date, 'android' AS platform, android AS n FROM report_snapshots
+        UNION ALL SELECT event, run_ts, date, 'ios', ios FROM report_snapshots)
+  WHERE n IS NOT NULL GROUP BY ALL
+),
+runs AS (
+  SELECT event, run_ts, lag(run_ts) OVER (PARTITION BY event ORDER BY run_ts) AS before
+  FROM (SELECT DISTINCT event, run_ts FROM report_snapshots)
+),
+places AS (
+  SELECT r.event, r.run_ts, r.before, c.date, c.platform
+  FROM runs r JOIN cells c ON c.event = r.event AND (c.run_ts = r.run_ts OR c.run_ts = r.before)
+  GROUP BY ALL
+)
+SELECT p.event, p.run_ts, p.date, p.platform, c.count, p.before AS previous_run_ts, b.count AS previous_count,
+       CASE WHEN p.before IS NOT NULL THEN coalesce(c.count, 0) - coalesce(b.count, 0) END AS change
+FROM places p
+LEFT JOIN cells c ON (c.event, c.run_ts, c.date, c.platform) = (p.event, p.run_ts, p.date, p.platform)
+LEFT JOIN cells b ON (b.event, b.run_ts, b.date, b.platform) = (p.event, p.before, p.date, p.platform)
+"""

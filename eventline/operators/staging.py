@@ -1,9 +1,23 @@
-"""Evaluating costly derived columns exactly once per row."""
+"""Evaluating costly columns and tables exactly once."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from eventline.session import new_run_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back.
+
+    Cuts the lineage: what follows reads files that survive a lost executor, and
+    every use sees the same rows, whatever columns it needs.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add ``columns`` to ``df``, computed once per row.

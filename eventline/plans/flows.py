@@ -35,16 +35,11 @@ def _targets(root: str) -> LoadTargets:
 # ---------------------------------------------------------------- ingest
 
 
-def run_ingest(
-    spark: SparkSession,
-    tables_dir: str,
-    root: str,
-    max_files_per_trigger: int | None = None,
-) -> None:
+def run_ingest(spark: SparkSession, tables_dir: str, root: str) -> None:
     """Drain the bus into ``root``/raw and ``root``/dead_letter, resuming from
     ``root``/checkpoint, and stop once caught up."""
     prepare_session(spark)
-    bus = read_table_stream(spark, tables_dir, "bus_messages", max_files_per_trigger)
+    bus = read_table_stream(spark, tables_dir, "bus_messages")
     query = ingest_stream.start_ingest(
         bus, f"{root}/raw", f"{root}/dead_letter", f"{root}/checkpoint", {"availableNow": True}
     )
@@ -54,24 +49,17 @@ def run_ingest(
 def ingest_messages_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land object messages as JSON lines by arrival date; dead-letter the rest."""
     root = new_run_dir(spark, "ingest")
-    run_ingest(spark, tables_dir, root, max_files_per_trigger=1)
+    run_ingest(spark, tables_dir, root)
     return ingest_stream.read_landed(spark, f"{root}/raw").select("body", "ingest_date")
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Resume the ingest stored under ``root``: land only what its checkpoint
     has not committed, stop when caught up, and return this run's rows."""
-    raw_dir = f"{root}/raw"
-    before = (
-        ingest_stream.read_landed(spark, raw_dir).agg(F.max("batch_id").alias("m")).collect()[0]["m"]
-        if sinks.path_exists(spark, raw_dir)
-        else None
-    )
+    before = ingest_stream.last_committed_batch(spark, f"{root}/checkpoint")
     run_ingest(spark, tables_dir, root)
-    landed = ingest_stream.read_landed(spark, raw_dir)
-    if before is not None:
-        landed = landed.where(F.col("batch_id") > before)
-    return landed.select("body", "ingest_date")
+    landed = ingest_stream.read_landed(spark, f"{root}/raw")
+    return landed.where(F.col("batch_id") > before).select("body", "ingest_date")
 
 
 def resume_ingest_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +144,7 @@ def load_messages_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     root = new_run_dir(spark, "message-load")
     targets = _targets(root)
-    bus = read_table_stream(spark, tables_dir, "bus_messages", 1)
+    bus = read_table_stream(spark, tables_dir, "bus_messages")
     load_stream.start_message_load(bus, targets, f"{root}/checkpoint").awaitTermination()
     return read_loaded(spark, targets.table).select(*EVENT_COLUMN_NAMES, "event_date")
 
@@ -178,7 +166,7 @@ def refresh_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     root = new_run_dir(spark, "report-refresh")
     (catalog,) = batch.read_tables(spark, tables_dir, "event_names")
-    events = read_table_stream(spark, tables_dir, "app_events", 1)
+    events = read_table_stream(spark, tables_dir, "app_events")
     query = report_stream.start_report_refresh(
         events,
         reports.reported_names(catalog),
@@ -196,11 +184,14 @@ def run_stamp() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d-%H%M%S")
 
 
-def save_report_snapshot(spark: SparkSession, tables_dir: str, run_ts: str | None = None) -> DataFrame:
-    """Store this run of the wide report per event name, stamped with the run time."""
+def save_report_snapshot(
+    spark: SparkSession, tables_dir: str, run_ts: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Store this run of the wide report per event name, stamped with the run time,
+    beside the earlier runs in ``store`` (by default a new folder)."""
     run_ts = run_ts or run_stamp()
     wide = batch.event_report_wide(spark, tables_dir)
-    out = f"{new_run_dir(spark, 'snapshots')}/report"
+    out = store or f"{new_run_dir(spark, 'snapshots')}/report"
     sinks.write_report_snapshot(wide, out, run_ts)
     platforms = batch.platform_values(spark, tables_dir)
     stored = spark.read.schema(
@@ -213,6 +204,16 @@ def save_report_snapshot(spark: SparkSession, tables_dir: str, run_ts: str | Non
     )
 
 
+def report_snapshot_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """How each cell of the report changed from run to run, over the stored runs and
+    those that ``save_report_snapshot`` has added to ``store``."""
+    (snapshots,) = batch.read_tables(spark, tables_dir, "report_snapshots")
+    if store:
+        added = spark.read.option("basePath", store).schema(snapshots.schema).parquet(store)
+        snapshots = snapshots.unionByName(added, allowMissingColumns=True)
+    return reports.snapshot_history(snapshots)
+
+
 def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flow from queue messages to the stored daily report.
 

@@ -10,6 +10,7 @@ partitions, so no row lands twice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -45,9 +46,10 @@ def read_log(spark: SparkSession, targets: LoadTargets, prior_log: DataFrame | N
 
 
 def next_load_id(log: DataFrame) -> int:
-    """One more than the largest logged load id (1 for an empty log)."""
+    """One more than the largest logged load id of a batch load (1 without any);
+    loads of streams have negative ids."""
     top = log.agg(F.max("load_id").alias("m")).collect()[0]["m"]
-    return 1 if top is None else int(top) + 1
+    return max(0, int(top or 0)) + 1
 
 
 def load_files(
@@ -56,15 +58,17 @@ def load_files(
     targets: LoadTargets,
     prior_log: DataFrame | None = None,
     load_id: int | None = None,
+    aliases: Mapping[str, Sequence[str]] | None = None,
 ) -> int | None:
     """Load every pending file of ``files`` (``path, content``); return the
-    load id used, or None when nothing was pending."""
+    load id used, or None when nothing was pending. ``aliases`` names further keys
+    that may hold a column's value."""
     log = read_log(spark, targets, prior_log)
     pending = files.join(log.select("path"), "path", "left_anti")
     if load_id is None:
         load_id = next_load_id(log)
     pending_paths = pending.select("path").persist(StorageLevel.MEMORY_AND_DISK)
-    checked = load.checked_elements(raw.read_raw_elements(pending)).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = load.checked_elements(raw.read_raw_elements(pending), aliases).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if pending_paths.isEmpty():
             return None

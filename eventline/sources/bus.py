@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventline.sources.tables import read_folder_stream
+from eventline.sources.tables import ALL_AGES, read_folder_stream
 
 
 def read_bus_stream(
@@ -48,7 +48,7 @@ def read_bus_stream(
     if fmt == "text":
         if location is None:
             raise ValueError("a folder is needed for a file bus")
-        reader = spark.readStream.schema("value string").option("maxFileAge", "3650d")
+        reader = spark.readStream.schema("value string").option("maxFileAge", ALL_AGES)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
         lines = reader.text(location).select("value", "_metadata")

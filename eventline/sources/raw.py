@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from eventline.sources.tables import ALL_AGES
+
 
 def _relative_path(root: str):
     # _metadata.file_path is a URI; keep the path relative to the landing root
@@ -55,7 +57,7 @@ def read_landing_stream(
         .schema("value string")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ALL_AGES)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -20,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder``, none if it doesn't exist."""
+    p, fs = _hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def write_events_table(events: DataFrame, path: str, load_id: int) -> None:
     """Write one load into the events table, partitioned by event date and load.
 

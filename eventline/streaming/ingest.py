@@ -106,8 +106,21 @@ def _classified(bus: DataFrame) -> DataFrame:
     )
 
 
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The last micro-batch that a checkpoint has committed, -1 if there is none.
+
+    A batch that was written but not committed runs again, so its rows belong to
+    the next run.
+    """
+    names = sinks.list_names(spark, f"{checkpoint.rstrip('/')}/commits")
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
 def read_landed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Landed rows: body and ingest_date (plus the writing batch id)."""
+    """Landed rows: body and ingest_date (plus the writing batch id); none before
+    the first object message landed."""
+    if not sinks.path_exists(spark, raw_dir):
+        return spark.createDataFrame([], "body string, ingest_date string, batch_id long")
     return (
         spark.read.schema(LANDED_SCHEMA)
         .text(raw_dir)

@@ -1,14 +1,18 @@
 """Streaming loads into the events table.
 
 ``start_message_load`` validates queue messages straight into the table;
-``start_file_load`` loads files as they land. In both, the micro-batch id is
-the load id: a replayed batch rewrites exactly its own (event_date, load_id)
-partitions and rejects, and the checkpoint commits the source offsets only
-after those writes.
+``start_file_load`` loads files as they land. In both, a micro-batch is one load,
+with an id that no other stream and no batch load uses: a replayed batch rewrites
+exactly its own (event_date, load_id) partitions and rejects, and the checkpoint
+commits the source offsets only after those writes.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Mapping, Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +24,21 @@ from eventline.schema import EVENT_COLUMN_NAMES, REJECT_SCHEMA
 from eventline.sources import sinks
 
 
-def checked_messages(bus: DataFrame) -> DataFrame:
+Aliases = Mapping[str, Sequence[str]]
+
+
+def stream_load_id(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """The load id of a micro-batch: negative, while batch loads count up from 1,
+    and in a range of its own for each stream, by the id in its checkpoint."""
+    metadata = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    stream = zlib.crc32(json.loads(metadata)["id"].encode())
+    return batch_id - (stream + 1) * 2**31
+
+
+def checked_messages(bus: DataFrame, aliases: Aliases | None = None) -> DataFrame:
     """Every message with ``reasons`` (its class for non-objects, its
     validation reasons for objects) and the converted events columns."""
-    checked = conform.conform_bodies(bus.select("message_id", "body", "enqueued_at"))
+    checked = conform.conform_bodies(bus.select("message_id", "body", "enqueued_at"), aliases)
     return checked.select(
         "message_id",
         "body",
@@ -35,22 +50,22 @@ def checked_messages(bus: DataFrame) -> DataFrame:
     )
 
 
-def _write_checked(batch: DataFrame, batch_id: int, targets: LoadTargets) -> None:
+def _write_checked(batch: DataFrame, load_id: int, targets: LoadTargets) -> None:
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = conform.with_event_date(
             batch.where(F.size("reasons") == 0).select(*EVENT_COLUMN_NAMES, "source_file")
         )
         rejects = batch.where(F.size("reasons") > 0).select("body", "reasons", "source_file")
-        sinks.write_events_table(accepted, targets.table, batch_id)
-        sinks.write_rejects(rejects, targets.rejects, batch_id)
+        sinks.write_events_table(accepted, targets.table, load_id)
+        sinks.write_rejects(rejects, targets.rejects, load_id)
     finally:
         batch.unpersist()
 
 
 def _check_pairing(spark: SparkSession, targets: LoadTargets, checkpoint: str) -> None:
-    # Batch ids restart at 0 with a new checkpoint and name the load partitions,
-    # so a new checkpoint over an existing table would overwrite earlier loads.
+    # A new checkpoint reads its source from the start, so over a table that has
+    # those rows already it would load them a second time.
     if not sinks.path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and sinks.path_exists(
         spark, targets.table
     ):
@@ -61,31 +76,45 @@ def _check_pairing(spark: SparkSession, targets: LoadTargets, checkpoint: str) -
 
 
 def start_message_load(
-    bus: DataFrame, targets: LoadTargets, checkpoint: str, trigger: dict | None = None
+    bus: DataFrame,
+    targets: LoadTargets,
+    checkpoint: str,
+    trigger: dict | None = None,
+    aliases: Aliases | None = None,
 ) -> StreamingQuery:
-    """Validate a stream of queue messages into the events table and rejects."""
+    """Validate a stream of queue messages into the events table and rejects.
+
+    ``aliases`` names further keys that may hold a column's value."""
     _check_pairing(bus.sparkSession, targets, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_checked(batch, stream_load_id(batch.sparkSession, checkpoint, batch_id), targets)
+
     return (
-        checked_messages(bus)
-        .writeStream.foreachBatch(lambda df, bid: _write_checked(df, bid, targets))
+        checked_messages(bus, aliases)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def _write_file_batch(batch: DataFrame, batch_id: int, targets: LoadTargets) -> None:
+def _write_file_batch(batch: DataFrame, load_id: int, targets: LoadTargets, aliases: Aliases | None) -> None:
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checked = load.checked_elements(raw.read_raw_elements(batch))
-        _write_checked(checked, batch_id, targets)
-        sinks.append_load_log(batch.sparkSession, batch.select("path"), targets.log, batch_id)
+        checked = load.checked_elements(raw.read_raw_elements(batch), aliases)
+        _write_checked(checked, load_id, targets)
+        sinks.append_load_log(batch.sparkSession, batch.select("path"), targets.log, load_id)
     finally:
         batch.unpersist()
 
 
 def start_file_load(
-    files: DataFrame, targets: LoadTargets, checkpoint: str, trigger: dict | None = None
+    files: DataFrame,
+    targets: LoadTargets,
+    checkpoint: str,
+    trigger: dict | None = None,
+    aliases: Aliases | None = None,
 ) -> StreamingQuery:
     """Load a stream of landed files (``path, content``), each file once.
 
@@ -93,8 +122,12 @@ def start_file_load(
     records them again, by load id, for audits.
     """
     _check_pairing(files.sparkSession, targets, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_file_batch(batch, stream_load_id(batch.sparkSession, checkpoint, batch_id), targets, aliases)
+
     return (
-        files.writeStream.foreachBatch(lambda df, bid: _write_file_batch(df, bid, targets))
+        files.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventline.operators import reports
+from eventline.sources import sinks
 
 REPORT_SCHEMA = "event string, date string, platform string, count bigint"
 
@@ -51,6 +52,11 @@ def start_report_refresh(
     arrives. The state is one count per (event, day, platform), so it grows
     with days, not with events.
     """
+    spark = events.sparkSession
+    if not sinks.list_names(spark, f"{checkpoint.rstrip('/')}/offsets") and sinks.path_exists(spark, report_dir):
+        # Versions are numbered by batch, from 0 again with a new checkpoint, so the
+        # old report would go on counting as the latest.
+        raise RuntimeError(f"{report_dir} already holds a report but {checkpoint} is a new checkpoint")
     counts = reports.event_report(events, names)
     return (
         counts.writeStream.outputMode("complete")
