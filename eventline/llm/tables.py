@@ -1,4 +1,4 @@
-"""Reading the text tables and storing intermediate results."""
+"""Reading the text tables, and what the operators share."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from eventline.session import new_run_dir
+from eventline.operators.staging import stored
+
+__all__ = ["read_text_table", "small_batches", "stored"]
 
 
 def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,18 +18,6 @@ def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once below the shared folder and read back.
-
-    Cuts the lineage: what follows reads files that survive a lost executor,
-    and values drawn while computing ``df`` stay as they are.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def small_batches(batch: pa.RecordBatch, text: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``max_bytes`` of ``text`` each (one row at
     least), so that what a task derives from them stays small."""
