@@ -109,7 +109,8 @@ def _newton_step(cells: DataFrame, state: DataFrame, most: int) -> DataFrame:
     inside = (F.col("next") > F.col("low")) & (F.col("next") < F.col("high"))
     halved = (F.col("low") + F.col("high")) / 2
     tilt = F.when(F.col("settled"), F.col("tilt")).when(inside, F.col("next")).otherwise(halved)
-    return bounded.select("source", "target", "unit", tilt.alias("tilt"), "low", "high", "settled")
+    # A row for each source, which a few tasks can write.
+    return bounded.select("source", "target", "unit", tilt.alias("tilt"), "low", "high", "settled").coalesce(8)
 
 
 def _key() -> Column:
