@@ -40,10 +40,36 @@ def wrapped(body: Column, marker: str = _FIRST) -> Column:
     return F.concat(F.lit("["), body, F.lit(f',{{"{END_KEY}":"{marker}"}}]'))
 
 
+# A reader turns 1.10 into 1.1 and a nested NaN into "NaN". So numbers that it would
+# change are parsed as strings between two marks, a character that Unicode keeps out
+# of all exchanged text, and lose quotes and marks afterwards.
+_MARK = "\ufdd0"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"NaN|-?Infinity|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_NUMBER = (
+    rf'\G((?:[^"\-0-9NI]++|{_STRING}|-(?![0-9I])|N(?!aN)|I(?!nfinity))*+)'
+    rf"({_NUMBER})(?=[ \t\n\r]*+[,}}\]])"
+)
+# After a key, a bracket or a comma: a number with a fraction or exponent, or -0.
+_INEXACT = r'(?:"[ \t\n\r]*+:|[\[,])[ \t\n\r]*+(?:-?[0-9]++[.eE]|-0)|NaN|Infinity'
+
+
+def mark_numbers(body: Column) -> Column:
+    """``body`` with its numbers as marked strings, where it has any that a JSON
+    reader would write in another way. What is not valid JSON doesn't become so."""
+    marked = F.regexp_replace(body, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(body.rlike(_INEXACT), marked).otherwise(body)
+
+
+def unmark_numbers(value: Column) -> Column:
+    """Text parsed from ``mark_numbers`` with its numbers as they were sent."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}"?', "")).otherwise(value)
+
+
 def object_parse(body: Column) -> Column:
-    """``array<map<string,string>>`` of ``wrapped(body)``; for one valid JSON object
-    the first element is its key/value map."""
-    return F.from_json(wrapped(body), "array<map<string,string>>", STRICT_JSON)
+    """``array<map<string,string>>`` of the wrapped body, its numbers marked; for one
+    valid JSON object the first element is its key/value map."""
+    return F.from_json(wrapped(mark_numbers(body)), "array<map<string,string>>", STRICT_JSON)
 
 
 def value_parse(body: Column, marker: str = _FIRST) -> Column:
@@ -56,7 +82,7 @@ def value_parse(body: Column, marker: str = _FIRST) -> Column:
 def _bad_number(body: Column) -> Column:
     """Whether a name for infinity that JSON readers take besides Infinity and
     -Infinity stands outside strings."""
-    outside = F.regexp_replace(body, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
+    outside = F.regexp_replace(body, _STRING, '""')
     suspect = body.contains("INF") | body.contains("+Infinity")
     return F.when(suspect, outside.rlike(r"INF|\+Infinity")).otherwise(F.lit(False))
 
@@ -93,11 +119,6 @@ def classify(body: Column, parsed_object: Column | None = None, parsed_value: Co
     )
 
 
-# Spark renders the non-numeric numbers NaN and +/-Infinity as quoted strings;
-# put them back as the bare JSON tokens they were sent as.
-_NON_NUMERIC = ('"NaN"', '"Infinity"', '"-Infinity"')
-
-
 def fields_map(body: Column, parsed_object: Column) -> Column:
     """The top-level key/value map of an object parse (null for non-objects).
 
@@ -105,13 +126,5 @@ def fields_map(body: Column, parsed_object: Column) -> Column:
     null, and a repeated key keeps its last value.
     """
     first = F.when(F.size(parsed_object) == 2, parsed_object[0])
-    restored = F.transform_values(
-        first, lambda _k, v: F.when(v.isin(*_NON_NUMERIC), F.translate(v, '"', "")).otherwise(v)
-    )
-    # The rewrite only matters for the rare bodies that hold such a token.
-    return F.when(body.contains("NaN") | body.contains("Infinity"), restored).otherwise(first)
-
-
-def restore_non_numeric(value: Column) -> Column:
-    """A value's text with NaN and +/-Infinity back as bare tokens."""
-    return F.when(value.isin(*_NON_NUMERIC), F.translate(value, '"', "")).otherwise(value)
+    exact = F.transform_values(first, lambda _k, v: unmark_numbers(v))
+    return F.when(body.rlike(_INEXACT), exact).otherwise(first)

@@ -1,10 +1,8 @@
 """Checking events against the events table contract.
 
 Each events column gets its text, its converted value and at most one reason
-(missing, bad_type or too_long), in one pass. ``conform_bodies`` works from
-message bodies with a single JSON parse into just the events columns;
-``conform`` works from an already decoded ``fields`` key map (see
-``operators.messages``). The public functions select from either.
+(missing, bad_type or too_long), in one pass: ``conform_bodies`` parses message
+bodies once, into just the events columns. The public functions select from that.
 """
 
 from __future__ import annotations
@@ -28,16 +26,6 @@ def column_text(fields: Column, name: str, aliases: Sequence[str] = ()) -> Colum
     return candidates[0] if len(candidates) == 1 else F.coalesce(*candidates)
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _text_sql(name: str, aliases: Sequence[str] = ()) -> str:
-    """SQL text of ``column_text`` over the ``fields`` column."""
-    lookups = [f"try_element_at(fields, {_sql_string(k)})" for k in (name, *aliases)]
-    return lookups[0] if len(lookups) == 1 else "coalesce(" + ", ".join(lookups) + ")"
-
-
 def project_to_schema(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """message_id plus one text column per events table column."""
     aliases = aliases or {}
@@ -47,25 +35,6 @@ def project_to_schema(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] |
     )
 
 
-def _typed_booleans(body: Column, keys: Sequence[str]) -> Column:
-    # Booleans must be JSON true/false, which the text map cannot tell apart
-    # from the strings "true"/"false"; a typed parse of just these keys can.
-    # With partial results on, one failing key leaves the others intact.
-    quoted = ["`" + k.replace("`", "``") + "`" for k in keys]
-    return F.from_json(body, "struct<" + ",".join(f"{k}:boolean" for k in quoted) + ">")
-
-
-def _typed_boolean(present: Mapping[str, Column], booleans: Column, keys: Sequence[str]) -> Column:
-    # The value of the first key with a non-null value, typed; null when that
-    # value is not a JSON boolean.
-    chain = None
-    for key in keys:
-        chain = (
-            F.when(present[key], booleans[key]) if chain is None else chain.when(present[key], booleans[key])
-        )
-    return chain
-
-
 def _converted(kind: str, text: Column, boolean: Column | None) -> Column:
     if kind == "text":
         return text
@@ -128,37 +97,20 @@ def _check(staged: DataFrame, booleans: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def conform(decoded: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Add, for every events column ``c``, ``_t_c`` (its text) and ``_v_c``
-    (its converted value), then the reason lists ``missing``, ``bad_types``,
-    ``too_long`` and ``reasons``, from a decoded ``fields`` map.
-
-    ``reasons`` holds at most one reason per column, in column order:
-    missing, else bad_type, else too_long. Rows without ``fields`` (not an
-    object) get nulls and only ``missing`` reasons.
-    """
-    aliases = aliases or {}
-    fields = F.col("fields")
-    staged = decoded.select(
-        "*", *[F.expr(_text_sql(c.name, aliases.get(c.name, ()))).alias(f"_t_{c.name}") for c in EVENT_COLUMNS]
-    )
-    bool_keys = _bool_keys(aliases)
-    all_keys = list(dict.fromkeys(k for keys in bool_keys.values() for k in keys))
-    staged = staged.withColumn("_bools", F.when(fields.isNotNull(), _typed_booleans(F.col("body"), all_keys)))
-    present = {k: F.try_element_at(fields, F.lit(k)).isNotNull() for k in all_keys}
-    booleans = {n: _typed_boolean(present, F.col("_bools"), keys) for n, keys in bool_keys.items()}
-    return _check(staged, booleans).drop("_bools")
-
-
 def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """``classify`` plus ``conform`` straight from ``body``, in one JSON parse.
+    """Classify each ``body`` and check it against the table, in one JSON parse.
 
     The object is parsed into just the events columns (and alias keys):
     unknown keys are skipped and no key map is built. Boolean keys are read
     as variants, which keep the JSON type, so ``true`` and ``"true"`` are told
     apart without a second parse.
 
-    Adds ``class`` and the columns of ``conform``.
+    Adds ``class``; for every events column ``c``, ``_t_c`` (its text: the value under
+    its exact key or else the first non-null alias key) and ``_v_c`` (its converted
+    value); and the reason lists ``missing``, ``bad_types``, ``too_long`` and
+    ``reasons``. ``reasons`` holds at most one reason per column, in column order:
+    missing, else bad_type, else too_long. Rows that are no object get nulls and only
+    ``missing`` reasons.
     """
     aliases = aliases or {}
     bool_keys = _bool_keys(aliases)
@@ -171,19 +123,24 @@ def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None =
 
     schema = "array<struct<" + ",".join([*(field(k) for k in keys), f"`{jsontext.END_KEY}`:string"]) + ">>"
     body = F.col("body")
-    parsed = df.withColumn("_obj", F.from_json(jsontext.wrapped(body), schema, jsontext.STRICT_JSON)).withColumn(
+    text_parsed = jsontext.wrapped(jsontext.mark_numbers(body))
+    parsed = df.withColumn("_obj", F.from_json(text_parsed, schema, jsontext.STRICT_JSON)).withColumn(
         "_value", jsontext.value_parse(body)
     )
     cls = jsontext.classify(body, F.col("_obj"), F.col("_value"))
     classified = evaluate_once(parsed, {"class": cls}).drop("_value")
-    record = F.col("_rec")
-    staged = classified.withColumn("_rec", F.when(F.col("class") == jsontext.OK, F.col("_obj")[0])).drop("_obj")
+    # Keys may differ only in case, which column names can't; so they get numbers.
+    numbered = {key: f"_rec.k{i}" for i, key in enumerate(keys)}
+    kinds = ["variant" if key in typed_keys else "string" for key in keys]
+    plain = "struct<" + ",".join(f"k{i}:{kind}" for i, kind in enumerate([*kinds, "string"])) + ">"
+    record = F.when(F.col("class") == jsontext.OK, F.col("_obj")[0]).cast(plain)
+    staged = classified.withColumn("_rec", record).drop("_obj")
 
     def text(key: str) -> Column:
+        value = F.col(numbered[key])
         if key in typed_keys:
-            v = record[key]
-            return F.when(~F.expr("is_variant_null(_rec[" + _sql_string(key) + "])"), F.to_json(v))
-        return jsontext.restore_non_numeric(record[key])
+            value = F.when(~F.is_variant_null(value), F.to_json(value))
+        return jsontext.unmark_numbers(value)
 
     columns = []
     for c in EVENT_COLUMNS:
@@ -195,8 +152,8 @@ def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None =
     for n, ks in bool_keys.items():
         chain = None
         for k in ks:
-            v = F.expr("_rec[" + _sql_string(k) + "]")
-            present = v.isNotNull() & ~F.expr("is_variant_null(_rec[" + _sql_string(k) + "])")
+            v = F.col(numbered[k])
+            present = v.isNotNull() & ~F.is_variant_null(v)
             value = F.when(F.schema_of_variant(v) == "BOOLEAN", v.try_cast("boolean"))
             chain = F.when(present, value) if chain is None else chain.when(present, value)
         columns.append(chain.alias(f"_b_{n}"))
@@ -206,19 +163,19 @@ def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None =
 
 
 def typed_columns() -> list[Column]:
-    """The converted events columns of a ``conform`` result, in table order."""
+    """The converted events columns of a ``conform_bodies`` result, in table order."""
     return [F.col(f"_v_{c.name}").alias(c.name) for c in EVENT_COLUMNS]
 
 
 def coerce_types(checked: DataFrame) -> DataFrame:
     """message_id, body, every events column in its declared type and the
-    ``bad_type:<col>`` list, from ``conform`` or ``conform_bodies`` output."""
+    ``bad_type:<col>`` list, from ``conform_bodies`` output."""
     return checked.select("message_id", "body", *typed_columns(), "bad_types")
 
 
 def validate_events(checked: DataFrame) -> DataFrame:
     """message_id, body, the full reason list and ``accepted``, from
-    ``conform`` or ``conform_bodies`` output."""
+    ``conform_bodies`` output."""
     return checked.select("message_id", "body", "reasons", (F.size("reasons") == 0).alias("accepted"))
 
 

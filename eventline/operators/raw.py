@@ -22,14 +22,14 @@ def _is_line_form(path: Column) -> Column:
 
 
 def _array_text(content: Column) -> Column:
-    """The JSON text of an array-form file's array, or null when the content
-    is not exactly one JSON array.
+    """The JSON text of an array-form file's array, its numbers marked, or null when
+    the content is not exactly one JSON array.
 
     It is read as a queue message's value is, which rejects trailing text; the second
     parse is needed only where something follows a closed array.
     """
     lead = F.substring(F.ltrim(content, F.lit(" \t\n\r")), 1, 1)
-    parsed = jsontext.value_parse(content)
+    parsed = jsontext.value_parse(jsontext.mark_numbers(content))
     again = F.when(
         content.rlike(r"\]\s*,"), jsontext.ends_with(jsontext.value_parse(content, "second"), "second")
     ).otherwise(F.lit(True))
@@ -86,7 +86,9 @@ def read_raw_elements(files: DataFrame) -> DataFrame:
         arr,
         lambda v, i: F.struct(
             i.alias("position"),
-            F.when(F.schema_of_variant(v).startswith("OBJECT"), texts[i]).otherwise(F.to_json(v)).alias("body"),
+            jsontext.unmark_numbers(
+                F.when(F.schema_of_variant(v).startswith("OBJECT"), texts[i]).otherwise(F.to_json(v))
+            ).alias("body"),
             _variant_status(v).alias("status"),
         ),
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventline.functions import clocks
-from eventline.operators import conform, messages
+from eventline.operators import conform, messages, raw
 
 # A made-up base event as the app sends it: the 16 keys always present, a
 # quoted user_id and a key that has no column.
@@ -62,16 +62,13 @@ CASES = [
 def test_validation_case(spark, patch, reasons):
     body = json.dumps({**BASE, **patch})
     bus = spark.createDataFrame([("m", body, None)], "message_id string, body string, enqueued_at timestamp")
-    row = conform.conform(messages.classify_messages(bus)).select("reasons").collect()[0]
-    assert list(row.reasons) == reasons
-    # The single-parse path over message bodies gives the same reasons.
     row = conform.conform_bodies(bus).select("reasons").collect()[0]
     assert list(row.reasons) == reasons
 
 
 def test_loaded_base_event(spark):
     bus = spark.createDataFrame([("m", json.dumps(BASE), None)], "message_id string, body string, enqueued_at timestamp")
-    row = conform.conform(messages.classify_messages(bus)).select(*conform.typed_columns()).collect()[0]
+    row = conform.conform_bodies(bus).select(*conform.typed_columns()).collect()[0]
     assert row.user_id == 42
     assert row.context_network_wifi is True
     assert row.context_timezone is None and row.context_app_version is None
@@ -93,8 +90,56 @@ def test_alias_keys_feed_columns(spark):
         [("m", json.dumps(del_type), None)], "message_id string, body string, enqueued_at timestamp"
     )
     aliases = {"context_network_wifi": ["wifi"], "context_device_type": ["ua"]}
-    for checked in (conform.conform(messages.classify_messages(bus), aliases), conform.conform_bodies(bus, aliases)):
-        row = checked.select("reasons", *conform.typed_columns()).collect()[0]
-        assert list(row.reasons) == []
-        assert row.context_network_wifi is False
-        assert row.context_device_type == "ios"
+    row = conform.conform_bodies(bus, aliases).select("reasons", *conform.typed_columns()).collect()[0]
+    assert list(row.reasons) == []
+    assert row.context_network_wifi is False
+    assert row.context_device_type == "ios"
+
+
+def test_alias_keys_may_differ_only_in_case(spark):
+    body = json.dumps({**BASE, "context_traits_language": None, "Lang": None, "lang": "de-DE"})
+    bus = spark.createDataFrame([("m", body)], "message_id string, body string")
+    aliases = {"context_traits_language": ["Lang", "lang"]}
+    row = conform.conform_bodies(bus, aliases).select(*conform.typed_columns()).collect()[0]
+    assert row.context_traits_language == "de-DE"
+
+
+@pytest.mark.parametrize(
+    "number,reasons",
+    [("1.10", []), ("10000000.0", ["too_long:context_app_version"]), ("-0", []), ("1E2", []), ("NaN", [])],
+)
+def test_numbers_keep_their_text_in_text_columns(spark, number, reasons):
+    body = json.dumps(BASE)[:-1] + f', "context_app_version": {number}}}'
+    bus = spark.createDataFrame([("m", body)], "message_id string, body string")
+    row = conform.conform_bodies(bus).select("reasons", *conform.typed_columns()).collect()[0]
+    assert (list(row.reasons), row.context_app_version) == (reasons, number)
+
+
+# Made-up bodies: each value's text is to come back as it stands here.
+EXACT = {
+    "plain": "1.10",
+    "long": "12345678901234567890123.45",
+    "nested": '{"v":[1.50,-0,NaN],"s":"at 1.10, [2.50]"}',
+    "power": "1e5",
+    "small": "-Infinity",
+    "whole": "12",
+    "truth": "true",
+}
+
+
+def test_decoded_values_keep_their_number_text(spark):
+    body = "{" + ", ".join(f'"{k}" : {v}' for k, v in EXACT.items()) + ', "text": "a \\" 1.10, NaN"}'
+    bus = spark.createDataFrame([("m", body)], "message_id string, body string")
+    assert messages.decode_messages(bus).first().fields == {**EXACT, "text": 'a " 1.10, NaN'}
+    files = spark.createDataFrame([("a.json", f'[{EXACT["nested"]}, 2.50]')], "path string, content string")
+    rows = raw.read_raw_elements(files).orderBy("position").collect()
+    assert [(r.body, r.status) for r in rows] == [(EXACT["nested"], "ok"), ("2.50", "not_object")]
+
+
+@pytest.mark.parametrize(
+    "body",
+    ["{1.5:2}", '{"a":01.5}', '{"a":1.}', '{"a":.5}', '{"a":+1.5}', '{"a":1.5.5}', '{"a" 1.5}', '{"a":--1.5}', '{"a":xNaN}'],
+)
+def test_damaged_numbers_stay_malformed(spark, body):
+    bus = spark.createDataFrame([("m", body)], "message_id string, body string")
+    assert messages.message_classes(bus).first()["class"] == "malformed"
