@@ -20,10 +20,10 @@ from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from eventline.llm.tables import read_text_table, small_batches
 
@@ -35,7 +35,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # space, so these parts can be encoded, and remembered, one by one.
 _SPACE_AFTER_SPACE = regex.compile(r"\s ")
 
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES = 250_000
 _MEMO_CHARS = 64
 
 
@@ -52,6 +52,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self._by_id = pa.array([self.tokens.get(i) for i in range(max(self.tokens) + 1)], pa.binary())
         self._longest = max(map(len, ranks))
         self._split = regex.compile(SPLIT_PATTERN)
         self._automaton = ahocorasick.Automaton()
@@ -76,6 +77,17 @@ class ByteBpe:
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    def decode_lists(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list stands for (none for null), without an object
+        for each id."""
+        entries = self._by_id.take(ids.flatten())
+        if entries.null_count:
+            raise ValueError("the vocabulary lacks some of these ids")
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
+        sizes = np.cumsum(np.append(0, pc.binary_length(entries).to_numpy(zero_copy_only=False)))
+        offsets = pa.py_buffer(sizes[ends].astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets, entries.buffers()[2] or pa.py_buffer(b"")])
+
     def _encode_part(self, part: str) -> bytes:
         return b"".join(map(self._encode_match, self._split.findall(part)))
 
@@ -200,6 +212,17 @@ def _coder_for(ranks: dict[bytes, int]) -> ByteBpe:
     return _coder
 
 
+def _with_ids(coder: ByteBpe, batch: pa.RecordBatch, text: str) -> pa.RecordBatch:
+    packed = [coder.encode(t or "") for t in batch.column(text).to_pylist()]
+    offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
+    return batch.remove_column(batch.schema.get_field_index(text)).append_column("ids", ids)
+
+
+def _with_decoded(coder: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.append_column("decoded", coder.decode_lists(batch.column("ids")))
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """``docs`` with ``text`` replaced by ``ids`` (array of int), its whole
     encoding without special tokens; a null text has no ids.
@@ -217,13 +240,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
         coder = _coder_for(shared.value)
         for whole in batches:
             for batch in small_batches(whole, text):
-                packed = [coder.encode(t or "") for t in batch.column(text).to_pylist()]
-                offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), dtype="<i4"))
-                )
-                at = batch.schema.get_field_index(text)
-                yield batch.remove_column(at).append_column("ids", ids)
+                yield _with_ids(coder, batch, text)
 
     return kept.mapInArrow(encode, schema)
 
@@ -235,15 +252,25 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder_for(shared.value)
-        for batch in batches:
-            texts = [coder.decode(ids or ()) for ids in batch.column("ids").to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+        for whole in batches:
+            for batch in small_batches(whole, "ids"):
+                yield _with_decoded(coder, batch)
 
     return encoded.mapInArrow(decode, schema)
 
 
-def _ids_digest(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda x: hashlib.sha256(np.asarray(x, dtype="<u4").tobytes()).hexdigest())
+def _digests(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``doc_id`` and digests of a batch with ``ids`` and ``decoded``."""
+    lists = batch.column("ids")
+    ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    hashed = lambda data: hashlib.sha256(data).hexdigest()
+    columns = {
+        "doc_id": batch.column("doc_id"),
+        "n_tokens": pa.array(np.diff(ends).astype(np.int64)),
+        "ids_sha256": pa.array([hashed(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()),
+        "decoded_sha256": pa.array(map(hashed, batch.column("decoded").to_pylist()), pa.string()),
+    }
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -255,10 +282,14 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text")
-    digest = F.pandas_udf(_ids_digest, "string")
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    shared = spark.sparkContext.broadcast(ranks)
+    digests = T.StructType.fromDDL("n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+    # One pass, as each further one would hold a vocabulary and its batches as well.
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder_for(shared.value)
+        for whole in batches:
+            for batch in small_batches(whole, "text"):
+                yield _digests(_with_decoded(coder, _with_ids(coder, batch, "text")))
+
+    return docs.mapInArrow(there_and_back, T.StructType([docs.schema["doc_id"], *digests]))

@@ -20,8 +20,12 @@ def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
 
 def small_batches(batch: pa.RecordBatch, text: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``max_bytes`` of ``text`` each (one row at
-    least), so that what a task derives from them stays small."""
-    lengths = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
+    least), so that what a task derives from them stays small. ``text`` may also be
+    a list of 32-bit numbers."""
+    column = batch.column(text)
+    listed = pa.types.is_list(column.type)
+    sizes = pc.multiply(pc.list_value_length(column), 4) if listed else pc.binary_length(column)
+    lengths = sizes.fill_null(0).to_pylist()
     start = size = 0
     for row, length in enumerate(lengths):
         if size and size + length > max_bytes:
