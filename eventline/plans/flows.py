@@ -279,8 +279,8 @@ def publish_events_to_bus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retire_loaded_files(spark: SparkSession, tables_dir: str, archive_dir: str = DEFAULT_ARCHIVE_DIR) -> DataFrame:
     """Where each loaded raw file moves: ``archive_dir/<path>``.
 
-    The move itself happens in the streaming file load (``cleanSource``
-    archive mode), after the batch that read the file has committed.
+    This is the plan for a table of files; ``plans.load.archive_loaded_files`` makes
+    the same moves in a landing folder, once the load has committed.
     """
     files, log = batch.read_tables(spark, tables_dir, "raw_files", "load_log")
     return raw.archive_plan(files, log, archive_dir)

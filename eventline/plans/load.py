@@ -17,8 +17,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventline.operators import load, raw
+from eventline.operators.staging import stored
 from eventline.schema import LOAD_LOG_SCHEMA, TABLE_SCHEMA
-from eventline.sources import sinks
+from eventline.sources import raw as raw_source, sinks
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,14 @@ def load_files(
         pending_paths.unpersist()
 
 
+def archive_loaded_files(spark: SparkSession, landing: str, targets: LoadTargets, archive_dir: str) -> None:
+    """Move every file of the folder ``landing`` that a committed load has logged to
+    ``archive_dir/<path>``; the others stay. Safe to run again."""
+    files = raw_source.list_landing_files(spark, landing)
+    moves = stored(raw.archive_plan(files, read_log(spark, targets), archive_dir), "archive")
+    raw_source.move_files(moves, landing)
+
+
 def read_loaded(spark: SparkSession, table: str, load_id: int | None = None) -> DataFrame:
     """Rows of the events table, optionally of one load only."""
     df = spark.read.schema(TABLE_SCHEMA).parquet(table)

@@ -10,7 +10,10 @@ task. ``operators.raw`` then splits each file into its elements.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventline.sources.tables import ALL_AGES
@@ -20,6 +23,8 @@ def _relative_path(root: str):
     # _metadata.file_path is a URI; keep the path relative to the landing root
     # so it matches the names recorded in the load log.
     bare = F.regexp_replace(F.col("_metadata.file_path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    # URI escapes are undone first; a plus sign in a URI's path means itself.
+    bare = F.url_decode(F.replace(bare, F.lit("+"), F.lit("%2B")))
     # Python's escaping only adds backslashes before non-alphanumeric characters,
     # which Java regular expressions read as the literal characters.
     return F.regexp_replace(bare, "^.*?" + re.escape(_bare_root(root)) + "/", "").alias("path")
@@ -78,6 +83,32 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return listed.select(_relative_path(root), "length", "modified_at")
 
 
+def move_files(moves: DataFrame, root: str) -> None:
+    """Move files of the folder ``root``: from ``path`` in it to ``archive_path``.
+
+    Spark's tasks rename the files, so both places must be in one file system that
+    ``pyarrow.fs`` can open. A task that runs again passes over files already moved;
+    a target that exists beside its source is never overwritten.
+    """
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(root.rstrip("/"))
+        for batch in batches:
+            for path, target in zip(*(batch.column(c).to_pylist() for c in ("path", "archive_path"))):
+                source, target = f"{base}/{path}", fs.FileSystem.from_uri(target)[1] if "://" in target else target
+                here, there = (i.type != fs.FileType.NotFound for i in store.get_file_info([source, target]))
+                if here and there:
+                    raise FileExistsError(target)
+                if here:
+                    store.create_dir(target.rpartition("/")[0], recursive=True)
+                    store.move(source, target)
+            yield batch
+
+    moves.select("path", "archive_path").mapInArrow(move, "path string, archive_path string").write.format(
+        "noop"
+    ).mode("overwrite").save()
+
+
 def _bare_root(root: str) -> str:
     """The path part of a folder URI (scheme and authority removed)."""
     match = re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?(.*)$", root.rstrip("/"))
