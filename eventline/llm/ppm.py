@@ -58,14 +58,24 @@ def _find(where: np.ndarray, what: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ByteModel:
-    """Trained on counts of ORDER bytes with the one after them."""
+    """Trained on counts of ORDER bytes with the one after them.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    With ``pairs``, counts of one byte with the one after it in all training text,
+    ``keys`` may be a part of the sequences: all those with the same two bytes
+    before the last one. Such sequences are then predicted as by the whole model.
+    """
+
+    def __init__(
+        self, keys: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None
+    ):
         self.levels: list[_Level] = []
         below = None
         for length in range(ORDER + 1):
+            of, n = pairs if pairs and length < 2 else (keys, counts)
+            if not len(of):
+                break
             mask = np.uint64((1 << 8 * (length + 1)) - 1)
-            symbols, seen = counted(keys & mask, counts)
+            symbols, seen = counted(of & mask, n)
             contexts, first = np.unique(symbols >> np.uint64(8), return_index=True)
             left_out = np.zeros(len(contexts), dtype=np.int64)
             if below is not None:
@@ -74,32 +84,17 @@ class ByteModel:
             distinct = np.diff([*first, len(symbols)])
             below = _Level(symbols, seen, contexts, np.add.reduceat(seen, first), distinct, left_out)
             self.levels.append(below)
-        order = np.argsort(counts, kind="stable")  # of two in one slot the frequent one stays
-        self._ready = np.zeros(1 << _SLOTS, dtype=np.uint64)
-        self._answers = np.zeros(1 << _SLOTS, dtype=np.float64)
-        slots = self._slots(keys[order])
-        self._ready[slots] = keys[order]
-        self._answers[slots] = self._worked_out(keys[order])
-
-    @staticmethod
-    def _slots(keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """The log10 probability of each key's last byte after the others."""
-        slots = self._slots(keys)
-        out = self._answers[slots]
-        rest = np.nonzero(self._ready[slots] != keys)[0]
-        if len(rest):
-            distinct, back = np.unique(keys[rest], return_inverse=True)
-            out[rest] = self._worked_out(distinct)[back]
-        return out
+        distinct, back = np.unique(keys, return_inverse=True)
+        return self._worked_out(distinct)[back]
 
     def _worked_out(self, keys: np.ndarray) -> np.ndarray:
         out = np.zeros(len(keys))
         left = np.arange(len(keys))  # not found in any context so far
         gone = np.zeros((2, len(keys)))  # occurrences and distinct bytes excluded
-        for length in range(ORDER, -1, -1):
+        for length in reversed(range(len(self.levels))):
             level = self.levels[length]
             symbol = keys[left] & np.uint64((1 << 8 * (length + 1)) - 1)
             context, known = _find(level.contexts, symbol >> np.uint64(8))
@@ -113,3 +108,32 @@ class ByteModel:
             left = left[~found]
         out[left] -= np.log10(256 - gone[1, left])
         return out
+
+
+class Answers:
+    """Log10 probabilities of some sequences, the most frequent first."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self._keys, self._values = keys[order], values[order]
+        self._ready = np.zeros(1 << _SLOTS, dtype=np.uint64)
+        self._answers = np.full(1 << _SLOTS, np.nan)
+        slots = self._slots(keys[::-1])  # of two in one slot the frequent one stays
+        self._ready[slots] = keys[::-1]
+        self._answers[slots] = values[::-1]
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, NaN for those that aren't here."""
+        slots = self._slots(keys)
+        out = self._answers[slots]
+        rest = np.nonzero(self._ready[slots] != keys)[0]
+        if len(rest):
+            out[rest] = np.nan
+        if len(rest) and len(self._keys):
+            at, found = _find(self._keys, keys[rest])
+            out[rest[found]] = self._values[at[found]]
+        return out

@@ -12,9 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from eventline.llm.ppm import ByteModel, counted, grams
+from eventline.llm.ppm import Answers, ByteModel, counted, grams
 from eventline.llm.tables import read_text_table, small_batches, stored
 
 _FLUSH_WORDS = 1_000_000
@@ -84,28 +84,28 @@ def score_documents(
     added to each word and one unknown word) and ``score`` (by the byte model).
 
     The ``common_words`` most frequent words are sent to all tasks; counts of all
-    others are joined. The byte model holds the ``model_grams`` most frequent
-    sequences, which bounds its size; others are predicted by escapes. A null text
-    is empty. Without training documents all bytes are equally likely.
+    others are joined. So it is with the byte model, which counts every sequence:
+    the probabilities of the ``model_grams`` most frequent ones are sent to all
+    tasks, all others are worked out where their contexts are, and joined. A null
+    text is empty. Without training documents all bytes are equally likely.
     """
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), held_out.alias("held_out"))
     words, sequences = corpus_counts(rows.where(~F.col("held_out")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
-    model = sequences.orderBy(F.desc("n"), "gram").limit(model_grams).toArrow()
+    model = _seen_scores(sequences).orderBy(F.desc("n"), "gram").limit(model_grams).toArrow()
     context = docs.sparkSession.sparkContext
     logs = np.log10(common["n"].to_numpy() + 0.5).tolist()
     shared_words = context.broadcast(dict(zip(common["word"].to_pylist(), logs)))
-    shared_model = context.broadcast(np.column_stack([model["gram"].to_numpy(), model["n"].to_numpy()]))
+    shared_model = context.broadcast((model["gram"].to_numpy().astype(np.uint64), model["score"].to_numpy()))
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, "
-        "others array<binary>, score double"
+        "others array<binary>, score double, other_grams array<struct<gram: long, times: long>>"
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared_words.value
-        sequence = shared_model.value
-        byte_model = ByteModel(sequence[:, 0].astype(np.uint64), sequence[:, 1]) if len(sequence) else None
+        answers = Answers(*shared_model.value)
         for whole in batches:
             for batch in small_batches(whole, "text"):
                 texts = batch.column("text").to_pylist()
@@ -113,11 +113,12 @@ def score_documents(
                 columns = [pa.array(c) for c in list(zip(*found))[:3]]
                 others = pa.array([f[3] for f in found], pa.list_(pa.binary()))
                 keys, starts = grams([(t or b"").lower() for t in texts])
-                logs = byte_model.log10(keys) if byte_model else np.full(len(keys), -np.log10(256))
-                scores = pa.array(np.add.reduceat(logs, starts))
+                logs = answers.look_up(keys)
+                scores = pa.array(np.add.reduceat(np.nan_to_num(logs), starts))
+                other_grams = _listed_by_text(keys, starts, np.isnan(logs))
                 yield pa.record_batch(
-                    [batch.column("doc_id"), batch.column("held_out"), *columns, others, scores],
-                    ["doc_id", "held_out", "n_tokens", "n_common", "common_score", "others", "score"],
+                    [batch.column("doc_id"), batch.column("held_out"), *columns, others, scores, other_grams],
+                    ["doc_id", "held_out", "n_tokens", "n_common", "common_score", "others", "score", "other_grams"],
                 )
 
     # Numbered once and for all, as the rows are written before they are used twice.
@@ -133,16 +134,70 @@ def score_documents(
         .groupBy("row")
         .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"))
     )
+    asked = scored.select("row", F.inline("other_grams"))
+    other_bytes = (
+        asked.join(_worked_out_scores(sequences, asked.select("gram").distinct()), "gram")
+        .groupBy("row")
+        .agg(F.sum(F.col("times") * F.col("gram_score")).alias("other_score"))
+    )
     mass = F.log10(F.lit(total + 0.5 * (distinct + 1)))
     zero = F.lit(0)
-    return scored.join(others, "row", "left").select(
+    return scored.join(others, "row", "left").join(other_bytes, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", zero) - F.col("n_tokens") * mass).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("other_score", zero)).alias("score"),
+    )
+
+
+def _seen_scores(sequences: DataFrame) -> DataFrame:
+    """``gram, n`` with ``score``, the log10 probability of a sequence that was seen:
+    its share in its context, which has 256 rows at most."""
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    whole = F.sum("n").over(context) + F.count("*").over(context)
+    return sequences.select("gram", "n", F.log10(F.col("n") / whole).alias("score"))
+
+
+def _listed_by_text(keys: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    """For each text the distinct ``wanted`` keys, with how often it has them."""
+    at = np.nonzero(wanted)[0]
+    text = np.searchsorted(starts, at, side="right") - 1
+    # A key has 40 bits, which leaves 24 for the text.
+    both, times = np.unique(text.astype(np.uint64) << np.uint64(40) | keys[at], return_counts=True)
+    ends = np.searchsorted(both >> np.uint64(40), np.arange(len(starts) + 1, dtype=np.uint64))
+    key = (both & np.uint64((1 << 40) - 1)).astype(np.int64)
+    pairs = pa.StructArray.from_arrays([pa.array(key), pa.array(times.astype(np.int64))], ["gram", "times"])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pairs)
+
+
+def _worked_out_scores(sequences: DataFrame, asked: DataFrame) -> DataFrame:
+    """``gram`` of ``asked`` with ``gram_score``, its log10 probability by the counts
+    of all ``sequences``. They meet by the two bytes before the last one; what
+    shorter contexts have seen, 65,536 pairs of bytes at most, is sent to all tasks."""
+    pair = F.col("gram").bitwiseAND(0xFFFF).alias("pair")
+    table = sequences.groupBy(pair).agg(F.sum("n").alias("n")).toArrow()
+    pairs = (table["pair"].to_numpy().astype(np.uint64), table["n"].to_numpy())
+    shared = sequences.sparkSession.sparkContext.broadcast(pairs)
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column("gram").to_numpy(), b.column("n").to_numpy()) for b in batches]
+        if not parts:
+            return
+        keys, n = (np.concatenate(x) for x in zip(*parts))
+        keys, seen = keys.astype(np.uint64), n > 0
+        if not seen.all():
+            model = ByteModel(keys[seen], n[seen], shared.value)
+            wanted = keys[~seen]
+            yield pa.record_batch([wanted.astype(np.int64), model.log10(wanted)], ["gram", "gram_score"])
+
+    return (
+        sequences.select("gram", "n")
+        .union(asked.select("gram", F.lit(0).cast("long")))
+        .repartition(F.shiftright("gram", 8).bitwiseAND(0xFFFF))
+        .mapInArrow(work_out, "gram long, gram_score double")
     )
 
 
