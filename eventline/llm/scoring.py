@@ -51,6 +51,7 @@ def corpus_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                     words.clear()
         if words:
             yield _word_rows(words)
+        if sequences:  # there may be some without words since the last flush
             keys, n = counted(*(np.concatenate(x) for x in zip(*sequences)))
             empty = pa.nulls(len(keys), pa.binary())
             yield pa.record_batch([empty, keys.astype(np.int64), n], ["word", "gram", "n"])
