@@ -7,7 +7,9 @@ draws k documents without replacement in proportion to their weights.
 
 N-grams are words, runs of other characters, and "the word before, again". A
 document weighs as much as its weakest passage, so that a few bad lines aren't
-outvoted by the length of the rest.
+outvoted by the length of the rest. The weakest of many passages is weaker by
+chance alone; weights are corrected for that. k is the number of documents that
+weigh as much as clean ones do, by a limit learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -106,21 +109,62 @@ def log_weight(text: str | None, log_ratios: np.ndarray, window: int = 64) -> fl
     return float((sums[window:] - sums[:-window]).min() if len(values) > window else sums[-1])
 
 
-def with_draws(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """``docs`` with ``log_weight`` and ``draw``, the weight with Gumbel noise that
-    depends on the id alone, so that a rerun draws the same."""
+class Limit(NamedTuple):
+    """What clean documents weigh at least, once ``slope`` times the logarithm of
+    their number of passages is taken off."""
+
+    slope: float = 0.0
+    least: float = float("-inf")
+
+
+def with_weights(docs: DataFrame, log_ratios: np.ndarray, window: int = 64) -> DataFrame:
+    """``docs`` with ``log_weight`` and ``log_passages``, the logarithm of the number
+    of passages that it is the least of."""
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
-    base = docs.drop("log_weight", "draw")
-    schema = T.StructType([*base.schema, T.StructField("log_weight", T.DoubleType())])
+    base = docs.drop("log_weight", "log_passages")
+    more = [T.StructField(name, T.DoubleType()) for name in ("log_weight", "log_passages")]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in small_batches(whole, "text"):
-                found = [log_weight(t, shared.value) for t in batch.column("text").to_pylist()]
-                yield batch.append_column("log_weight", pa.array(found, pa.float64()))
-
+                texts = batch.column("text").to_pylist()
+                weights = [log_weight(t, shared.value, window) for t in texts]
+                passages = np.log([max(1, len(_buckets(t)) - window + 1) for t in texts])
+                batch = batch.append_column("log_weight", pa.array(weights, pa.float64()))
+                yield batch.append_column("log_passages", pa.array(passages, pa.float64()))
+
+    return base.mapInArrow(weigh, T.StructType([*base.schema, *more]))
+
+
+def fit_limit(clean: np.ndarray, log_weight: np.ndarray, log_passages: np.ndarray, clean_share: float) -> Limit:
+    """The limit that puts the fewest documents on the wrong side, where clean ones
+    count as if they were ``clean_share`` of all."""
+    if clean.all() or not clean.any():
+        return Limit()
+    x, y = log_passages[clean], log_weight[clean]
+    spread = ((x - x.mean()) ** 2).sum()
+    slope = min(0.0, float(((x - x.mean()) * y).sum() / spread)) if spread else 0.0
+    weights = log_weight - slope * log_passages
+    order = np.argsort(weights)
+    weights, clean = weights[order], clean[order]
+    lost = np.concatenate([[0], np.cumsum(clean)]) * (clean_share / clean.sum())
+    passed = np.concatenate([[0], np.cumsum(~clean)])
+    wrong = lost + (passed[-1] - passed) * ((1 - clean_share) / passed[-1])
+    at = int(wrong.argmin())
+    ends = np.concatenate([[-np.inf], weights, [np.inf]])
+    return Limit(slope, float((ends[at] + ends[at + 1]) / 2))
+
+
+def with_draws(weighed: DataFrame, limit: Limit) -> DataFrame:
+    """``log_weight`` corrected for length, and ``draw``, that with Gumbel noise that
+    depends on the id alone, so that a rerun draws the same."""
     uniform = (F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    return base.mapInArrow(weigh, schema).withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
+    corrected = F.col("log_weight") - limit.slope * F.col("log_passages")
+    return (
+        weighed.withColumn("log_weight", corrected)
+        .drop("log_passages")
+        .withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
+    )
 
 
 def kth_largest(values: DataFrame, k: int, accuracy: int = 10_000) -> float:
@@ -141,28 +185,42 @@ def kth_largest(values: DataFrame, k: int, accuracy: int = 10_000) -> float:
 
 
 def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that resampling keeps, as many as the share of clean ones among
-    the labelled documents says; all columns stay. Without labels all are kept."""
-    fitted = _fit(docs, labels)
-    if fitted is None:
+    """The documents that resampling keeps, as many as weigh like clean ones; all
+    columns stay. Without clean labelled documents all are kept."""
+    log_ratios, limit, _, least = _fit(docs, labels)
+    if least == float("-inf"):
         return docs
-    log_ratios, share = fitted
-    draws = stored(with_draws(docs.select("doc_id", "text"), log_ratios).select("draw"), "resampling")
-    least = kth_largest(draws, round(share * draws.count()))
-    return with_draws(docs, log_ratios).where(F.col("draw") >= least).select(*docs.columns)
+    draws = with_draws(with_weights(docs, log_ratios), limit)
+    return draws.where(F.col("draw") >= least).select(*docs.columns)
+
 
+def _fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Limit, DataFrame, float]:
+    """Log ratios, the limit, ``doc_id, log_weight, draw`` of all documents, and the
+    least draw that is kept.
 
-def _fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float] | None:
-    examples = stored(clean_examples(labels), "resampling")
+    A fifth of the clean examples is kept from the ratios: only texts that these
+    haven't seen weigh like the unlabelled ones, and so can tell the limit.
+    """
+    spare = F.pmod(F.xxhash64(F.lit("spare"), "doc_id"), F.lit(5)) == 0
+    examples = stored(clean_examples(labels).withColumn("spare", ~F.col("clean") | spare), "resampling")
     share = examples.agg(F.avg(F.col("clean").cast("double"))).first()[0]
-    return (fit_log_ratios(docs, examples), share) if share else None
+    texts = docs.select("doc_id", "text")
+    log_ratios = np.zeros(BUCKETS + 1, dtype=np.float32)
+    if share:
+        log_ratios = fit_log_ratios(docs, examples.where("not spare"))
+    weighed = stored(with_weights(texts, log_ratios).drop("text"), "resampling")
+    limit = Limit()
+    if share:
+        told = weighed.join(F.broadcast(examples.where("spare")), "doc_id")
+        table = told.select("clean", "log_weight", "log_passages").toArrow()
+        limit = fit_limit(*(c.to_numpy() for c in table.columns), share)
+    draws = with_draws(weighed, limit)
+    k = draws.where(F.col("log_weight") >= limit.least).count()
+    return log_ratios, limit, draws, kth_largest(draws.select("draw"), k)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its log weight, its draw, and whether it is among those kept."""
     docs = read_text_table(spark, tables_dir, "documents").select("doc_id", "text")
-    fitted = _fit(docs, read_text_table(spark, tables_dir, "labels"))
-    log_ratios, share = fitted or (np.zeros(BUCKETS + 1, dtype=np.float32), 1.0)
-    draws = stored(with_draws(docs, log_ratios).drop("text"), "resampling")
-    least = kth_largest(draws.select("draw"), round(share * draws.count()))
+    _, _, draws, least = _fit(docs, read_text_table(spark, tables_dir, "labels"))
     return draws.withColumn("kept", F.col("draw") >= least)

@@ -97,6 +97,19 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert resampling.keep_clean(docs.limit(5), labels.limit(0)).count() == 5
 
 
+@pytest.mark.parametrize("only_clean", [True, False])
+def test_as_many_are_kept_as_the_input_has_clean_ones(spark, data_root, only_clean):
+    tables = os.path.join(data_root, "sf0.1")
+    docs, labels = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("documents", "labels"))
+    is_clean = "(quality = 1 and toxic = 0)"
+    unseen = labels.where(f"doc_id % 2 = 0 and {is_clean if only_clean else 'quality = 0'}")
+    seen = labels.where("doc_id % 2 = 1")
+    docs = docs.join(seen.union(unseen), "doc_id", "left_semi")
+    kept = resampling.keep_clean(docs, seen)
+    share = unseen.join(kept, "doc_id", "left_semi").count() / unseen.count()
+    assert share > 0.95 if only_clean else share < 0.02
+
+
 def test_kth_largest(spark):
     values = spark.range(1000).selectExpr("cast(id % 100 as double) as v")
     assert [resampling.kth_largest(values, k) for k in (1, 10, 11, 995)] == [99, 99, 98, 0]
