@@ -1,9 +1,10 @@
 """Finding secrets in text, also below layers of encoding.
 
 Every text is scanned as it stands. Then a worklist unwraps what it holds in URL
-escapes, Unicode escapes, base64 and gzip or zlib data; each layer found is scanned
-and unwrapped in turn, until nothing new appears. A layer whose text was seen
-before is not taken up again, so the loop ends. Finds keep their place: each
+escapes, Unicode escapes, base64 and gzip or zlib data; each layer
+found is scanned and unwrapped in turn, until nothing new appears. A layer whose
+text was seen before is not taken up again, so the loop ends. Large compressed data
+is read in pieces, so that it can't fill a task's memory. Finds keep their place: each
 character of a layer knows which characters of the document it stands for.
 """
 
@@ -15,6 +16,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,11 +44,15 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-_UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
+# ASCII in UTF-16.
+_WIDE = re.compile(rb"(?:[\x01-\x7f]\x00){6,}")
+_PACKED = (b"\x1f\x8b", b"\x78")
 
-# A compressed layer that unpacks to more than this is left packed, so that a few
-# bytes made to expand without end can't fill a task's memory.
-MAX_UNPACKED_BYTES = 64 << 20
+# Decoded data is scanned in pieces of this size. They overlap, and begin before any
+# encoded block that the piece before may have cut.
+PIECE_BYTES = 16 << 20
+_OVERLAP_BYTES = 4096
+_BLOCK_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-%\\> \t\r\n\0"
 
 SECRETS = T.ArrayType(
     T.StructType(
@@ -73,9 +79,12 @@ class Secret(NamedTuple):
 class _Layer(NamedTuple):
     text: str
     depth: int
-    places: list[tuple[int, int]] | None  # what each character stands for; None: itself
+    places: list[tuple[int, int]] | None = None  # what each character stands for; None: itself
+    block: tuple[int, int] | None = None  # what all characters stand for together
 
     def place(self, start: int, end: int) -> tuple[int, int]:
+        if self.block:
+            return self.block
         if self.places is None:
             return start, end
         return self.places[start][0], self.places[end - 1][1]
@@ -85,18 +94,23 @@ def find_secrets(text: str) -> list[Secret]:
     """All secrets by start, then kind; one place has each kind once, at its least
     depth."""
     found: dict[tuple[int, int, str], int] = {}
-    seen, work = set(), [_Layer(text, 0, None)]
+    seen: dict[tuple, int] = {}
+    work = [iter([_Layer(text, 0)])]
     while work:
-        layer = work.pop(0)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if layer.depth:
+            digest = hashlib.sha1(layer.text.encode("utf-8", "surrogatepass")).digest()
+            key = (digest, layer.place(0, 1))
+            if seen.get(key, layer.depth + 1) <= layer.depth:
+                continue
+            seen[key] = layer.depth
         for kind, start, end in _scan(layer.text):
             place = (*layer.place(start, end), kind)
-            found.setdefault(place, layer.depth)
-        for inner in _unwrap(layer):
-            digest = hashlib.sha1(inner.text.encode("utf-8", "surrogatepass")).digest()
-            key = (digest, inner.places[0])
-            if key not in seen:
-                seen.add(key)
-                work.append(inner)
+            found[place] = min(layer.depth, found.get(place, layer.depth))
+        work.append(_unwrap(layer))
     order = sorted(found.items(), key=lambda x: (x[0][0], KINDS.index(x[0][2]), x[0][1]))
     return [Secret(kind, start, end, depth) for (start, end, kind), depth in order]
 
@@ -121,11 +135,9 @@ def _unwrap(layer: _Layer) -> Iterator[_Layer]:
     if "\\u" in layer.text:
         decode = lambda s: bytes.fromhex(s.replace("\\u", ""))
         yield from _unescaped(layer, _UNICODE_ESCAPES, 3, "utf-16-be", decode)
-    for match in _BASE64.finditer(layer.text):
-        inner = _packed_text(match[0])
-        if inner:
-            place = layer.place(*match.span())
-            yield _Layer(inner, layer.depth + 1, [place] * len(inner))
+    for start, end, data in _base64_blocks(layer.text):
+        for piece in _pieces(_unpacked(data)):
+            yield _Layer(_as_text(piece), layer.depth + 1, block=layer.place(start, end))
 
 
 def _unescaped(layer: _Layer, pattern: re.Pattern, per_byte: int, encoding: str, decode) -> Iterator[_Layer]:
@@ -138,38 +150,89 @@ def _unescaped(layer: _Layer, pattern: re.Pattern, per_byte: int, encoding: str,
         except UnicodeDecodeError:
             continue
         parts += [layer.text[last : match.start()], plain]
-        places += [layer.place(i, i + 1) for i in range(last, match.start())]
+        last, before = match.end(), last
+        if layer.block:
+            continue
+        places += [layer.place(i, i + 1) for i in range(before, match.start())]
         at = match.start()
         for char in plain:
             size = per_byte * len(char.encode(encoding))
             places.append(layer.place(at, at + size))
             at += size
-        last = match.end()
     if parts:
-        rest = range(last, len(layer.text))
-        places += [layer.place(i, i + 1) for i in rest]
-        yield _Layer("".join(parts) + layer.text[last:], layer.depth + 1, places)
+        if not layer.block:
+            places += [layer.place(i, i + 1) for i in range(last, len(layer.text))]
+        yield _Layer("".join(parts) + layer.text[last:], layer.depth + 1, places, layer.block)
+
+
+def _base64_blocks(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and content of all base64 in ``text``."""
+    for match in _BASE64.finditer(text):
+        data = _decoded(match[0])
+        if data:
+            yield *match.span(), data
 
 
-def _packed_text(token: str) -> str | None:
-    """What base64 text stands for, if that is text, after decompression if need be."""
+def _decoded(token: str) -> bytes | None:
     token = token.rstrip("=").replace("-", "+").replace("_", "/")
     try:
-        data = base64.b64decode(token + "=" * (-len(token) % 4))
+        return base64.b64decode(token + "=" * (-len(token) % 4))
     except binascii.Error:
         return None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        unpack = zlib.decompressobj(wbits=47)
-        try:
-            plain = unpack.decompress(data, MAX_UNPACKED_BYTES)
-            data = data if unpack.unconsumed_tail else plain
-        except zlib.error:
-            pass
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return None if _UNPRINTABLE.search(text) else text
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """``data`` in parts, decompressed as often as it is compressed. Data that
+    unpacks to itself is unpacked once."""
+    parts, seen = iter([data]), set()
+    while True:
+        head = next(parts, b"")
+        parts = chain([head], parts)
+        digest = hashlib.sha1(head).digest()
+        if not head.startswith(_PACKED) or digest in seen:
+            return parts
+        seen.add(digest)
+        parts = _decompressed(parts)
+
+
+def _decompressed(parts: Iterator[bytes], size: int = 1 << 20) -> Iterator[bytes]:
+    """All gzip or zlib members in a row; what follows them, or is damaged, as it is."""
+    unpack = zlib.decompressobj(wbits=47)
+    for part in parts:
+        more = True
+        while part or more:
+            if unpack.eof:
+                unpack = zlib.decompressobj(wbits=47)
+            try:
+                plain = unpack.decompress(part, size)
+            except zlib.error:
+                yield part
+                yield from parts
+                return
+            if plain:
+                yield plain
+            part = unpack.unused_data if unpack.eof else unpack.unconsumed_tail
+            more = len(plain) == size and not unpack.eof
+
+
+def _pieces(parts: Iterator[bytes]) -> Iterator[bytes]:
+    held = bytearray()
+    for part in parts:
+        held += part
+        while len(held) > PIECE_BYTES:
+            piece = bytes(held[:PIECE_BYTES])
+            yield piece
+            # A block that fills half of the piece is cut all the same.
+            del held[: max(PIECE_BYTES // 2, len(piece.rstrip(_BLOCK_BYTES)) - _OVERLAP_BYTES)]
+    if held:
+        yield bytes(held)
+
+
+def _as_text(data: bytes) -> str:
+    """ASCII stays what it is, also in UTF-16 or among other bytes."""
+    if b"\0" in data:
+        data = _WIDE.sub(lambda match: match[0][::2], data)
+    return data.decode("utf-8", "replace")
 
 
 def with_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
