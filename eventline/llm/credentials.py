@@ -1,7 +1,7 @@
 """Finding secrets in text, also below layers of encoding.
 
 Every text is scanned as it stands. Then a worklist unwraps what it holds in URL
-escapes, Unicode escapes, base64 and gzip or zlib data; each layer
+escapes, Unicode escapes, base64 (also in lines) and gzip or zlib data; each layer
 found is scanned and unwrapped in turn, until nothing new appears. A layer whose
 text was seen before is not taken up again, so the loop ends. Large compressed data
 is read in pieces, so that it can't fill a task's memory. Finds keep their place: each
@@ -15,6 +15,7 @@ import binascii
 import hashlib
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -44,6 +45,12 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 in lines: all go to their ends, and all but the first start at their beginnings.
+_WRAPPED = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t>]*[A-Za-z0-9+/_-]+)+={0,2}"
+    r"(?![A-Za-z0-9+/_=-]|[ \t]+\S)"
+)
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 # ASCII in UTF-16.
 _WIDE = re.compile(rb"(?:[\x01-\x7f]\x00){6,}")
 _PACKED = (b"\x1f\x8b", b"\x78")
@@ -166,11 +173,39 @@ def _unescaped(layer: _Layer, pattern: re.Pattern, per_byte: int, encoding: str,
 
 
 def _base64_blocks(text: str) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and content of all base64 in ``text``."""
-    for match in _BASE64.finditer(text):
-        data = _decoded(match[0])
+    """Start, end and content of all base64 in ``text``. Successive lines are one
+    block if they make sense together, else each is its own."""
+    single = [match.span() for match in _BASE64.finditer(text)]
+    done = 0
+    for run in _WRAPPED.finditer(text) if single else ():
+        lines = [match.span() for match in _LINE.finditer(text, *run.span())]
+        sizes = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines) - 1:
+            # The first line may share its place with other text, the last one be short.
+            width = sizes[first] if first else max(sizes[:2])
+            full = first + 1
+            while full < len(lines) and sizes[full] == width:
+                full += 1
+            short = full < len(lines) and sizes[full] < width
+            for last in (full + 1, full) if short else (full,):
+                data = _decoded("".join(text[a:b] for a, b in lines[first:last])) if last - first > 1 else None
+                if data and _makes_sense(data):
+                    start, end = lines[first][0], lines[last - 1][1]
+                    yield from _single_blocks(text, single, done, start)
+                    yield start, end, data
+                    first, done = last, end
+                    break
+            else:
+                first = full if first else 1
+    yield from _single_blocks(text, single, done, len(text))
+
+
+def _single_blocks(text: str, spans: list[tuple[int, int]], after: int, before: int) -> Iterator[tuple[int, int, bytes]]:
+    for start, end in spans[bisect_left(spans, (after, 0)) : bisect_left(spans, (before, 0))]:
+        data = _decoded(text[start:end])
         if data:
-            yield *match.span(), data
+            yield start, end, data
 
 
 def _decoded(token: str) -> bytes | None:
@@ -181,6 +216,21 @@ def _decoded(token: str) -> bytes | None:
         return None
 
 
+def _makes_sense(data: bytes) -> bool:
+    """Whether this is compressed data or text."""
+    if data.startswith(_PACKED):
+        try:
+            zlib.decompressobj(wbits=47).decompress(data, 1 << 16)
+            return True
+        except zlib.error:
+            pass
+    try:
+        data.decode()
+        return True
+    except UnicodeDecodeError:
+        return False
+
+
 def _unpacked(data: bytes) -> Iterator[bytes]:
     """``data`` in parts, decompressed as often as it is compressed. Data that
     unpacks to itself is unpacked once."""
