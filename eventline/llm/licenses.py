@@ -2,14 +2,15 @@
 
 Every run of three words in a text is looked up among those of the known notices.
 A hit at word ``p`` of the text and word ``q`` of a notice votes for the notice
-starting at ``p - q``, its diagonal. A whole notice puts all its votes on one
-diagonal; words left out or put in move the rest to a neighbouring one, so close
-diagonals are merged before the votes are counted. Hits are compared word by word,
-not by hash alone, so the votes prove how much of a notice is there.
+starting at ``p - q``, its diagonal. Votes only propose places: there the text is
+compared with the notice word by word. Some words must be there or must not, as one
+word makes another licence.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from eventline.llm.tables import read_text_table
@@ -49,6 +50,20 @@ NOTICES = [
     ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
+# By label: words that a notice must have, of which it must have one, and must not
+# have up to so many words after its end.
+_OTHER_CC = "noderivatives noderivs nd derivatives"
+_NONCOMMERCIAL, _SHAREALIKE = "noncommercial non nc", "sharealike share sa"
+RULES = {
+    "mit": ("permission granted", "", "", 0),
+    "apache-2": ("apache license 2", "", "", 0),
+    "bsd": ("redistribution", "", "", 0),
+    "gpl-3": ("general public license", "", "lesser library affero 2", 4),
+    "mpl-2": ("mozilla public license 2", "", "", 0),
+    "cc-by": ("attribution", "", f"{_NONCOMMERCIAL} {_SHAREALIKE} {_OTHER_CC}", 0),
+    "cc-by-sa": ("attribution", _SHAREALIKE, f"{_NONCOMMERCIAL} {_OTHER_CC}", 0),
+    "cc-by-nc": ("attribution", _NONCOMMERCIAL, f"{_SHAREALIKE} {_OTHER_CC}", 0),
+}
 
 
 def _words(text: Column) -> Column:
@@ -63,19 +78,24 @@ def _grams(words: Column) -> Column:
     return F.when(F.size(words) >= GRAM_WORDS, F.transform(starts, run))
 
 
-def _known_grams(spark: SparkSession, phrases: list, notices: list) -> DataFrame:
+def _known_grams(spark: SparkSession, known: list[tuple[str, str, bool]]) -> DataFrame:
     """A row for each run of words in the known texts; their number is fixed."""
-    rows = [
-        F.struct(F.lit(i).alias("notice"), F.lit(label).alias("label"), F.lit(text).alias("text"), F.lit(exact).alias("exact"))
-        for i, (label, text, exact) in enumerate(
-            [(*p, True) for p in phrases] + [(*n, False) for n in notices]
+    listed = lambda words: F.array(*map(F.lit, words.split())).cast("array<string>")
+    rows = []
+    for i, (label, text, exact) in enumerate(known):
+        needed, one_of, barred, after = ("", "", "", 0) if exact else RULES.get(label, ("", "", "", 0))
+        values = {"notice": i, "label": label, "text": text, "exact": exact, "after": after}
+        lists = {"needed": needed, "one_of": one_of, "barred": barred}
+        rows.append(
+            F.struct(*[F.lit(v).alias(k) for k, v in values.items()], *[listed(v).alias(k) for k, v in lists.items()])
         )
-    ]
-    known = spark.range(1).select(F.inline(F.array(*rows))).withColumn("words", _words(F.col("text")))
-    return known.select(
-        "notice", "label", "exact", (F.size("words") - GRAM_WORDS + 1).alias("votes_possible"),
-        F.posexplode(_grams(F.col("words"))).alias("at", "known_gram"),
-    )
+    table = spark.range(1).select(F.inline(F.array(*rows))).withColumn("known", _words(F.col("text"))).drop("text")
+    return table.select("*", F.posexplode(_grams(F.col("known"))).alias("at", "known_gram"))
+
+
+def _as_letters(words: Column, known: Column) -> Column:
+    """A letter for each word, by its place in ``known``; "@" for all others."""
+    return F.array_join(F.transform(words, lambda w: F.char(F.array_position(known, w) + 64)), "")
 
 
 def license_spans(
@@ -87,38 +107,65 @@ def license_spans(
 ) -> DataFrame:
     """Places of phrases and notices (of three words at least) in the texts:
     ``doc_id, text_hash, label, exact, start, end`` (in words, end exclusive) and
-    ``score``, the share of the notice's word runs that are there.
+    ``score``, 1 less the share of words to change, add or leave out.
 
-    A notice counts from ``least`` on; diagonals up to ``shift`` apart are merged.
+    A notice counts from ``least`` on, if it keeps the rules of its label; places up
+    to ``shift`` words apart are one, and it may be as much longer or shorter.
     Rows of equal id and text count once. Only hits leave the task that reads a text.
     """
-    known = _known_grams(docs.sparkSession, phrases, notices)
-    grams = docs.select("doc_id", _text_hash(), _words(F.col("text")).alias("words")).select(
-        "doc_id", "text_hash", F.posexplode(_grams(F.col("words"))).alias("position", "gram")
+    known = [(*p, True) for p in phrases] + [(*n, False) for n in notices]
+    lists = [re.findall(_WORD, text.lower()) for _, text, _ in known]
+    runs = {" ".join(w[i : i + GRAM_WORDS]) for w in lists for i in range(len(w) - GRAM_WORDS + 1)}
+    reach = max(map(len, lists), default=0) + shift + max(rule[3] for rule in RULES.values())
+    words = F.col("words")
+    numbered = F.transform(_grams(words), lambda g, i: F.struct(i.alias("position"), g.alias("gram")))
+    hits = F.filter(numbered, lambda h: h["gram"].isin(sorted(runs)))
+    first = lambda h: F.greatest(h["position"] - reach, F.lit(0))
+    around = lambda h: F.struct(
+        h["position"].alias("position"),
+        h["gram"].alias("gram"),
+        first(h).alias("first"),
+        F.slice(words, first(h) + 1, F.lit(2 * reach)).alias("around"),
     )
-    same = (F.xxhash64("gram") == F.xxhash64("known_gram")) & (F.col("gram") == F.col("known_gram"))
-    keys = ["doc_id", "text_hash", "notice", "label", "exact", "votes_possible"]
-    diagonals = (
-        grams.join(F.broadcast(known), same)
-        .select(*keys, "at", (F.col("position") - F.col("at")).alias("diagonal"))
-        .groupBy(*keys, "diagonal")
-        .agg(F.collect_set("at").alias("votes"))
+    found = docs.select("doc_id", _text_hash(), _words(F.col("text")).alias("words")).select(
+        "doc_id", "text_hash", F.inline(F.transform(hits, around))
     )
-    in_order = Window.partitionBy("doc_id", "text_hash", "notice").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > shift)
-    merged = (
-        diagonals.withColumn("place", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
-        .withColumns({"first": F.array_min("votes"), "last": F.array_max("votes")})
-        .groupBy(*keys, "place")
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("votes")))).alias("votes"),
-            F.min(F.col("diagonal") + F.col("first")).alias("start"),
-            F.max(F.col("diagonal") + F.col("last") + GRAM_WORDS).alias("end"),
-        )
-        .withColumn("score", F.col("votes") / F.col("votes_possible"))
+    start = F.greatest(F.col("position") - F.col("at"), F.lit(0))
+    size = F.size("known")
+    rest = F.slice("around", F.col("start") - F.col("first") + 1, F.lit(2 * reach))
+    letters = lambda length: F.col("letters").substr(F.lit(1), length)
+    lengths = F.sequence(F.greatest(size - shift, F.lit(1)), size + shift)
+    compared = lambda n: F.struct(
+        F.levenshtein(letters(n), _as_letters(F.col("known"), F.col("known"))).alias("wrong"),
+        F.abs(n - size).alias("longer"),
+        F.least(n, F.size("rest")).alias("length"),
+    )
+    span = F.slice("rest", F.lit(1), F.col("best.length"))
+    beyond = F.slice("rest", F.lit(1), F.col("best.length") + F.col("after"))
+    keeps_rules = (
+        (F.size(F.array_except("needed", span)) == 0)
+        & ((F.size("one_of") == 0) | F.arrays_overlap("one_of", span))
+        & ~F.arrays_overlap("barred", beyond)
+    )
+    keys = ["doc_id", "text_hash", "notice", "label", "exact"]
+    places = (
+        found.join(F.broadcast(_known_grams(docs.sparkSession, known)), F.col("gram") == F.col("known_gram"))
+        .withColumn("start", start)
+        .withColumn("rest", rest)
+        .withColumn("letters", _as_letters(F.col("rest"), F.col("known")))
+        .withColumn("best", F.array_min(F.transform(lengths, compared)))
+        .withColumn("score", 1 - F.col("best.wrong") / size)
+        .where((F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(least)) & keeps_rules)
+        .groupBy(*keys, "start")
+        .agg(F.max("score").alias("score"), F.max(F.col("start") + F.col("best.length")).alias("end"))
     )
-    return merged.where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(least)).select(
-        "doc_id", "text_hash", "label", "exact", "start", "end", "score"
+    in_order = Window.partitionBy("doc_id", "text_hash", "notice").orderBy("start")
+    apart = F.col("exact") | (F.col("start") - F.lag("start").over(in_order) > shift)
+    return (
+        places.withColumn("place", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))
+        .groupBy(*keys, "place")
+        .agg(F.max(F.struct("score", -F.col("start"), "start", "end")).alias("best"))
+        .select("doc_id", "text_hash", "label", "exact", "best.start", "best.end", "best.score")
     )
 
 
