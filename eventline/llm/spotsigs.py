@@ -28,6 +28,8 @@ ANCHORS = frozenset(
     al como con de del el ella las los no para por se su una y
     """.split()
 )
+# Running text in these languages has no stretch of so many words without an anchor.
+_BARE_WORDS = 40
 _WORDS = re.compile(r"\w+")
 _ANCHOR_BIT = np.uint64(1 << 63)
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -54,9 +56,9 @@ def signatures(text: str, chain: int = 2) -> np.ndarray:
     """The fingerprint: sorted distinct 32-bit hashes of an anchor and the ``chain``
     content words after it.
 
-    A text without any such place uses all its words as anchors and content alike
-    (the last ones with fewer words after them), so only a text without words has
-    an empty fingerprint.
+    Long stretches without anchors, as in other languages, use all their words as
+    anchors and content alike (the last ones with fewer words after them). So does a
+    text without any signature, so only one without words has an empty fingerprint.
     """
     get = _memo.get
     packed = [_remember(p) if (known := get(p)) is None else known for p in text.split()]
@@ -65,12 +67,16 @@ def signatures(text: str, chain: int = 2) -> np.ndarray:
     content, at = np.nonzero(~anchor)[0], np.nonzero(anchor)[0]
     first = np.searchsorted(content, at)
     whole = first + chain <= len(content)
+    edges = np.concatenate([[-1], at, [len(words)]])
+    steps = np.diff(edges)
+    bare = np.repeat(steps > _BARE_WORDS, steps)[1:] & ~anchor
     at, first = at[whole], first[whole]
-    if len(at):
-        links = [words[at], *(words[content[first + i]] for i in range(chain))]
-    else:
-        ended = np.concatenate([words, np.zeros(chain, dtype=np.uint64)])
-        links = [ended[i : i + len(words)] for i in range(chain + 1)]
+    if not len(at) and not bare.any():
+        bare[:] = True
+    ended = np.concatenate([words, np.zeros(chain, dtype=np.uint64)])
+    alone = np.nonzero(bare)[0]
+    links = [np.concatenate([words[at], words[alone]])]
+    links += [np.concatenate([words[content[first + i]], ended[alone + i + 1]]) for i in range(chain)]
     mixed = np.zeros(len(links[0]), dtype=np.uint64)
     for i, link in enumerate(links):
         mixed = (mixed ^ link) * _MIX[i % 3]
