@@ -151,13 +151,11 @@ def _sets(rows: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
 
     wanted = broadcast_if_small(nodes.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "node"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    # A repeated row has both in common, so its set comes twice; one is enough.
-    return (
-        rows.join(wanted, same)
-        .select("node", "text")
-        .mapInArrow(shingles, "node long, shingles array<long>")
-        .dropDuplicates(["node"])
+    sets = stored(
+        rows.join(wanted, same).select("node", "text").mapInArrow(shingles, "node long, shingles array<long>"), "sets"
     )
+    # A repeated row has both in common, so its set comes twice; one is enough.
+    return sets if sets.count() <= nodes.count() else stored(sets.dropDuplicates(["node"]), "sets")
 
 
 def _could_link(size: Column, least: Column, greatest: Column, percent: int) -> Column:
@@ -165,8 +163,14 @@ def _could_link(size: Column, least: Column, greatest: Column, percent: int) ->
     return (greatest * 100 >= size * percent) & (least * percent <= size * 100)
 
 
+def _only(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sets of some nodes, picked before they are moved."""
+    return sets.join(broadcast_if_small(nodes.distinct()), "node", "left_semi")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) with 100 * intersection >= percent * union."""
+    """The stored ``pairs`` (a, b) with 100 * intersection >= percent * union."""
+    sets = _only(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
@@ -176,7 +180,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _leader_links(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of nodes to the leader of those that share a key with them: that with the
-    fewest shingles of its own."""
+    fewest shingles of its own. With several leaders, the one with the fewest counts."""
     keyed = nodes.select(F.explode("keys").alias("key"), "node", "size", "odd")
     leaders = (
         keyed.groupBy("key")
@@ -187,7 +191,8 @@ def _leader_links(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         (F.col("node") != F.col("leader.node"))
         & _could_link(F.col("size"), F.col("leader.size"), F.col("leader.size"), percent)
     )
-    return _linked(pairs.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).distinct(), sets, percent)
+    best = pairs.groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("leader"))
+    return _linked(stored(best.select("a", F.col("leader.node").alias("b")), "leaders"), sets, percent)
 
 
 def _group_links(shared: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -216,17 +221,19 @@ def _group_links(shared: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     )
     place = ["other", "other_part"]
     inside = members.select("node", F.col("group").alias("other"), F.col("part").alias("other_part"))
+    looked_at = stored(inside.join(found.select(*place).distinct(), place), "found-members")
+    needed = _only(sets, looked_at.select("node").union(found.select("node")))
     unions = (
-        inside.join(found.select(*place).distinct(), place)
-        .join(sets, "node")
+        looked_at.join(needed, "node")
         .groupBy(*place)
         .agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"))
     )
     overlap = F.size(F.array_intersect("shingles", "union"))
     opened = (
-        found.join(sets, "node").join(unions, place).where(overlap * 100 >= F.size("shingles") * percent)
+        found.join(needed, "node").join(unions, place).where(overlap * 100 >= F.size("shingles") * percent)
     ).select(F.col("node").alias("a"), *place)
-    return _linked(opened.join(inside.withColumnRenamed("node", "b"), place).select("a", "b"), sets, percent)
+    pairs = opened.join(looked_at.withColumnRenamed("node", "b"), place).select("a", "b")
+    return _linked(stored(pairs, "opened"), sets, percent)
 
 
 def similar_documents(
@@ -259,7 +266,7 @@ def similar_documents(
     several = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = stored(tokens.join(several.select("token"), "token"), "shared-shingles")
     partners = nodes.join(shared.select("node").distinct(), "node", "left_semi")
-    sets = stored(_sets(rows, partners, shingle_words), "sets")
+    sets = _sets(rows, partners, shingle_words)
 
     near_leader = stored(_leader_links(partners, sets, percent), "leader-links")
     led = near_leader.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("leader"))
