@@ -18,7 +18,7 @@ compared with each other, however many there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,10 @@ from eventline.llm.components import connected_components
 from eventline.llm.tables import read_text_table, small_batches, stored
 from eventline.operators.staging import broadcast_if_small
 
-# Shingles are counted by 18 bits of their hash. Counts set the order of shingles and
+# Shingles are counted by 22 bits of their hash. Counts set the order of shingles and
 # choose leaders, so they matter for speed only.
-BUCKET_BITS = 18
+BUCKET_BITS = 22
+BLOCK = 1 << 16
 GROUP_KEYS = 3
 # Shingles of a group that are held together; a larger group has several parts.
 PART_SHINGLES = 32_768
@@ -72,26 +73,42 @@ def shingle_set(text: bytes | None, shingle_words: int, hashes: WordHashes) -> n
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 def shingle_counts(rows: DataFrame, shingle_words: int) -> np.ndarray:
-    """In how many documents the shingles of each bucket occur: 2^18 numbers."""
+    """In how many documents the shingles of each bucket occur: 2^22 numbers, whatever the
+    size of the table. Tasks send theirs in compressed blocks, which are summed by block."""
+
+    def packed(block: int, counts: np.ndarray) -> pa.RecordBatch:
+        data = pa.compress(counts.astype(np.uint64).tobytes(), "zstd", asbytes=True)
+        return pa.record_batch([pa.array([block], pa.int32()), pa.array([data])], ["block", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        hashes, total = WordHashes(), np.zeros(1 << BUCKET_BITS, dtype=np.uint32)
         for whole in batches:
             for batch in small_batches(whole, "text"):
                 sets = [shingle_set(text, shingle_words, hashes) for text in batch.column("text").to_pylist()]
-                total += np.bincount(_bucket(np.concatenate(sets)), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
-
-    found = rows.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    table = found.toArrow()
-    counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-    counts[table.column("bucket").to_numpy()] = table.column("n").to_numpy()
-    return counts
+                found, times = np.unique(_bucket(np.concatenate(sets)), return_counts=True)
+                total[found] += times.astype(np.uint32)
+        for block, counts in enumerate(total.reshape(-1, BLOCK)):
+            if counts.any():
+                yield packed(block, counts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, data in zip(*(batch.column(name).to_pylist() for name in ("block", "counts"))):
+                counts = np.frombuffer(pa.decompress(data, BLOCK * 8, "zstd"), dtype=np.uint64)
+                sums[block] = sums[block] + counts if block in sums else counts
+        for block, counts in sums.items():
+            yield packed(block, counts)
+
+    schema = "block int, counts binary"
+    counts = np.zeros((1 << BUCKET_BITS) // BLOCK * BLOCK, dtype=np.uint64).reshape(-1, BLOCK)
+    for block, data in rows.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+        counts[block] = np.frombuffer(pa.decompress(bytes(data), BLOCK * 8, "zstd"), dtype=np.uint64)
+    return np.minimum(counts.ravel(), 0xFFFFFFFF).astype(np.uint32)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -109,7 +126,7 @@ def _summaries(rows: DataFrame, shingle_words: int, percent: int, counts: np.nda
         size = len(shingles)
         if not size:
             return 0, None, shingles, shingles, 0.0
-        frequency = shared.value[_bucket(shingles)]
+        frequency = shared.value[_bucket(shingles)].astype(np.int64)
         order = np.lexsort((shingles, frequency))
         rarest = shingles[order[: size + (-percent * size // 100) + 1]]
         usual = frequency * 2 >= frequency[order[size // 2]]
@@ -163,14 +180,8 @@ def _could_link(size: Column, least: Column, greatest: Column, percent: int) ->
     return (greatest * 100 >= size * percent) & (least * percent <= size * 100)
 
 
-def _only(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The sets of some nodes, picked before they are moved."""
-    return sets.join(broadcast_if_small(nodes.distinct()), "node", "left_semi")
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The stored ``pairs`` (a, b) with 100 * intersection >= percent * union."""
-    sets = _only(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
@@ -178,9 +189,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(common * 100 >= union * percent).select("a", "b")
 
 
-def _leader_links(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of nodes to the leader of those that share a key with them: that with the
-    fewest shingles of its own. With several leaders, the one with the fewest counts."""
+def _leader_links(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links of nodes to a leader: of the documents with one key, that with the fewest
+    shingles of its own. Most keys must lead there; other links are found by the matrix."""
     keyed = nodes.select(F.explode("keys").alias("key"), "node", "size", "odd")
     leaders = (
         keyed.groupBy("key")
@@ -191,11 +202,14 @@ def _leader_links(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         (F.col("node") != F.col("leader.node"))
         & _could_link(F.col("size"), F.col("leader.size"), F.col("leader.size"), percent)
     )
-    best = pairs.groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("leader"))
-    return _linked(stored(best.select("a", F.col("leader.node").alias("b")), "leaders"), sets, percent)
+    agreed = pairs.groupBy(F.col("node").alias("a"), "leader").count().where(F.col("count") * 2 > GROUP_KEYS)
+    best = stored(agreed.select("a", F.col("leader.node").alias("b")), "leaders")
+    return _linked(best, sets_of(best.select(F.explode(F.array("a", "b")).alias("node"))), percent)
 
 
-def _group_links(shared: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _group_links(
+    shared: DataFrame, sets_of: Callable[[DataFrame], DataFrame], groups: DataFrame, percent: int
+) -> DataFrame:
     """Links between documents of different groups, found through the matrix."""
     sizes = groups.join(shared.select("node", "size").distinct(), "node")
     weights = sizes.groupBy("group").agg(F.sum("size").alias("weight"))
@@ -208,13 +222,18 @@ def _group_links(shared: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     )
     rows = shared.join(members, "node")
     matrix = rows.groupBy("token", F.col("group").alias("other"), F.col("part").alias("other_part")).agg(
-        F.min("size").alias("least"), F.max("size").alias("greatest"), F.first("weight").alias("other_weight")
+        F.min("size").alias("least"),
+        F.max("size").alias("greatest"),
+        F.max("rest").alias("other_rest"),
+        F.first("weight").alias("other_weight"),
     )
     # Of two groups, the documents of the smaller one look into the larger one.
     smaller = F.struct("weight", "group") < F.struct(F.col("other_weight"), F.col("other"))
+    # All common shingles come at or after the first one, in both sets.
+    enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("size") + F.col("least")) * percent
     found = stored(
         rows.join(matrix, "token")
-        .where(smaller & _could_link(F.col("size"), F.col("least"), F.col("greatest"), percent))
+        .where(smaller & enough & _could_link(F.col("size"), F.col("least"), F.col("greatest"), percent))
         .select("node", "other", "other_part")
         .distinct(),
         "found-groups",
@@ -222,15 +241,15 @@ def _group_links(shared: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     place = ["other", "other_part"]
     inside = members.select("node", F.col("group").alias("other"), F.col("part").alias("other_part"))
     looked_at = stored(inside.join(found.select(*place).distinct(), place), "found-members")
-    needed = _only(sets, looked_at.select("node").union(found.select("node")))
+    sets = sets_of(looked_at.select("node").union(found.select("node")))
     unions = (
-        looked_at.join(needed, "node")
+        looked_at.join(sets, "node")
         .groupBy(*place)
         .agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"))
     )
     overlap = F.size(F.array_intersect("shingles", "union"))
     opened = (
-        found.join(needed, "node").join(unions, place).where(overlap * 100 >= F.size("shingles") * percent)
+        found.join(sets, "node").join(unions, place).where(overlap * 100 >= F.size("shingles") * percent)
     ).select(F.col("node").alias("a"), *place)
     pairs = opened.join(looked_at.withColumnRenamed("node", "b"), place).select("a", "b")
     return _linked(stored(pairs, "opened"), sets, percent)
@@ -259,27 +278,34 @@ def similar_documents(
     # Equal sets are one node, named by its smallest id; those without an id get numbers
     # above all others.
     unnamed = F.lit(NO_ID) - F.pmod(F.xxhash64("digest"), F.lit(1 << 40))
-    chosen = F.min(F.struct(F.coalesce("doc_id", unnamed).alias("node"), "text_hash", "doc_id", "size", "rarest", "keys", "odd"))
-    nodes = stored(known.where("size > 0").groupBy("digest").agg(chosen.alias("row")).select("digest", "row.*"), "nodes")
+    named = known.where("size > 0").withColumn("node", F.coalesce("doc_id", unnamed))
+
+    def distinct_sets(*columns: str) -> DataFrame:
+        row = F.min(F.struct("node", "text_hash", "doc_id", "size", *columns)).alias("row")
+        return named.groupBy("digest").agg(row).select("digest", "row.*")
 
-    tokens = nodes.select(F.explode("rarest").alias("token"), "node", "size")
-    several = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = stored(tokens.join(several.select("token"), "token"), "shared-shingles")
+    nodes = stored(distinct_sets("odd", "keys"), "nodes")
+    tokens = distinct_sets("rarest").select("node", "size", F.posexplode("rarest").alias("rank", "token"))
+    several = tokens.groupBy("token").count().where("count > 1").select("token")
+    rare = tokens.select("token", "node", "size", (F.col("size") - F.col("rank")).alias("rest"))
+    shared = stored(rare.join(several, "token"), "shared-shingles")
     partners = nodes.join(shared.select("node").distinct(), "node", "left_semi")
-    sets = _sets(rows, partners, shingle_words)
 
-    near_leader = stored(_leader_links(partners, sets, percent), "leader-links")
+    def sets_of(some: DataFrame) -> DataFrame:
+        return _sets(rows, nodes.join(some.distinct(), "node", "left_semi"), shingle_words)
+
+    near_leader = stored(_leader_links(partners, sets_of, percent), "leader-links")
     led = near_leader.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("leader"))
     groups = partners.join(led, "node", "left").select("node", F.coalesce("leader", "node").alias("group"))
-    links = near_leader.union(_group_links(shared, sets, groups, percent))
+    links = near_leader.union(_group_links(shared, sets_of, groups, percent))
 
     roots = connected_components(links)
     components = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id"))
-    named = F.when(F.col("component_id") <= NO_ID - (1 << 40), F.col("component_id"))
+    found = F.when(F.col("component_id") <= NO_ID - (1 << 40), F.col("component_id"))
     return known.join(components, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, named).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("size") > 0, found).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 
