@@ -68,7 +68,7 @@ class CellSearch:
 
 def _coded(codebooks: np.ndarray, rows: np.ndarray, searches: list[CellSearch]) -> tuple[np.ndarray, np.ndarray]:
     """Entry numbers of all parts of ``rows``, and their distances summed by row."""
-    parts = rows.reshape(len(rows), len(codebooks), -1)
+    parts = rows.reshape(len(rows), *codebooks.shape[::2])
     found = [search.nearest(parts[:, i]) for i, search in enumerate(searches)]
     return np.stack([entry for entry, _ in found], axis=1), sum(distance for _, distance in found)
 
