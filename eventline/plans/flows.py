@@ -16,10 +16,11 @@ from eventline.functions import jsontext
 from eventline.operators import conform, load, messages, raw, reports
 from eventline.operators.ordering import cluster_by_time
 from eventline.plans import batch
-from eventline.plans.load import LoadTargets, load_files, read_loaded
+from eventline.plans import load as load_plans
+from eventline.plans.load import load_files, read_loaded
 from eventline.schema import EVENT_COLUMN_NAMES, TABLE_SCHEMA
 from eventline.session import new_run_dir, prepare_session
-from eventline.sources import sinks
+from eventline.sources import sinks, versions
 from eventline.sources.tables import read_table_stream
 from eventline.streaming import ingest as ingest_stream
 from eventline.streaming import load as load_stream
@@ -28,10 +29,6 @@ from eventline.streaming import report as report_stream
 DEFAULT_ARCHIVE_DIR = "archive"
 
 
-def _targets(root: str) -> LoadTargets:
-    return LoadTargets(table=f"{root}/events", rejects=f"{root}/rejects", log=f"{root}/load_log")
-
-
 # ---------------------------------------------------------------- ingest
 
 
@@ -73,55 +70,19 @@ def resume_ingest_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw files no earlier run logged; return the accepted rows."""
     files, prior_log = batch.read_tables(spark, tables_dir, "raw_files", "load_log")
-    targets = _targets(new_run_dir(spark, "load"))
-    load_id = load_files(spark, files.select("path", "content"), targets, prior_log)
+    store = new_run_dir(spark, "load")
+    load_id = load_files(spark, files.select("path", "content"), store, prior_log)
     if load_id is None:
         return spark.createDataFrame([], TABLE_SCHEMA).select(*EVENT_COLUMN_NAMES, "event_date", "source_file")
-    return read_loaded(spark, targets.table, load_id).select(*EVENT_COLUMN_NAMES, "event_date", "source_file")
-
-
-def replace_table(spark: SparkSession, df: DataFrame, table: str, partition_cols: list[str]) -> None:
-    """Replace the table at ``table`` with ``df`` in one switch.
-
-    The new contents are written completely to a staging folder first; only
-    then is the old folder renamed aside and the staging folder renamed into
-    place, so a reader never sees a mix of old and new rows, and a failed write
-    leaves the old table as it was.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    staging = f"{table}.staging-{stamp}"
-    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(staging)
-    target = jvm.org.apache.hadoop.fs.Path(table)
-    fs = target.getFileSystem(conf)
-    if fs.exists(target):
-        fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{table}.replaced-{stamp}"))
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        raise OSError(f"could not move {staging} to {table}")
-
-
-def rebuild_events(spark: SparkSession, files: DataFrame, root: str) -> None:
-    """Rebuild ``root``/events and ``root``/rejects from every raw file."""
-    checked = load.checked_elements(raw.read_raw_elements(files.select("path", "content")))
-    checked = checked.persist()
-    try:
-        accepted = load.accepted_rows(checked).withColumn("load_id", F.lit(0).cast("long"))
-        # Clustered like every load, so each task writes a few time-ordered
-        # files instead of one file per event day.
-        clustered = cluster_by_time(accepted, ["event_date", "load_id"])
-        replace_table(spark, clustered, f"{root}/events", ["event_date", "load_id"])
-        replace_table(spark, load.rejected_rows(checked), f"{root}/rejects", [])
-    finally:
-        checked.unpersist()
+    return read_loaded(spark, store, load_id).select(*EVENT_COLUMN_NAMES, "event_date", "source_file")
 
 
 def rebuild_events_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the events table from every raw file, loaded or not."""
     (files,) = batch.read_tables(spark, tables_dir, "raw_files")
-    root = new_run_dir(spark, "rebuild")
-    rebuild_events(spark, files, root)
-    return read_loaded(spark, f"{root}/events").select(*EVENT_COLUMN_NAMES, "event_date", "source_file")
+    store = new_run_dir(spark, "rebuild")
+    load_plans.rebuild_events(spark, files, store)
+    return read_loaded(spark, store).select(*EVENT_COLUMN_NAMES, "event_date", "source_file")
 
 
 def pending_accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,14 +100,31 @@ def union_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.unionByName(loaded, allowMissingColumns=True).select(*EVENT_COLUMN_NAMES)
 
 
+def stored_events(spark: SparkSession, tables_dir: str) -> str:
+    """A new store with the rows of ``app_events`` as its events table."""
+    (events,) = batch.read_tables(spark, tables_dir, "app_events")
+    store = new_run_dir(spark, "store")
+    rows = conform.with_event_date(events).select(
+        "*", F.lit(None).cast("string").alias("source_file"), F.lit(0).cast("long").alias("load_id")
+    )
+    versions.commit(spark, store, [versions.add_files(rows, store, "events")])
+    return store
+
+
+def remove_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events table with each event id once: the copy that was received first."""
+    store = stored_events(spark, tables_dir)
+    load_plans.remove_duplicates(spark, store)
+    return read_loaded(spark, store).select(*EVENT_COLUMN_NAMES)
+
+
 def load_messages_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream queue messages straight into the typed events table."""
     prepare_session(spark)
     root = new_run_dir(spark, "message-load")
-    targets = _targets(root)
     bus = read_table_stream(spark, tables_dir, "bus_messages")
-    load_stream.start_message_load(bus, targets, f"{root}/checkpoint").awaitTermination()
-    return read_loaded(spark, targets.table).select(*EVENT_COLUMN_NAMES, "event_date")
+    load_stream.start_message_load(bus, f"{root}/store", f"{root}/checkpoint").awaitTermination()
+    return read_loaded(spark, f"{root}/store").select(*EVENT_COLUMN_NAMES, "event_date")
 
 
 def write_events_clustered(spark: SparkSession, tables_dir: str, load_id: int = 1) -> DataFrame:
@@ -258,7 +236,7 @@ def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         sinks.write_events_table(accepted, f"{root}/events", 1)
     finally:
         checked.unpersist()
-    table = read_loaded(spark, f"{root}/events")
+    table = spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/events")
     report = reports.event_report(table, reports.reported_names(catalog))
     wide = reports.pivot_platforms(report, batch.platform_values(spark, tables_dir))
     sinks.write_report_snapshot(wide, f"{root}/snapshots", run_stamp())

@@ -1,49 +1,29 @@
-"""Loading raw files into the events table, exactly once per file.
-
-A load run (1) finds the files no earlier run logged, (2) reads and checks
-their elements, (3) replaces its own (event_date, load_id) partitions of the
-table and its own rejects, and only then (4) logs its files under its load id.
-The log entry is the commit: a run that fails before it leaves its files
-pending, and the rerun takes the same load id and overwrites the same
-partitions, so no row lands twice.
+"""Loading raw files into the store of events, exactly once per file.
+
+A load run (1) finds the files that no load has logged, (2) reads and checks their
+elements, and (3) commits their rows, their rejects and their log entries as one version
+of the store. A run that fails before that leaves its files pending. If another run has
+logged one of the files meanwhile, this one starts again with what is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventline.operators import load, raw
 from eventline.operators.staging import stored
-from eventline.schema import LOAD_LOG_SCHEMA, TABLE_SCHEMA
-from eventline.sources import raw as raw_source, sinks
-
-
-@dataclass(frozen=True)
-class LoadTargets:
-    """Where a load writes: the events table, its rejects and its load log."""
-
-    table: str
-    rejects: str
-    log: str
+from eventline.schema import LOAD_LOG_SCHEMA
+from eventline.sources import raw as raw_source, versions
 
 
-def read_log(spark: SparkSession, targets: LoadTargets, prior_log: DataFrame | None = None) -> DataFrame:
-    """The load log: entries this pipeline wrote plus an optional earlier log."""
-    parts = []
-    if sinks.path_exists(spark, targets.log):
-        parts.append(spark.read.schema(LOAD_LOG_SCHEMA).parquet(targets.log))
-    if prior_log is not None:
-        parts.append(prior_log.select("path", "load_id", "loaded_at"))
-    if not parts:
-        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def read_log(
+    spark: SparkSession, store: str, prior_log: DataFrame | None = None, version: versions.Version | None = None
+) -> DataFrame:
+    """The load log: the store's entries plus those of an optional earlier log."""
+    log = versions.read(spark, store, "load_log", version).select(*LOAD_LOG_SCHEMA.names)
+    return log if prior_log is None else log.unionByName(prior_log.select(*LOAD_LOG_SCHEMA.names))
 
 
 def next_load_id(log: DataFrame) -> int:
@@ -53,46 +33,145 @@ def next_load_id(log: DataFrame) -> int:
     return max(0, int(top or 0)) + 1
 
 
+def add_load(checked: DataFrame, paths: DataFrame, store: str, load_id: int) -> list[str]:
+    """Write the accepted rows, rejects and log entries of one load; returns manifests.
+
+    ``checked`` is read several times, so it should be stored. ``paths`` are all files of
+    the load, also those without elements."""
+    marked = F.lit(load_id).cast("long").alias("load_id")
+    ok = F.size("reasons") == 0
+    counts = checked.groupBy(F.col("source_file").alias("path")).agg(
+        F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected")
+    )
+    log = paths.join(counts, "path", "left").select(
+        "path", marked, F.current_timestamp().alias("loaded_at"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("accepted", "rejected")]
+    )
+    return [
+        versions.add_files(load.accepted_rows(checked).select("*", marked), store, "events"),
+        versions.add_files(load.rejected_rows(checked).select("*", marked), store, "rejects"),
+        versions.add_files(log, store, "load_log"),
+    ]
+
+
 def load_files(
     spark: SparkSession,
     files: DataFrame,
-    targets: LoadTargets,
+    store: str,
     prior_log: DataFrame | None = None,
-    load_id: int | None = None,
     aliases: Mapping[str, Sequence[str]] | None = None,
 ) -> int | None:
     """Load every pending file of ``files`` (``path, content``); return the
     load id used, or None when nothing was pending. ``aliases`` names further keys
     that may hold a column's value."""
-    log = read_log(spark, targets, prior_log)
-    pending = files.join(log.select("path"), "path", "left_anti")
-    if load_id is None:
-        load_id = next_load_id(log)
-    pending_paths = pending.select("path").persist(StorageLevel.MEMORY_AND_DISK)
-    checked = load.checked_elements(raw.read_raw_elements(pending), aliases).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if pending_paths.isEmpty():
+    while True:
+        base = versions.latest(spark, store)
+        log = read_log(spark, store, prior_log, base)
+        pending = files.join(log.select("path"), "path", "left_anti")
+        paths = stored(pending.select("path"), "pending")
+        if paths.isEmpty():
             return None
-        sinks.write_events_table(load.accepted_rows(checked), targets.table, load_id)
-        sinks.write_rejects(load.rejected_rows(checked), targets.rejects, load_id)
-        sinks.append_load_log(spark, pending_paths, targets.log, load_id)
-        return load_id
-    finally:
-        checked.unpersist()
-        pending_paths.unpersist()
-
-
-def archive_loaded_files(spark: SparkSession, landing: str, targets: LoadTargets, archive_dir: str) -> None:
+        # Files that have landed since the paths were listed are left to the next load.
+        listed = pending.join(paths, "path", "left_semi")
+        checked = stored(load.checked_elements(raw.read_raw_elements(listed), aliases), "checked")
+        load_id = versions.reserve_load_id(spark, store, next_load_id(log))
+        added = add_load(checked, paths, store, load_id)
+
+        def still_pending(now: versions.Version) -> None:
+            if now.number != base.number:
+                others = read_log(spark, store, version=now).join(paths, "path", "left_semi")
+                if not others.isEmpty():
+                    raise versions.Conflict("another load has taken some of the files")
+
+        try:
+            versions.commit(spark, store, added, check=still_pending)
+            return load_id
+        except versions.Conflict:
+            continue
+
+
+def rebuild_events(spark: SparkSession, files: DataFrame, store: str) -> int:
+    """Replace the whole store by what every file of ``files`` gives, in one commit."""
+    while True:
+        base = versions.latest(spark, store)
+        files = files.select("path", "content")
+        checked = stored(load.checked_elements(raw.read_raw_elements(files)), "checked")
+        load_id = versions.reserve_load_id(spark, store, next_load_id(read_log(spark, store, version=base)))
+        added = add_load(checked, files.select("path"), store, load_id)
+
+        def unchanged(now: versions.Version) -> None:
+            if now.number != base.number:
+                raise versions.Conflict("a load has been added during the rebuild")
+
+        try:
+            versions.commit(spark, store, added, versions.data_files(spark, store, base), unchanged)
+            return load_id
+        except versions.Conflict:
+            continue
+
+
+def remove_duplicates(spark: SparkSession, store: str) -> None:
+    """Rewrite the events so that each id occurs once, in one commit.
+
+    The row with the least ``received_at`` stays; if several have it, the first one when
+    all columns are compared in table order, nulls first. Ids are counted first, and only
+    files that hold an id more than once are written again."""
+    while True:
+        base = versions.latest(spark, store)
+        files = versions.data_files(spark, store, base)
+        events = versions.read_files(spark, store, "events", files)
+        repeated = stored(events.groupBy("id").count().where("count > 1").select("id"), "repeated")
+        if repeated.isEmpty():
+            return
+        name = F.regexp_extract("_metadata.file_path", "/(events/write=.*)$", 1)
+        copies = events.join(repeated, "id", "left_semi")
+        affected = stored(files.join(copies.select(name.alias("path")).distinct(), "path", "left_semi"), "affected")
+        columns = versions.SCHEMAS["events"].names
+        chosen = copies.groupBy("id").agg(F.min(F.struct("received_at", F.struct(*columns).alias("row"))).alias("first"))
+        others = versions.read_files(spark, store, "events", affected).join(repeated, "id", "left_anti")
+        added = versions.add_files(others.select(*columns).unionByName(chosen.select("first.row.*")), store, "events")
+        try:
+            versions.commit(spark, store, [added], affected)
+            return
+        except versions.Conflict:
+            continue
+
+
+def archive_loaded_files(spark: SparkSession, landing: str, store: str, archive_dir: str) -> DataFrame:
     """Move every file of the folder ``landing`` that a committed load has logged to
-    ``archive_dir/<path>``; the others stay. Safe to run again."""
-    files = raw_source.list_landing_files(spark, landing)
-    moves = stored(raw.archive_plan(files, read_log(spark, targets), archive_dir), "archive")
+    ``archive_dir/<path>``; the others stay. Safe to run again. Returns the moved files
+    with what their load gave: ``path, accepted, rejected, archive_path``."""
+    files = raw_source.list_landing_files(spark, landing).select("path")
+    log = versions.read(spark, store, "load_log").where(F.col("path").isNotNull())
+    latest = log.groupBy("path").agg(F.max_by(F.struct("accepted", "rejected"), "loaded_at").alias("load"))
+    moves = stored(
+        files.join(latest, "path").select(
+            "path", "load.*", F.concat(F.lit(archive_dir.rstrip("/") + "/"), "path").alias("archive_path")
+        ),
+        "archive",
+    )
     raw_source.move_files(moves, landing)
+    return moves
+
+
+def load_and_archive(
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    archive_dir: str,
+    prior_log: DataFrame | None = None,
+    aliases: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """One scheduled run: load the pending files of ``landing``, then move all files that
+    the store has logged. Returns what ``archive_loaded_files`` does.
+
+    The log is the journal of the run. Stopped before its commit, nothing has happened and
+    the next run loads the files; stopped after it, the next run moves and reports them.
+    Files that only ``prior_log`` names are neither loaded nor moved."""
+    load_files(spark, raw_source.read_landing_files(spark, landing), store, prior_log, aliases)
+    return archive_loaded_files(spark, landing, store, archive_dir)
 
 
-def read_loaded(spark: SparkSession, table: str, load_id: int | None = None) -> DataFrame:
+def read_loaded(spark: SparkSession, store: str, load_id: int | None = None) -> DataFrame:
     """Rows of the events table, optionally of one load only."""
-    df = spark.read.schema(TABLE_SCHEMA).parquet(table)
-    if load_id is not None:
-        df = df.where(F.col("load_id") == load_id)
-    return df
+    df = versions.read(spark, store)
+    return df if load_id is None else df.where(F.col("load_id") == load_id)

@@ -44,30 +44,6 @@ def write_events_table(events: DataFrame, path: str, load_id: int) -> None:
     )
 
 
-def write_rejects(rejects: DataFrame, path: str, load_id: int) -> None:
-    """Write one load's rejects (body, reasons, source) under its load id."""
-    (
-        rejects.withColumn("load_id", F.lit(load_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(path)
-    )
-
-
-def append_load_log(spark: SparkSession, paths: DataFrame, log_path: str, load_id: int) -> None:
-    """Record the files of a committed load (path, load_id, loaded_at)."""
-    entries = paths.select(
-        "path", F.lit(load_id).cast("long").alias("load_id"), F.current_timestamp().alias("loaded_at")
-    )
-    (
-        entries.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(log_path)
-    )
-
-
 def write_report_snapshot(wide: DataFrame, path: str, run_ts: str) -> None:
     """Store one report run, one folder per event name and run.
 

@@ -2,9 +2,9 @@
 
 ``start_message_load`` validates queue messages straight into the table;
 ``start_file_load`` loads files as they land. In both, a micro-batch is one load,
-with an id that no other stream and no batch load uses: a replayed batch rewrites
-exactly its own (event_date, load_id) partitions and rejects, and the checkpoint
-commits the source offsets only after those writes.
+with an id that no other stream and no batch load uses. Its rows, rejects and log
+entries become one version of the store; a replayed batch whose id the log has is
+passed over. The checkpoint commits the source offsets only after that.
 """
 
 from __future__ import annotations
@@ -13,16 +13,14 @@ import json
 import zlib
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventline.functions import jsontext
 from eventline.operators import conform, load, raw
-from eventline.plans.load import LoadTargets
-from eventline.schema import EVENT_COLUMN_NAMES, REJECT_SCHEMA
-from eventline.sources import sinks
-
+from eventline.operators.staging import stored
+from eventline.plans.load import add_load
+from eventline.sources import sinks, versions
 
 Aliases = Mapping[str, Sequence[str]]
 
@@ -50,34 +48,25 @@ def checked_messages(bus: DataFrame, aliases: Aliases | None = None) -> DataFram
     )
 
 
-def _write_checked(batch: DataFrame, load_id: int, targets: LoadTargets) -> None:
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = conform.with_event_date(
-            batch.where(F.size("reasons") == 0).select(*EVENT_COLUMN_NAMES, "source_file")
-        )
-        rejects = batch.where(F.size("reasons") > 0).select("body", "reasons", "source_file")
-        sinks.write_events_table(accepted, targets.table, load_id)
-        sinks.write_rejects(rejects, targets.rejects, load_id)
-    finally:
-        batch.unpersist()
+def _write_checked(checked: DataFrame, paths: DataFrame, load_id: int, store: str) -> None:
+    spark = checked.sparkSession
+    if versions.read(spark, store, "load_log").where(F.col("load_id") == load_id).isEmpty():
+        versions.commit(spark, store, add_load(stored(checked, "checked"), paths, store, load_id))
 
 
-def _check_pairing(spark: SparkSession, targets: LoadTargets, checkpoint: str) -> None:
+def _check_pairing(spark: SparkSession, store: str, checkpoint: str) -> None:
     # A new checkpoint reads its source from the start, so over a table that has
     # those rows already it would load them a second time.
-    if not sinks.path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and sinks.path_exists(
-        spark, targets.table
-    ):
+    if not sinks.path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and versions.latest(spark, store).number:
         raise RuntimeError(
-            f"{targets.table} already holds loads but {checkpoint} is a new checkpoint; "
+            f"{store} already holds loads but {checkpoint} is a new checkpoint; "
             "resume with the table's own checkpoint or load into a new table"
         )
 
 
 def start_message_load(
     bus: DataFrame,
-    targets: LoadTargets,
+    store: str,
     checkpoint: str,
     trigger: dict | None = None,
     aliases: Aliases | None = None,
@@ -85,10 +74,13 @@ def start_message_load(
     """Validate a stream of queue messages into the events table and rejects.
 
     ``aliases`` names further keys that may hold a column's value."""
-    _check_pairing(bus.sparkSession, targets, checkpoint)
+    _check_pairing(bus.sparkSession, store, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_checked(batch, stream_load_id(batch.sparkSession, checkpoint, batch_id), targets)
+        # Messages come from no file: the log has one entry without a path for each batch.
+        spark = batch.sparkSession
+        paths = spark.createDataFrame([(None,)], "path string")
+        _write_checked(batch, paths, stream_load_id(spark, checkpoint, batch_id), store)
 
     return (
         checked_messages(bus, aliases)
@@ -99,19 +91,9 @@ def start_message_load(
     )
 
 
-def _write_file_batch(batch: DataFrame, load_id: int, targets: LoadTargets, aliases: Aliases | None) -> None:
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked = load.checked_elements(raw.read_raw_elements(batch), aliases)
-        _write_checked(checked, load_id, targets)
-        sinks.append_load_log(batch.sparkSession, batch.select("path"), targets.log, load_id)
-    finally:
-        batch.unpersist()
-
-
 def start_file_load(
     files: DataFrame,
-    targets: LoadTargets,
+    store: str,
     checkpoint: str,
     trigger: dict | None = None,
     aliases: Aliases | None = None,
@@ -121,10 +103,11 @@ def start_file_load(
     The file source's log records which files each batch took; the load log
     records them again, by load id, for audits.
     """
-    _check_pairing(files.sparkSession, targets, checkpoint)
+    _check_pairing(files.sparkSession, store, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_file_batch(batch, stream_load_id(batch.sparkSession, checkpoint, batch_id), targets, aliases)
+        checked = load.checked_elements(raw.read_raw_elements(batch), aliases)
+        _write_checked(checked, batch.select("path"), stream_load_id(batch.sparkSession, checkpoint, batch_id), store)
 
     return (
         files.writeStream.foreachBatch(write)
@@ -132,8 +115,3 @@ def start_file_load(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-
-
-def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(REJECT_SCHEMA.fields + [T.StructField("load_id", T.LongType(), True)])
-    return spark.read.schema(schema).parquet(path)

@@ -12,12 +12,12 @@ def test_only_loaded_files_move(spark, tmp_path):
     day.mkdir(parents=True)
     (day / "a b+c.json").write_text("[]")
     (day / "d.json").write_text('[{"id": 1}]')
-    targets = load.LoadTargets(*(str(tmp_path / name) for name in ("events", "rejects", "log")))
-    load.load_files(spark, raw_source.read_landing_files(spark, str(landing)), targets)
+    store = str(tmp_path / "store")
+    load.load_files(spark, raw_source.read_landing_files(spark, str(landing)), store)
     (day / "later.json").write_text("[]")
 
     for _ in range(2):  # running it again changes nothing
-        load.archive_loaded_files(spark, str(landing), targets, str(archive))
+        load.archive_loaded_files(spark, str(landing), store, str(archive))
         assert [p.name for p in day.iterdir()] == ["later.json"]
         assert sorted(p.name for p in (archive / "20260301").iterdir()) == ["a b+c.json", "d.json"]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventline.functions import jsontext
 from eventline.operators import load, messages, ordering, raw, reports
 from eventline.plans import flows
-from eventline.plans.load import LoadTargets, load_files, read_loaded
+from eventline.plans.load import load_files, read_loaded
 from eventline.schema import BUS_SCHEMA
 from eventline.sources.tables import read_table_stream
 from eventline.streaming import ingest, load as load_stream, report as report_stream
@@ -26,8 +26,8 @@ def _tables(spark, tmp_path, *parts):
     return str(tmp_path / "tables")
 
 
-def _targets(tmp_path):
-    return LoadTargets(str(tmp_path / "events"), str(tmp_path / "rejects"), str(tmp_path / "log"))
+def _store(tmp_path):
+    return str(tmp_path / "store")
 
 
 def test_folder_table_with_an_old_file_is_read_whole(spark, tmp_path):
@@ -58,32 +58,32 @@ def test_batch_written_but_not_committed_belongs_to_the_next_run(spark, tmp_path
 
 
 def test_stream_and_file_loads_share_a_table(spark, tmp_path):
-    tables, targets = _tables(spark, tmp_path, [_msg(1, GOOD), _msg(2, GOOD)]), _targets(tmp_path)
+    tables, store = _tables(spark, tmp_path, [_msg(1, GOOD), _msg(2, GOOD)]), _store(tmp_path)
 
     def stream():
         bus = read_table_stream(spark, tables, "bus_messages")
-        load_stream.start_message_load(bus, targets, str(tmp_path / "ck")).awaitTermination()
+        load_stream.start_message_load(bus, store, str(tmp_path / "ck")).awaitTermination()
 
     stream()
     files = spark.createDataFrame([("20260301/000000-a.json", f"[{GOOD}]")], "path string, content string")
-    assert load_files(spark, files, targets) == 1
+    assert load_files(spark, files, store) == 1
     _tables(spark, tmp_path, [_msg(3, GOOD), _msg(4, GOOD)])
     stream()
-    assert read_loaded(spark, targets.table).count() == 5
+    assert read_loaded(spark, store).count() == 5
     stream()
-    assert load_files(spark, files, targets) is None
-    assert read_loaded(spark, targets.table).count() == 5
+    assert load_files(spark, files, store) is None
+    assert read_loaded(spark, store).count() == 5
 
 
 def test_loads_take_alias_keys(spark, tmp_path):
     body = GOOD.replace('"user_id": "7"', '"language": "en-DE"')  # made up for the test
     aliases = {"context_traits_language": ["language"]}
     files = spark.createDataFrame([("20260301/000000-a.json", f"[{body}]")], "path string, content string")
-    load_files(spark, files, _targets(tmp_path / "a"), aliases=aliases)
+    load_files(spark, files, _store(tmp_path / "a"), aliases=aliases)
     bus = read_table_stream(spark, _tables(spark, tmp_path, [_msg(1, body)]), "bus_messages")
-    load_stream.start_message_load(bus, _targets(tmp_path / "b"), str(tmp_path / "ck"), aliases=aliases).awaitTermination()
+    load_stream.start_message_load(bus, _store(tmp_path / "b"), str(tmp_path / "ck"), aliases=aliases).awaitTermination()
     for part in ("a", "b"):
-        (row,) = read_loaded(spark, str(tmp_path / part / "events")).collect()
+        (row,) = read_loaded(spark, str(tmp_path / part / "store")).collect()
         assert row.context_traits_language == "en-DE"
 
 

@@ -6,10 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from eventline.operators import reports
-from eventline.plans.load import LoadTargets, load_files, read_loaded
+from eventline.plans.load import add_load, load_files, read_loaded
 from eventline.schema import BUS_SCHEMA
 from eventline.sources import raw as raw_source
-from eventline.sources import sinks
+from eventline.sources import sinks, versions
 from eventline.sources.tables import read_folder_stream, read_table
 from eventline.streaming import ingest, load as load_stream, report as report_stream
 
@@ -85,19 +85,20 @@ def _raw_files_frame(spark):
 def test_load_replay_after_failure_is_exactly_once(spark, tmp_path):
     from eventline.operators import load, raw
 
-    targets = LoadTargets(str(tmp_path / "events"), str(tmp_path / "rejects"), str(tmp_path / "log"))
+    store = str(tmp_path / "store")
     files = _raw_files_frame(spark)
-    # A run that wrote its rows but failed before logging its files ...
+    # A run that wrote its rows but failed before its commit leaves nothing to see ...
     checked = load.checked_elements(raw.read_raw_elements(files))
-    sinks.write_events_table(load.accepted_rows(checked), targets.table, 1)
-    # ... is replayed: the same load id rewrites the same partitions.
-    assert load_files(spark, files, targets) == 1
-    assert read_loaded(spark, targets.table).count() == 2
+    add_load(checked, files.select("path"), store, 7)
+    assert versions.latest(spark, store).number == 0
+    # ... and is replayed.
+    assert load_files(spark, files, store) == 1
+    assert read_loaded(spark, store).count() == 2
     # Nothing is pending afterwards, and an empty input writes nothing.
-    assert load_files(spark, files, targets) is None
-    assert load_files(spark, files.where(F.lit(False)), targets) is None
-    assert read_loaded(spark, targets.table).count() == 2
-    rejects = load_stream.read_rejects(spark, targets.rejects).collect()
+    assert load_files(spark, files, store) is None
+    assert load_files(spark, files.where(F.lit(False)), store) is None
+    assert read_loaded(spark, store).count() == 2
+    rejects = versions.read(spark, store, "rejects").collect()
     assert [tuple(r.reasons) for r in rejects] == [("not_object",)]
 
 
@@ -106,23 +107,23 @@ def test_file_stream_load_with_archive(spark, tmp_path):
     (landing / "20260301").mkdir(parents=True)
     for i in range(3):
         (landing / "20260301" / f"00000{i}-f.json").write_text("[" + GOOD.replace('"A"', f'"F{i}"') + "]")
-    targets = LoadTargets(str(tmp_path / "events"), str(tmp_path / "rejects"), str(tmp_path / "log"))
+    store = str(tmp_path / "store")
     stream = raw_source.read_landing_stream(spark, str(landing), 1, archive_dir=str(tmp_path / "archive"))
-    load_stream.start_file_load(stream, targets, str(tmp_path / "ck")).awaitTermination()
-    rows = read_loaded(spark, targets.table).collect()
+    load_stream.start_file_load(stream, store, str(tmp_path / "ck")).awaitTermination()
+    rows = read_loaded(spark, store).collect()
     assert sorted(r.id for r in rows) == ["F0", "F1", "F2"]
     assert sorted(r.source_file for r in rows) == [f"20260301/00000{i}-f.json" for i in range(3)]
-    logged = spark.read.parquet(targets.log).select("path").collect()
+    logged = versions.read(spark, store, "load_log").select("path").collect()
     assert len(logged) == 3
 
 
 def test_empty_landing_folder(spark, tmp_path):
     landing = tmp_path / "empty"
     landing.mkdir()
-    targets = LoadTargets(str(tmp_path / "events"), str(tmp_path / "rejects"), str(tmp_path / "log"))
+    store = str(tmp_path / "store")
     stream = raw_source.read_landing_stream(spark, str(landing))
-    load_stream.start_file_load(stream, targets, str(tmp_path / "ck")).awaitTermination()
-    assert not os.path.exists(targets.table)
+    load_stream.start_file_load(stream, store, str(tmp_path / "ck")).awaitTermination()
+    assert versions.latest(spark, store).number == 0
 
 
 def test_report_refresh_counts_late_rows(spark, tmp_path, data_root):
@@ -149,15 +150,15 @@ def test_new_checkpoint_over_loaded_table_is_refused(spark, tmp_path):
     landing = tmp_path / "landing"
     (landing / "20260301").mkdir(parents=True)
     (landing / "20260301" / "000000-f.json").write_text("[" + GOOD + "]")
-    targets = LoadTargets(str(tmp_path / "events"), str(tmp_path / "rejects"), str(tmp_path / "log"))
+    store = str(tmp_path / "store")
     stream = raw_source.read_landing_stream(spark, str(landing))
-    load_stream.start_file_load(stream, targets, str(tmp_path / "ck")).awaitTermination()
+    load_stream.start_file_load(stream, store, str(tmp_path / "ck")).awaitTermination()
     # Resuming with the same checkpoint is fine ...
-    load_stream.start_file_load(stream, targets, str(tmp_path / "ck")).awaitTermination()
-    assert read_loaded(spark, targets.table).count() == 1
+    load_stream.start_file_load(stream, store, str(tmp_path / "ck")).awaitTermination()
+    assert read_loaded(spark, store).count() == 1
     # ... a fresh checkpoint would reuse load ids and is refused.
     try:
-        load_stream.start_file_load(stream, targets, str(tmp_path / "ck2"))
+        load_stream.start_file_load(stream, store, str(tmp_path / "ck2"))
     except RuntimeError:
         pass
     else:
