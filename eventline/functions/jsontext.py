@@ -41,24 +41,30 @@ def wrapped(body: Column, marker: str = _FIRST) -> Column:
 
 
 # A reader turns 1.10 into 1.1 and a nested NaN into "NaN". So numbers that it would
-# change are parsed as strings between two marks, a character that Unicode keeps out
-# of all exchanged text, and lose quotes and marks afterwards.
-_MARK = "\ufdd0"
+# change are parsed as strings between two marks, and lose quotes and marks afterwards. A
+# mark is a sequence of characters that Unicode keeps out of all exchanged text.
+_MARK = "\ufdd0\ufdef\ufdd1"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"NaN|-?Infinity|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NEXT_NUMBER = (
     rf'\G((?:[^"\-0-9NI]++|{_STRING}|-(?![0-9I])|N(?!aN)|I(?!nfinity))*+)'
     rf"({_NUMBER})(?=[ \t\n\r]*+[,}}\]])"
 )
-# After a key, a bracket or a comma: a number with a fraction or exponent, or -0.
-_INEXACT = r'(?:"[ \t\n\r]*+:|[\[,])[ \t\n\r]*+(?:-?[0-9]++[.eE]|-0)|NaN|Infinity'
+# After a key, a bracket or a comma: a number with a fraction or exponent, or -0. The
+# pattern starts with one set of characters, which is what makes it fast on long bodies.
+_FRACTION = r'["\[,](?:(?<=")[ \t\n\r]*+:|(?<=[\[,]))[ \t\n\r]*+-?(?:[0-9]++[.eE]|(?<=-)0)'
+
+
+def _inexact(body: Column) -> Column:
+    """Whether ``body`` may have a number that a JSON reader would write in another way."""
+    return body.contains("NaN") | body.contains("Infinity") | body.rlike(_FRACTION)
 
 
 def mark_numbers(body: Column) -> Column:
     """``body`` with its numbers as marked strings, where it has any that a JSON
     reader would write in another way. What is not valid JSON doesn't become so."""
     marked = F.regexp_replace(body, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-    return F.when(body.rlike(_INEXACT), marked).otherwise(body)
+    return F.when(_inexact(body), marked).otherwise(body)
 
 
 def unmark_numbers(value: Column) -> Column:
@@ -119,7 +125,7 @@ def classify(body: Column, parsed_object: Column | None = None, parsed_value: Co
     )
 
 
-def fields_map(body: Column, parsed_object: Column) -> Column:
+def fields_map(parsed_object: Column) -> Column:
     """The top-level key/value map of an object parse (null for non-objects).
 
     String values are unescaped, other values are their JSON text, JSON null is
@@ -127,4 +133,5 @@ def fields_map(body: Column, parsed_object: Column) -> Column:
     """
     first = F.when(F.size(parsed_object) == 2, parsed_object[0])
     exact = F.transform_values(first, lambda _k, v: unmark_numbers(v))
-    return F.when(body.rlike(_INEXACT), exact).otherwise(first)
+    marked = F.array_join(F.map_values(first), "").contains(_MARK)
+    return F.when(marked, exact).otherwise(first)

@@ -124,8 +124,8 @@ def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None =
     schema = "array<struct<" + ",".join([*(field(k) for k in keys), f"`{jsontext.END_KEY}`:string"]) + ">>"
     body = F.col("body")
     text_parsed = jsontext.wrapped(jsontext.mark_numbers(body))
-    parsed = df.withColumn("_obj", F.from_json(text_parsed, schema, jsontext.STRICT_JSON)).withColumn(
-        "_value", jsontext.value_parse(body)
+    parsed = evaluate_once(
+        df, {"_obj": F.from_json(text_parsed, schema, jsontext.STRICT_JSON), "_value": jsontext.value_parse(body)}
     )
     cls = jsontext.classify(body, F.col("_obj"), F.col("_value"))
     classified = evaluate_once(parsed, {"class": cls}).drop("_value")

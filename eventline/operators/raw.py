@@ -21,15 +21,15 @@ def _is_line_form(path: Column) -> Column:
     return path.endswith(".jsonl")
 
 
-def _array_text(content: Column) -> Column:
-    """The JSON text of an array-form file's array, its numbers marked, or null when
-    the content is not exactly one JSON array.
+def _array_text(content: Column, marked: bool) -> Column:
+    """The JSON text of an array-form file's array, its numbers marked on request, or null
+    when the content is not exactly one JSON array.
 
     It is read as a queue message's value is, which rejects trailing text; the second
     parse is needed only where something follows a closed array.
     """
     lead = F.substring(F.ltrim(content, F.lit(" \t\n\r")), 1, 1)
-    parsed = jsontext.value_parse(jsontext.mark_numbers(content))
+    parsed = jsontext.value_parse(jsontext.mark_numbers(content) if marked else content)
     again = F.when(
         content.rlike(r"\]\s*,"), jsontext.ends_with(jsontext.value_parse(content, "second"), "second")
     ).otherwise(F.lit(True))
@@ -51,20 +51,17 @@ def _variant_status(v: Column) -> Column:
     )
 
 
-def _staged_arrays(files: DataFrame) -> DataFrame:
+def _staged_arrays(files: DataFrame, with_texts: bool = True) -> DataFrame:
     """Files with their array-form parses computed once per file: ``_arr``
-    (elements as variants) and ``_texts`` (elements as JSON text), both null
+    (elements as variants) and, on request, ``_texts`` (elements as JSON text), both null
     for line-form files and for contents that are not one JSON array."""
     path, content = F.col("path"), F.col("content")
-    text = F.when(~_is_line_form(path), _array_text(content))
+    text = F.when(~_is_line_form(path), _array_text(content, with_texts))
     staged = evaluate_once(files.select("path", "content"), {"_text": text})
-    return evaluate_once(
-        staged,
-        {
-            "_arr": F.from_json(F.col("_text"), "array<variant>"),
-            "_texts": F.from_json(F.col("_text"), "array<string>"),
-        },
-    )
+    parses = {"_arr": F.from_json(F.col("_text"), "array<variant>")}
+    if with_texts:
+        parses["_texts"] = F.from_json(F.col("_text"), "array<string>")
+    return evaluate_once(staged, parses)
 
 
 def read_raw_elements(files: DataFrame) -> DataFrame:
@@ -124,7 +121,7 @@ def count_events_per_file(files: DataFrame) -> DataFrame:
     Counted per file inside one projection, so no shuffle is needed.
     """
     path, content = F.col("path"), F.col("content")
-    staged = _staged_arrays(files)
+    staged = _staged_arrays(files, with_texts=False)
     arr = F.col("_arr")
     lines = _lines(content)
     line_objects = F.size(

@@ -9,6 +9,7 @@ task. ``operators.raw`` then splits each file into its elements.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -34,6 +35,21 @@ def _with_relative_path(df: DataFrame, root: str) -> DataFrame:
     return df.select(_relative_path(root), F.col("value").alias("content"))
 
 
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files without any bytes as ``path, content, length, modified_at``; Spark's own
+    readers pass over them."""
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(base, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0:
+            path = status.getPath().toUri().getPath().partition(_bare_root(root) + "/")[2]
+            found.append((path, "", 0, status.getModificationTime()))
+    table = spark.createDataFrame(found, "path string, content string, length long, modified_ms long")
+    return table.select("path", "content", "length", F.timestamp_millis("modified_ms").alias("modified_at"))
+
+
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root`` (array and line form) as ``path, content``."""
     df = (
@@ -43,20 +59,17 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    return _with_relative_path(df.select("value", "_metadata"), root)
+    return _with_relative_path(df.select("value", "_metadata"), root).union(
+        _empty_files(spark, root).select("path", "content")
+    )
 
 
 def read_landing_stream(
     spark: SparkSession,
     root: str,
     max_files_per_trigger: int | None = None,
-    archive_dir: str | None = None,
 ) -> DataFrame:
-    """New files below ``root`` as a stream of ``path, content`` rows.
-
-    With ``archive_dir``, each file is moved there once the micro-batch that
-    read it has committed (the file source's ``cleanSource=archive``).
-    """
+    """New files below ``root`` as a stream of ``path, content`` rows."""
     reader = (
         spark.readStream.format("text")
         .schema("value string")
@@ -66,8 +79,6 @@ def read_landing_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return _with_relative_path(reader.load(root).select("value", "_metadata"), root)
 
 
@@ -80,11 +91,19 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path", "length", F.col("modificationTime").alias("modified_at"), "_metadata")
     )
-    return listed.select(_relative_path(root), "length", "modified_at")
+    return listed.select(_relative_path(root), "length", "modified_at").union(
+        _empty_files(spark, root).select("path", "length", "modified_at")
+    )
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """A file system that Python code in tasks can use, and the folder's path in it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", folder)).rstrip("/"))
 
 
 def move_files(moves: DataFrame, root: str) -> None:
-    """Move files of the folder ``root``: from ``path`` in it to ``archive_path``.
+    """Move files of the folder ``root``: from ``path`` in it to ``archive_path``, which
+    starts beside ``root`` if it is relative.
 
     Spark's tasks rename the files, so both places must be in one file system that
     ``pyarrow.fs`` can open. A task that runs again passes over files already moved;
@@ -92,10 +111,12 @@ def move_files(moves: DataFrame, root: str) -> None:
     """
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(root.rstrip("/"))
+        store, base = open_folder(root)
         for batch in batches:
             for path, target in zip(*(batch.column(c).to_pylist() for c in ("path", "archive_path"))):
-                source, target = f"{base}/{path}", fs.FileSystem.from_uri(target)[1] if "://" in target else target
+                whole = target.startswith("/") or re.match("[a-z0-9]+:/", target)
+                source, target = f"{base}/{path}", open_folder(target)[1] if whole else f"{base}/../{target}"
+                target = os.path.normpath(target)
                 here, there = (i.type != fs.FileType.NotFound for i in store.get_file_info([source, target]))
                 if here and there:
                     raise FileExistsError(target)

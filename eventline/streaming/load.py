@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventline.functions import jsontext
 from eventline.operators import conform, load, raw
 from eventline.operators.staging import stored
-from eventline.plans.load import add_load
+from eventline.plans.load import add_load, archive_loaded_files
 from eventline.sources import sinks, versions
 
 Aliases = Mapping[str, Sequence[str]]
@@ -97,17 +97,23 @@ def start_file_load(
     checkpoint: str,
     trigger: dict | None = None,
     aliases: Aliases | None = None,
+    landing: str | None = None,
+    archive_dir: str | None = None,
 ) -> StreamingQuery:
     """Load a stream of landed files (``path, content``), each file once.
 
     The file source's log records which files each batch took; the load log
-    records them again, by load id, for audits.
+    records them again, by load id, for audits. With ``archive_dir``, files move there
+    from the folder ``landing`` as soon as their batch has committed; a replayed batch
+    doesn't read them again.
     """
     _check_pairing(files.sparkSession, store, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = load.checked_elements(raw.read_raw_elements(batch), aliases)
         _write_checked(checked, batch.select("path"), stream_load_id(batch.sparkSession, checkpoint, batch_id), store)
+        if archive_dir:
+            archive_loaded_files(batch.sparkSession, landing, store, archive_dir)
 
     return (
         files.writeStream.foreachBatch(write)

@@ -108,8 +108,12 @@ def test_file_stream_load_with_archive(spark, tmp_path):
     for i in range(3):
         (landing / "20260301" / f"00000{i}-f.json").write_text("[" + GOOD.replace('"A"', f'"F{i}"') + "]")
     store = str(tmp_path / "store")
-    stream = raw_source.read_landing_stream(spark, str(landing), 1, archive_dir=str(tmp_path / "archive"))
-    load_stream.start_file_load(stream, store, str(tmp_path / "ck")).awaitTermination()
+    stream = raw_source.read_landing_stream(spark, str(landing), 1)
+    load_stream.start_file_load(
+        stream, store, str(tmp_path / "ck"), landing=str(landing), archive_dir=str(tmp_path / "archive")
+    ).awaitTermination()
+    assert not list(landing.rglob("*.json"))
+    assert len(list((tmp_path / "archive" / "20260301").iterdir())) == 3
     rows = read_loaded(spark, store).collect()
     assert sorted(r.id for r in rows) == ["F0", "F1", "F2"]
     assert sorted(r.source_file for r in rows) == [f"20260301/00000{i}-f.json" for i in range(3)]
