@@ -53,7 +53,7 @@ def _bool_keys(aliases: Mapping[str, Sequence[str]]) -> dict[str, tuple[str, ...
     return {n: (n, *aliases.get(n, ())) for n in _BOOL_COLUMNS}
 
 
-def _check(staged: DataFrame, booleans: Mapping[str, Column]) -> DataFrame:
+def _check(staged: DataFrame, booleans: Mapping[str, Column], widths: Mapping[str, int]) -> DataFrame:
     """From staged ``_t_<col>`` text columns and the typed boolean columns:
     typed values and reason lists."""
     staged = staged.select(
@@ -73,8 +73,9 @@ def _check(staged: DataFrame, booleans: Mapping[str, Column]) -> DataFrame:
             checks.append((f"{t} IS NULL", f"missing:{c.name}", missing))
         if c.kind != "text":
             checks.append((f"{t} IS NOT NULL AND {v} IS NULL", f"bad_type:{c.name}", bad))
-        if c.width is not None:
-            checks.append((f"octet_length({t}) > {c.width}", f"too_long:{c.name}", long_))
+        width = widths.get(c.name, c.width)
+        if width is not None:
+            checks.append((f"octet_length({t}) > {width}", f"too_long:{c.name}", long_))
         for cond, label, target in checks:
             target.append(f"CASE WHEN {cond} THEN '{label}' END")
         if checks:
@@ -97,7 +98,11 @@ def _check(staged: DataFrame, booleans: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def conform_bodies(
+    df: DataFrame,
+    aliases: Mapping[str, Sequence[str]] | None = None,
+    widths: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Classify each ``body`` and check it against the table, in one JSON parse.
 
     The object is parsed into just the events columns (and alias keys):
@@ -110,7 +115,7 @@ def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None =
     value); and the reason lists ``missing``, ``bad_types``, ``too_long`` and
     ``reasons``. ``reasons`` holds at most one reason per column, in column order:
     missing, else bad_type, else too_long. Rows that are no object get nulls and only
-    ``missing`` reasons.
+    ``missing`` reasons. ``widths`` replaces the greatest widths of some columns.
     """
     aliases = aliases or {}
     bool_keys = _bool_keys(aliases)
@@ -158,7 +163,7 @@ def conform_bodies(df: DataFrame, aliases: Mapping[str, Sequence[str]] | None =
             chain = F.when(present, value) if chain is None else chain.when(present, value)
         columns.append(chain.alias(f"_b_{n}"))
     staged = staged.select("*", *columns).drop("_rec")
-    checked = _check(staged, {n: F.col(f"_b_{n}") for n in bool_keys})
+    checked = _check(staged, {n: F.col(f"_b_{n}") for n in bool_keys}, widths or {})
     return checked.drop(*[f"_b_{n}" for n in bool_keys])
 
 

@@ -34,5 +34,6 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
-    """body, reasons and source_file of rejected elements."""
-    return checked.where(F.size("reasons") > 0).select("body", "reasons", "source_file")
+    """body, reasons, source_file and, if there is one, message_id of rejected elements."""
+    names = [c for c in ("body", "reasons", "source_file", "message_id") if c in checked.columns]
+    return checked.where(F.size("reasons") > 0).select(*names)

@@ -191,6 +191,41 @@ def load_audit(load_log: DataFrame, files: DataFrame) -> DataFrame:
     return runs.join(per_run, "load_id").select("load_id", "loaded_at", "files", "missing_files", "objects")
 
 
+# Bits of the filter that finds candidate ids: 16 MB in bitmaps of 4 KB, whatever the input.
+ID_BITS = 1 << 27
+
+
+def _id_bit(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(ID_BITS)) + 1
+
+
+def _possible_ids(ids: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct ``id`` of ``ids`` that may be in ``wanted``: all that are and a few others.
+
+    Each wanted id sets one bit. Only ids whose bit is set are shuffled."""
+    bits = wanted.groupBy(F.bitmap_bucket_number(_id_bit("id")).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(_id_bit("id"))).alias("bits")
+    )
+    at = F.bitmap_bit_position(_id_bit("id"))
+    byte = F.ascii(F.decode(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+    marked = ids.join(F.broadcast(bits), F.bitmap_bucket_number(_id_bit("id")) == F.col("bucket"))
+    return marked.where(F.getbit(byte, (at % 8).cast("int")) == 1).select("id").distinct()
+
+
+def missing_events(accepted: DataFrame, paths: DataFrame, events: DataFrame) -> DataFrame:
+    """Per file of ``paths``: its accepted rows (``source_file, id``), ``events``, and those
+    among them whose id is not in the events table, ``missing``."""
+    present = _possible_ids(events.select("id"), accepted).withColumn("_here", F.lit(True))
+    counts = (
+        accepted.join(present, "id", "left")
+        .groupBy(F.col("source_file").alias("path"))
+        .agg(F.count("*").alias("events"), F.count_if(F.col("_here").isNull()).alias("missing"))
+    )
+    return paths.join(counts, "path", "left").select(
+        "path", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("events", "missing")]
+    )
+
+
 def file_load_latency(load_log: DataFrame, files: DataFrame) -> DataFrame:
     """Per load run: logged files still present, and the least, mean and
     greatest delay in seconds from a file's upload to the run's commit."""

@@ -195,6 +195,32 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def registration_conversion(
+    events: DataFrame, first: str = "registration_initiated", then: str = "submission_success"
+) -> DataFrame:
+    """Per day and platform of devices' first ``first`` event: how many devices registered,
+    and how many of them have a ``then`` event at that time or later.
+
+    A device's rows are reduced to one per platform before the shuffle, so one that sends
+    a large share of all events costs no more than others."""
+    time = F.col("timestamp")
+    per_platform = (
+        events.where(F.col("event").isin(first, then))
+        .groupBy("anonymous_id", "context_device_type")
+        .agg(
+            F.min(F.when(F.col("event") == first, time)).alias("began"),
+            F.max(F.when(F.col("event") == then, time)).alias("last"),
+        )
+    )
+    start = F.when(F.col("began").isNotNull(), F.struct("began", F.col("context_device_type").alias("platform")))
+    devices = per_platform.groupBy("anonymous_id").agg(F.min(start).alias("start"), F.max("last").alias("last"))
+    return (
+        devices.where("start is not null")
+        .groupBy(F.date_format("start.began", "yyyy-MM-dd").alias("date"), "start.platform")
+        .agg(F.count("*").alias("registered"), F.count_if(F.col("last") >= F.col("start.began")).alias("submitted"))
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating
 # what the report queries return, for checking the Spark plans against.
 
@@ -286,3 +312,16 @@ FROM places p
 LEFT JOIN cells c ON (c.event, c.run_ts, c.date, c.platform) = (p.event, p.run_ts, p.date, p.platform)
 LEFT JOIN cells b ON (b.event, b.run_ts, b.date, b.platform) = (p.event, p.before, p.date, p.platform)
 """
+
+REGISTRATION_CONVERSION_SQL = """
+WITH began AS (
+    SELECT anonymous_id, "timestamp" AS began_at, context_device_type AS platform FROM app_events
+    WHERE event = 'registration_initiated'
+    QUALIFY row_number() OVER (PARTITION BY anonymous_id ORDER BY "timestamp", context_device_type) = 1
+)
+SELECT strftime(began_at, '%Y-%m-%d') AS date, platform, count(*) AS registered,
+       count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM app_events e WHERE e.anonymous_id = began.anonymous_id
+           AND e.event = 'submission_success' AND e."timestamp" >= began.began_at)) AS submitted
+FROM began GROUP BY ALL
+"""

@@ -80,6 +80,12 @@ def filter_event(spark: SparkSession, tables_dir: str, name: str = DEFAULT_EVENT
     return reports.filter_event(events, name)
 
 
+def registration_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that began a registration, by day and platform, and how many submitted later."""
+    (events,) = read_tables(spark, tables_dir, "app_events")
+    return reports.registration_conversion(events)
+
+
 def report_all_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts per platform for every event name present."""
     (events,) = read_tables(spark, tables_dir, "app_events")

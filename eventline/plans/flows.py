@@ -9,13 +9,15 @@ read back, so its result is what a downstream reader would see.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventline.functions import jsontext
 from eventline.operators import conform, load, messages, raw, reports
 from eventline.operators.ordering import cluster_by_time
-from eventline.plans import batch
+from eventline.operators.staging import stored
+from eventline.plans import batch, compact
 from eventline.plans import load as load_plans
 from eventline.plans.load import load_files, read_loaded
 from eventline.schema import EVENT_COLUMN_NAMES, TABLE_SCHEMA
@@ -92,6 +94,15 @@ def pending_accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.accepted_rows(load.checked_elements(raw.read_raw_elements(pending)))
 
 
+def verify_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many events of each loaded raw file are not in the events table."""
+    files, log, events = batch.read_tables(spark, tables_dir, "raw_files", "load_log", "app_events")
+    loaded = raw.loaded_files(files.select("path", "content"), log)
+    checked = load.checked_elements(raw.read_raw_elements(loaded))
+    accepted = stored(load.accepted_rows(checked).select("source_file", "id"), "loaded-ids")
+    return raw.missing_events(accepted, loaded.select("path"), events)
+
+
 def union_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events table after one more load of the pending files: both sides
     appended as they are, duplicates kept, columns matched by name."""
@@ -118,13 +129,36 @@ def remove_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_loaded(spark, store).select(*EVENT_COLUMN_NAMES)
 
 
-def load_messages_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream queue messages straight into the typed events table."""
+def _store_of_messages(spark: SparkSession, tables_dir: str) -> str:
     prepare_session(spark)
     root = new_run_dir(spark, "message-load")
     bus = read_table_stream(spark, tables_dir, "bus_messages")
     load_stream.start_message_load(bus, f"{root}/store", f"{root}/checkpoint").awaitTermination()
-    return read_loaded(spark, f"{root}/store").select(*EVENT_COLUMN_NAMES, "event_date")
+    return f"{root}/store"
+
+
+def compact_events_table(spark: SparkSession, tables_dir: str, rows_per_file: int = 100_000) -> DataFrame:
+    """The events table in as few files as hold each day, and what these are."""
+    store = stored_events(spark, tables_dir)
+    compact.compact_events(spark, store, rows_per_file)
+    return compact.days(spark, store)
+
+
+def load_messages_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream queue messages straight into the typed events table."""
+    return read_loaded(spark, _store_of_messages(spark, tables_dir)).select(*EVENT_COLUMN_NAMES, "event_date")
+
+
+# Time zone names may have 32 bytes where a replay has no other limits.
+WIDER_COLUMNS = {"context_timezone": 32}
+
+
+def replay_rejected_messages(
+    spark: SparkSession, tables_dir: str, widths: Mapping[str, int] = WIDER_COLUMNS
+) -> DataFrame:
+    """Load the queue's messages, raise the ``widths`` of some columns, and load those of the
+    rejected messages that now pass; returns these."""
+    return load_plans.replay_rejects(spark, _store_of_messages(spark, tables_dir), widths)
 
 
 def write_events_clustered(spark: SparkSession, tables_dir: str, load_id: int = 1) -> DataFrame:
@@ -172,12 +206,12 @@ def save_report_snapshot(
     out = store or f"{new_run_dir(spark, 'snapshots')}/report"
     sinks.write_report_snapshot(wide, out, run_ts)
     platforms = batch.platform_values(spark, tables_dir)
-    stored = spark.read.schema(
+    saved = spark.read.schema(
         "date string, "
         + ", ".join("`" + p.replace("`", "``") + "` bigint" for p in platforms)
         + ", event string, run_ts string"
     ).parquet(out)
-    return stored.where(F.col("run_ts") == run_ts).select(
+    return saved.where(F.col("run_ts") == run_ts).select(
         "event", "run_ts", "date", *[F.col("`" + p.replace("`", "``") + "`") for p in platforms]
     )
 

@@ -12,9 +12,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventline.operators import load, raw
+from eventline.functions import jsontext
+from eventline.operators import conform, load, raw
 from eventline.operators.staging import stored
-from eventline.schema import LOAD_LOG_SCHEMA
+from eventline.schema import EVENT_COLUMN_NAMES, LOAD_LOG_SCHEMA
 from eventline.sources import raw as raw_source, versions
 
 
@@ -43,12 +44,15 @@ def add_load(checked: DataFrame, paths: DataFrame, store: str, load_id: int) ->
     counts = checked.groupBy(F.col("source_file").alias("path")).agg(
         F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected")
     )
+    rejects = load.rejected_rows(checked)
+    if "message_id" not in rejects.columns:
+        rejects = rejects.withColumn("message_id", F.lit(None).cast("string"))
     log = paths.join(counts, "path", "left").select(
         "path", marked, F.current_timestamp().alias("loaded_at"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("accepted", "rejected")]
     )
     return [
         versions.add_files(load.accepted_rows(checked).select("*", marked), store, "events"),
-        versions.add_files(load.rejected_rows(checked).select("*", marked), store, "rejects"),
+        versions.add_files(rejects.select("*", marked), store, "rejects"),
         versions.add_files(log, store, "load_log"),
     ]
 
@@ -109,6 +113,49 @@ def rebuild_events(spark: SparkSession, files: DataFrame, store: str) -> int:
             continue
 
 
+def replay_rejects(spark: SparkSession, store: str, widths: Mapping[str, int]) -> DataFrame:
+    """Check rejected events again with new greatest widths of some columns, and load those
+    that pass. Returns them, with ``message_id`` and ``event_date``.
+
+    The accepted rows and the remaining rejects, with their new reasons, become one
+    version of the store, so an event can't be taken twice. What is no JSON object stays
+    rejected."""
+    while True:
+        base = versions.latest(spark, store)
+        files = versions.data_files(spark, store, base).where(F.col("table") == "rejects")
+        rejects = versions.read_files(spark, store, "rejects", files).drop("_metadata")
+        no_object = F.col("reasons")[0].isin(jsontext.MALFORMED, jsontext.NOT_OBJECT)
+        events = rejects.where(~no_object).select("message_id", "source_file", "body", F.col("load_id").alias("first_load"))
+        checked = stored(
+            conform.conform_bodies(events, widths=widths).select(
+                "message_id", "source_file", "body", "reasons", "first_load", *conform.typed_columns()
+            ),
+            "replayed",
+        )
+        passed = checked.where(F.size("reasons") == 0)
+        rows = conform.with_event_date(passed.select("message_id", *EVENT_COLUMN_NAMES, "source_file"))
+        if not passed.isEmpty():
+            load_id = versions.reserve_load_id(spark, store, next_load_id(read_log(spark, store, version=base)))
+            left = checked.where(F.size("reasons") > 0).withColumnRenamed("first_load", "load_id")
+            names = versions.SCHEMAS["rejects"].names
+            added = [
+                versions.add_files(rows.select("*", F.lit(load_id).cast("long").alias("load_id")), store, "events"),
+                versions.add_files(rejects.where(no_object).unionByName(left.select(*names)), store, "rejects"),
+                versions.add_files(
+                    spark.createDataFrame([(None, load_id)], "path string, load_id long").select(
+                        "*", F.current_timestamp().alias("loaded_at"), *[F.lit(0).cast("long").alias(c) for c in ("accepted", "rejected")]
+                    ),
+                    store,
+                    "load_log",
+                ),
+            ]
+            try:
+                versions.commit(spark, store, added, files)
+            except versions.Conflict:
+                continue
+        return rows.select("message_id", *EVENT_COLUMN_NAMES, "event_date")
+
+
 def remove_duplicates(spark: SparkSession, store: str) -> None:
     """Rewrite the events so that each id occurs once, in one commit.
 

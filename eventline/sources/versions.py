@@ -33,7 +33,7 @@ _LOAD_ID = T.StructField("load_id", T.LongType(), True)
 _COUNTS = [T.StructField(name, T.LongType(), True) for name in ("accepted", "rejected")]
 SCHEMAS = {
     "events": TABLE_SCHEMA,
-    "rejects": T.StructType([*REJECT_SCHEMA.fields, _LOAD_ID]),
+    "rejects": T.StructType([*REJECT_SCHEMA.fields, T.StructField("message_id", T.StringType(), True), _LOAD_ID]),
     "load_log": T.StructType([*LOAD_LOG_SCHEMA.fields, *_COUNTS]),
 }
 FILES_SCHEMA = "table string, path string, rows long, first_timestamp timestamp_ntz, last_timestamp timestamp_ntz"
@@ -94,13 +94,16 @@ def read(
     return read_files(spark, store, table, files).where(inside).select(*SCHEMAS[table].names)
 
 
-def add_files(df: DataFrame, store: str, table: str) -> str:
+def add_files(df: DataFrame, store: str, table: str, rows_per_file: int | None = None) -> str:
     """Write rows of ``table`` as new files, events by day and in order of time. Returns the
-    name of their manifest; nobody sees them until ``commit`` takes it."""
+    name of their manifest; nobody sees them until ``commit`` takes it. With
+    ``rows_per_file``, events are written as they are laid out, in files of so many rows."""
     spark, name = df.sparkSession, uuid.uuid4().hex
     schema, folder = SCHEMAS[table], f"{store}/{table}/write={name}"
     rows = df.select(*schema.names)
-    if table == "events":
+    if rows_per_file:
+        rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy("event_date").parquet(folder)
+    elif table == "events":
         cluster_by_time(rows, ["event_date"]).write.partitionBy("event_date").parquet(folder)
     else:
         rows.write.parquet(folder)
