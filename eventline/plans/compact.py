@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from eventline.operators.ordering import dense_sequence
 from eventline.operators.staging import stored
 from eventline.sources import versions
 
-_DAY = F.regexp_extract("path", "/event_date=([^/]*)/", 1)
+
+def _day() -> Column:
+    return F.regexp_extract("path", "/event_date=([^/]*)/", 1)
 
 
 def days(spark: SparkSession, store: str) -> DataFrame:
     """Per day of the events table its files and rows, with the first and last event time.
     Taken from the manifests; no data file is opened."""
     files = versions.data_files(spark, store).where(F.col("table") == "events")
-    return files.groupBy(_DAY.try_cast("date").alias("event_date")).agg(
+    return files.groupBy(_day().try_cast("date").alias("event_date")).agg(
         F.count("*").alias("files"),
         F.sum("rows").alias("rows"),
         F.min("first_timestamp").alias("first_timestamp"),
@@ -25,7 +27,7 @@ def days(spark: SparkSession, store: str) -> DataFrame:
 
 def scattered_files(files: DataFrame, rows_per_file: int) -> DataFrame:
     """The events files of days that could do with fewer files, or whose files overlap."""
-    events = files.where(F.col("table") == "events").withColumn("day", _DAY)
+    events = files.where(F.col("table") == "events").withColumn("day", _day())
     before = Window.partitionBy("day").orderBy("first_timestamp", "last_timestamp", "path")
     overlap = F.lag("last_timestamp").over(before) > F.col("first_timestamp")
     least = F.ceil(F.sum("rows") / rows_per_file)
@@ -50,7 +52,7 @@ def compact_events(spark: SparkSession, store: str, rows_per_file: int = 100_000
             return
         rows = versions.read_files(spark, store, "events", scattered).drop("_metadata")
         numbered = dense_sequence(rows, ["event_date", "timestamp"])
-        counts = scattered.groupBy(_DAY.try_cast("date").alias("day")).agg(F.sum("rows").alias("n"))
+        counts = scattered.groupBy(_day().try_cast("date").alias("day")).agg(F.sum("rows").alias("n"))
         earlier = F.coalesce(F.sum("n").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         starts = counts.select("day", earlier.alias("start"))
         cut = numbered.join(F.broadcast(starts), F.col("event_date").eqNullSafe(F.col("day"))).withColumn(
