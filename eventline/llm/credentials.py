@@ -148,14 +148,13 @@ def _unwrap(layer: _Layer) -> Iterator[_Layer]:
 
 
 def _unescaped(layer: _Layer, pattern: re.Pattern, per_byte: int, encoding: str, decode) -> Iterator[_Layer]:
-    """The whole layer with its escapes replaced, if there are any that decode.
+    """The whole layer with its escapes replaced, if there are any. Bytes that don't
+    decode become a character each, so that they hide nothing beside them.
     ``per_byte``: characters that an escape has for each byte."""
     parts, places, last = [], [], 0
+    errors = "surrogateescape" if encoding == "utf-8" else "surrogatepass"
     for match in pattern.finditer(layer.text):
-        try:
-            plain = decode(match[0]).decode(encoding)
-        except UnicodeDecodeError:
-            continue
+        plain = decode(match[0]).decode(encoding, errors)
         parts += [layer.text[last : match.start()], plain]
         last, before = match.end(), last
         if layer.block:
@@ -163,7 +162,7 @@ def _unescaped(layer: _Layer, pattern: re.Pattern, per_byte: int, encoding: str,
         places += [layer.place(i, i + 1) for i in range(before, match.start())]
         at = match.start()
         for char in plain:
-            size = per_byte * len(char.encode(encoding))
+            size = per_byte * len(char.encode(encoding, errors))
             places.append(layer.place(at, at + size))
             at += size
     if parts:

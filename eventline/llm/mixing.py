@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from eventline.llm.tables import read_text_table, stored
+from eventline.llm.tables import on_columns, read_text_table, stored
 
 WEIGHTS = (5, 2, 1)
 _STEEPEST = 60.0  # of all tilts but those of sources that give all they can
@@ -184,10 +184,15 @@ def with_copies(sized: DataFrame, cells: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame, most: int = 3) -> DataFrame:
     """The mix itself: each document as often as it is taken, all columns kept."""
-    sizes = stored(with_sizes(docs).select("doc_id", "source", "size"), "mixing")
+    texts = docs.select("doc_id", "source", "text")
+    sizes = stored(with_sizes(texts).select("doc_id", "source", "size"), "mixing")
     cells = copies_by_cell(sizes, source_targets(sizes, most), most)
-    taken = with_copies(with_sizes(docs), cells).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        taken = with_copies(with_sizes(rows), cells).where("copies > 0")
+        return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+
+    return on_columns(docs, ["doc_id", "source", "text"], repeated)
 
 
 def document_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

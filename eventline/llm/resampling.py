@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from eventline.llm.tables import read_text_table, small_batches, stored
+from eventline.llm.tables import on_columns, read_text_table, small_batches, stored
 
 BUCKETS = 1 << 18
 _REPEATED = BUCKETS  # one more bucket, for a word that follows itself
@@ -190,8 +190,8 @@ def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
     log_ratios, limit, _, least = _fit(docs, labels)
     if least == float("-inf"):
         return docs
-    draws = with_draws(with_weights(docs, log_ratios), limit)
-    return draws.where(F.col("draw") >= least).select(*docs.columns)
+    draws = lambda rows: with_draws(with_weights(rows, log_ratios), limit)
+    return on_columns(docs, ["doc_id", "text"], lambda rows: draws(rows).where(F.col("draw") >= least))
 
 
 def _fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Limit, DataFrame, float]:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventline.llm.components import connected_components
-from eventline.llm.tables import read_text_table, small_batches, stored
+from eventline.llm.tables import on_columns, read_text_table, small_batches, stored
 
 BITS = 64
 PIVOTS = np.array([xxhash.xxh64_intdigest(b"pivot %d" % i) for i in range(24)], dtype=np.uint64)
@@ -217,7 +217,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     # Repeated rows have both in common; one of them stays.
-    return docs.join(chosen, same).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    keep = lambda rows: rows.join(chosen, same).dropDuplicates(["_id", "_hash"])
+    return on_columns(docs, ["doc_id", "text"], keep)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventline.operators.staging import stored
 
-__all__ = ["read_text_table", "small_batches", "stored"]
+__all__ = ["on_columns", "read_text_table", "small_batches", "stored"]
 
 
 def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,14 @@ def small_batches(batch: pa.RecordBatch, text: str, max_bytes: int = 4 << 20) ->
         size += length
     if batch.num_rows > start:
         yield batch.slice(start)
+
+
+def on_columns(docs: DataFrame, needed: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` done on ``docs``, with all columns of ``docs`` in the result.
+
+    ``work`` sees the columns ``needed`` and one more, ``_others``, which holds the rest: so
+    it may name its own columns as it likes."""
+    others = {name: f"c{i}" for i, name in enumerate(c for c in docs.columns if c not in needed)}
+    packed = F.struct(F.lit(0).alias("c"), *[F.col(f"`{name}`").alias(place) for name, place in others.items()])
+    done = work(docs.select(*needed, packed.alias("_others")))
+    return done.select(*[F.col(f"_others.{others[c]}").alias(c) if c in others else c for c in docs.columns])

@@ -89,7 +89,7 @@ def test_vectors_without_rows_or_of_odd_lengths(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert centroids.cluster_vectors(nothing).count() == 0
     assert vector_codes.compress_vectors(nothing).count() == 0
-    odd = [(1, [1.0] * 32, 1, ""), (2, [2.0] * 32, 1, ""), (3, [1.0], 1, ""), (4, [], 1, ""), (None, [3.0] * 32, 1, "")]
+    odd = [(1, [1.0] * 32, 1, ""), (2, [2.0] * 32, 1, ""), (3, [1.0], 1, ""), (4, [], 1, ""), (None, [2.0] * 32, 1, "")]
     odd = spark.createDataFrame(odd, SCHEMA)
     assert centroids.cluster_vectors(odd).count() == 0
     codes = {r.vec_id: (r.code, r.error) for r in vector_codes.compress_vectors(odd).collect()}
