@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -238,19 +237,8 @@ def busiest_device_by_day(events: DataFrame) -> DataFrame:
 ZERO_WIDTH = "\u200b\u200c\u200d\ufeff"
 
 
-def normalize_name(name: str | None, zero_width: str = ZERO_WIDTH) -> str | None:
-    """NFKC-normalize, lower-case and strip white space and zero-width marks."""
-    if name is None:
-        return None
-    text = unicodedata.normalize("NFKC", name).lower()
-    previous = None
-    while previous != text:
-        previous = text
-        text = text.strip().strip(zero_width)
-    return text
-
-
 def _normalized_names_udf():
+    """NFKC-normalized names in lower case, without white space and zero-width marks around."""
     # Built in a closure so the function travels to the executors by value and
     # needs no copy of this package on the Python workers.
     zero_width = ZERO_WIDTH

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventline.functions import jsontext
-from eventline.operators import conform, load, messages, raw, reports
+from eventline.operators import conform, load, raw, reports
 from eventline.operators.ordering import cluster_by_time
 from eventline.operators.staging import stored
 from eventline.plans import batch, compact

@@ -115,3 +115,10 @@ def test_localized_device_times_match_zoneinfo(spark, data_root):
         instant = dt.datetime.strptime(utc[r.id], "%Y-%m-%d %H:%M:%S.%f").replace(tzinfo=dt.timezone.utc)
         local = instant.astimezone(berlin)
         assert r.original_local == local.strftime("%Y-%m-%d %H:%M:%S.%f%z")
+
+
+def test_shifted_times_move_back(spark):
+    rows = [(dt.datetime(2026, 3, 1), 1), (dt.datetime(2026, 3, 1), -86_400_000_000), (None, 5), (dt.datetime(2026, 3, 1), None)]
+    table = spark.createDataFrame(rows, "t timestamp_ntz, micros long")
+    found = [r[0] for r in table.select(clocks.shift(F.col("t"), F.col("micros"))).collect()]
+    assert found == [t and m and t - dt.timedelta(microseconds=m) for t, m in rows]

@@ -1,6 +1,7 @@
 """Replayed rejects, lost events and registrations against plain rules."""
 
 import collections
+import unicodedata
 
 import duckdb
 from pyspark.sql import functions as F
@@ -64,3 +65,19 @@ def test_texts_keep_rare_characters(spark):
 
     (row,) = messages.decode_messages(frame).collect()
     assert row.fields["id"] == "A﷐B" and row.fields["ratio"] == "1.10"
+
+
+def test_uncatalogued_names_match_plain_rules(spark, tables_dir):
+    def plain(name):
+        text, before = unicodedata.normalize("NFKC", name).lower(), None
+        while text != before:
+            text, before = text.strip().strip("\u200b\u200c\u200d\ufeff"), text
+        return text
+
+    events, names = batch.read_tables(spark, tables_dir, "app_events", "event_names")
+    catalog = {r.event for r in names.collect()}
+    meant = {plain(name): name for name in sorted(catalog, reverse=True)}
+    counts = collections.Counter(r.event for r in events.select("event").collect() if r.event not in catalog)
+    want = {name: (n, meant.get(plain(name))) for name, n in counts.items()}
+    found = batch.uncatalogued_event_names(spark, tables_dir).collect()
+    assert {r.event: (r.rows, r.catalog_event) for r in found} == want and len(found) == len(want)
