@@ -115,6 +115,32 @@ def label_mismatches(events: DataFrame, event_names: DataFrame, platforms: DataF
     )
 
 
+def repair_labels(events: DataFrame, event_names: DataFrame, platforms: DataFrame) -> DataFrame:
+    """``events`` with misspelt event names and platforms replaced by the catalog's, and
+    with the display text and OS name that belong to them.
+
+    A name is misspelt if it equals one in the catalog but for case, compatibility forms,
+    or white space and zero-width marks around it. Unknown names keep all their labels."""
+    as_names = lambda df, column: df.select(F.col(column).alias("event"))
+    repaired = events
+    for column, known in (
+        ("event", uncatalogued_event_names(events, event_names)),
+        ("context_device_type", uncatalogued_event_names(as_names(events, "context_device_type"), as_names(platforms, "platform"))),
+    ):
+        right = known.where("catalog_event is not null").select(F.col("event").alias(column), "catalog_event")
+        repaired = repaired.join(broadcast_if_small(right), column, "left").withColumn(
+            column, F.coalesce("catalog_event", column)
+        )
+        repaired = repaired.drop("catalog_event")
+    labelled = lookup_labels(repaired, event_names, platforms).withColumns(
+        {
+            "event_text": F.coalesce("expected_event_text", "event_text"),
+            "context_os_name": F.coalesce("expected_os_name", "context_os_name"),
+        }
+    )
+    return labelled.select(*events.columns)
+
+
 def late_arrivals_by_day(events: DataFrame) -> DataFrame:
     """Per UTC event day: rows, rows received on a later day, greatest lag in days."""
     day = clocks.utc_day(F.col("timestamp"))

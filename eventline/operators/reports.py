@@ -221,6 +221,37 @@ def registration_conversion(
     )
 
 
+def device_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each device: stretches without a pause of more than ``gap_minutes``.
+
+    Events within one fixed window of that length always share a session. So each window
+    is first reduced to its first and last time, and only these are put in order: a device
+    costs by the time it was in use, not by its events. ``events`` counts distinct ids."""
+    span = F.window("timestamp", f"{gap_minutes} minutes")["start"].alias("span")
+    rows = events.select("anonymous_id", "id", "timestamp", span)
+    spans = rows.groupBy("anonymous_id", "span").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    in_order = Window.partitionBy("anonymous_id").orderBy("span")
+    pause = F.make_dt_interval(mins=F.lit(gap_minutes))
+    begins = F.coalesce(F.col("first") > F.lag("last").over(in_order) + pause, F.lit(True))
+    session = Window.partitionBy("anonymous_id", "session")
+    sessions = (
+        spans.withColumn("begins", begins)
+        .withColumn("session", F.count_if("begins").over(in_order))
+        .select(
+            "anonymous_id",
+            "span",
+            F.min("first").over(session).alias("started_at"),
+            F.max("last").over(session).alias("ended_at"),
+        )
+    )
+    return (
+        rows.select("anonymous_id", "span", "id")
+        .join(sessions, ["anonymous_id", "span"])
+        .groupBy("anonymous_id", "started_at", "ended_at")
+        .agg(F.count_distinct("id").alias("events"))
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating
 # what the report queries return, for checking the Spark plans against.
 
@@ -325,3 +356,16 @@ SELECT strftime(began_at, '%Y-%m-%d') AS date, platform, count(*) AS registered,
            AND e.event = 'submission_success' AND e."timestamp" >= began.began_at)) AS submitted
 FROM began GROUP BY ALL
 """
+
+DEVICE_SESSIONS_SQL = """
+WITH marked AS (
+    SELECT anonymous_id, id, "timestamp" AS moment,
+           coalesce("timestamp" > lag("timestamp") OVER device + INTERVAL 30 MINUTE, true) AS begins
+    FROM app_events WINDOW device AS (PARTITION BY anonymous_id ORDER BY "timestamp")
+),
+numbered AS (
+    SELECT *, sum(begins::int) OVER (PARTITION BY anonymous_id ORDER BY moment) AS session FROM marked
+)
+SELECT anonymous_id, min(moment) AS started_at, max(moment) AS ended_at, count(DISTINCT id) AS events
+FROM numbered GROUP BY anonymous_id, session
+"""

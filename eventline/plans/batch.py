@@ -86,6 +86,12 @@ def registration_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.registration_conversion(events)
 
 
+def device_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of app use per device, with start, end and number of events."""
+    (events,) = read_tables(spark, tables_dir, "app_events")
+    return reports.device_sessions(events, gap_minutes)
+
+
 def report_all_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts per platform for every event name present."""
     (events,) = read_tables(spark, tables_dir, "app_events")

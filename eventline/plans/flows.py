@@ -129,6 +129,41 @@ def remove_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_loaded(spark, store).select(*EVENT_COLUMN_NAMES)
 
 
+def repair_event_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events table after misspelt names and labels were put right."""
+    event_names, platforms = batch.read_tables(spark, tables_dir, "event_names", "platforms")
+    store = stored_events(spark, tables_dir)
+    load_plans.repair_labels(spark, store, event_names, platforms)
+    return read_loaded(spark, store).select(*EVENT_COLUMN_NAMES)
+
+
+def stored_loads(spark: SparkSession, tables_dir: str) -> str:
+    """A new store with what the logged loads took from the raw files that still exist. A
+    file that two loads took has its rows twice."""
+    files, log = batch.read_tables(spark, tables_dir, "raw_files", "load_log")
+    store = new_run_dir(spark, "store")
+    log = log.join(files.select("path"), "path", "left_semi")
+    checked = load.checked_elements(raw.read_raw_elements(raw.loaded_files(files.select("path", "content"), log)))
+    loads = log.select(F.col("path").alias("source_file"), "load_id").distinct()
+    entries = log.select("*", *[F.lit(None).cast("long").alias(c) for c in ("accepted", "rejected")])
+    added = [
+        versions.add_files(load.accepted_rows(checked).join(loads, "source_file"), store, "events"),
+        versions.add_files(entries, store, "load_log"),
+    ]
+    versions.commit(spark, store, added)
+    return store
+
+
+def undo_load_run(spark: SparkSession, tables_dir: str, load_id: int | None = None) -> DataFrame:
+    """The events table after one load was undone, by default the latest."""
+    store = stored_loads(spark, tables_dir)
+    if load_id is None:
+        load_id = load_plans.latest_load(versions.read(spark, store, "load_log"))
+    if load_id is not None:
+        load_plans.undo_load(spark, store, load_id)
+    return read_loaded(spark, store).select(*EVENT_COLUMN_NAMES, "event_date", "source_file", "load_id")
+
+
 def _store_of_messages(spark: SparkSession, tables_dir: str) -> str:
     prepare_session(spark)
     root = new_run_dir(spark, "message-load")

@@ -9,11 +9,12 @@ logged one of the files meanwhile, this one starts again with what is left.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventline.functions import jsontext
-from eventline.operators import conform, load, raw
+from eventline.operators import conform, load, quality, raw
 from eventline.operators.staging import stored
 from eventline.schema import EVENT_COLUMN_NAMES, LOAD_LOG_SCHEMA
 from eventline.sources import raw as raw_source, versions
@@ -183,6 +184,71 @@ def remove_duplicates(spark: SparkSession, store: str) -> None:
             continue
 
 
+def latest_load(log: DataFrame) -> int | None:
+    """The load that was logged last; the greatest id if several were at that time."""
+    last = log.agg(F.max(F.struct("loaded_at", "load_id")).alias("last")).first()["last"]
+    return last and last["load_id"]
+
+
+def undo_load(spark: SparkSession, store: str, load_id: int) -> None:
+    """Take the rows, rejects and log entries of one load out of the store, in one commit,
+    so that its files are pending again. An unknown load changes nothing.
+
+    Only files that hold rows of the load are written again, without them; a load that was
+    never merged with others has files of its own, which are just no longer listed. The
+    replay of rejected messages has no files to load again and can't be undone."""
+    while True:
+        base = versions.latest(spark, store)
+        files = versions.data_files(spark, store, base)
+        log = versions.read(spark, store, "load_log", base).where(F.col("load_id") == load_id)
+        if log.isEmpty():
+            return
+        if not log.where("path is null").isEmpty():
+            raise ValueError(f"load {load_id} replayed rejected messages and can't be undone")
+        affected, added = [], []
+        for table, schema in versions.SCHEMAS.items():
+            if files.where(F.col("table") == table).isEmpty():
+                continue
+            rows = versions.read_files(spark, store, table, files)
+            name = F.regexp_extract("_metadata.file_path", f"/({table}/write=.*)$", 1)
+            holding = rows.where(F.col("load_id") == load_id).select(name.alias("path")).distinct()
+            found = stored(files.join(holding, "path", "left_semi"), "affected")
+            others = versions.read_files(spark, store, table, found).where(~F.col("load_id").eqNullSafe(load_id))
+            if not others.isEmpty():
+                added.append(versions.add_files(others.select(*schema.names), store, table))
+            affected.append(found)
+        try:
+            versions.commit(spark, store, added, reduce(DataFrame.unionByName, affected))
+            return
+        except versions.Conflict:
+            continue
+
+
+def repair_labels(spark: SparkSession, store: str, event_names: DataFrame, platforms: DataFrame) -> None:
+    """Put misspelt names and labels right in the events table, in one commit. Only files
+    that hold such rows are written again."""
+    while True:
+        files = versions.data_files(spark, store).where(F.col("table") == "events")
+        if files.isEmpty():
+            return
+        columns = versions.SCHEMAS["events"].names
+        labels = ["event", "event_text", "context_device_type", "context_os_name"]
+        path = F.regexp_extract("_metadata.file_path", "/(events/write=.*)$", 1).alias("path")
+        stored_labels = F.struct(*labels).alias("stored")
+        seen = versions.read_files(spark, store, "events", files).select(path, *labels, stored_labels)
+        wrong = quality.repair_labels(seen, event_names, platforms).where(~F.struct(*labels).eqNullSafe(F.col("stored")))
+        affected = stored(files.join(wrong.select("path").distinct(), "path", "left_semi"), "affected")
+        if affected.isEmpty():
+            return
+        rows = versions.read_files(spark, store, "events", affected).select(*columns)
+        added = versions.add_files(quality.repair_labels(rows, event_names, platforms), store, "events")
+        try:
+            versions.commit(spark, store, [added], affected)
+            return
+        except versions.Conflict:
+            continue
+
+
 def archive_loaded_files(spark: SparkSession, landing: str, store: str, archive_dir: str) -> DataFrame:
     """Move every file of the folder ``landing`` that a committed load has logged to
     ``archive_dir/<path>``; the others stay. Safe to run again. Returns the moved files

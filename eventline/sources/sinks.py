@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    p, fs = _hadoop_path(spark, folder)
+    fs.delete(p, True)
+
+
 def write_events_table(events: DataFrame, path: str, load_id: int) -> None:
     """Write one load into the events table, partitioned by event date and load.
 

@@ -146,8 +146,32 @@ def test_report_refresh_counts_late_rows(spark, tmp_path, data_root):
     got = sorted(tuple(r) for r in report_stream.read_report(spark, str(tmp_path / "r")).collect())
     want = sorted(tuple(r) for r in reports.event_report(events, names).collect())
     assert got == want
-    wide = spark.read.parquet(str(tmp_path / "w")).where("batch_id = 1").count()
-    assert wide > 0
+    wide = report_stream.read_wide_report(spark, str(tmp_path / "w"), ["android", "ios"])
+    assert list(map(tuple, wide.collect())) == list(map(tuple, reports.wide_report(events, names, ["android", "ios"]).collect()))
+
+
+def test_report_triggers_write_changed_cells_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_stream, "TRIGGERS_PER_BASE", 3)
+    report, wide = str(tmp_path / "r"), str(tmp_path / "w")
+    write = report_stream._ReportWriter(report, wide, ["android", "ios"])
+    cells = lambda *rows: spark.createDataFrame(list(rows), report_stream.REPORT_SCHEMA)
+    rows_of = lambda trigger: spark.read.parquet(report).where(f"batch_id = {trigger}").count()
+    write(cells(("e", "2026-03-01", "ios", 1), ("e", "2026-03-01", "android", 4), ("e", "2026-03-02", "ios", 2)), 0)
+    write(cells(("e", "2026-03-01", "ios", 5)), 1)
+    write(cells(("e", "2026-03-01", "ios", 5)), 1)  # replayed after a failure
+    assert (rows_of(0), rows_of(1)) == (3, 1)
+    read = lambda: sorted(map(tuple, report_stream.read_report(spark, report).collect()))
+    assert read() == [("e", "2026-03-01", "android", 4), ("e", "2026-03-01", "ios", 5), ("e", "2026-03-02", "ios", 2)]
+    assert [tuple(r) for r in report_stream.read_wide_report(spark, wide, ["android", "ios"]).collect()] == [
+        ("e", "2026-03-01", 4, 5),
+        ("e", "2026-03-02", None, 2),
+    ]
+    write(cells(), 2)
+    for trigger in range(3, 10):
+        write(cells(("e", "2026-03-02", "ios", trigger)), trigger)
+    assert read()[-1] == ("e", "2026-03-02", "ios", 9) and len(read()) == 3
+    # Every third trigger writes the whole report; of these, two are kept.
+    assert sorted(n for n in os.listdir(report) if n.startswith("base=")) == ["base=6", "base=9"]
 
 
 def test_new_checkpoint_over_loaded_table_is_refused(spark, tmp_path):
