@@ -2,9 +2,10 @@
 
 Every run of three words in a text is looked up among those of the known notices.
 A hit at word ``p`` of the text and word ``q`` of a notice votes for the notice
-starting at ``p - q``, its diagonal. Votes only propose places: there the text is
-compared with the notice word by word. Some words must be there or must not, as one
-word makes another licence.
+starting at ``p - q``, its diagonal. Votes are counted by diagonal, together with its
+neighbours, as words left out or added shift a notice. Where enough of them meet, the
+text is compared with the notice word by word. Some words must be there or must not, as
+one word makes another licence.
 """
 
 from __future__ import annotations
@@ -93,9 +94,17 @@ def _known_grams(spark: SparkSession, known: list[tuple[str, str, bool]]) -> Dat
     return table.select("*", F.posexplode(_grams(F.col("known"))).alias("at", "known_gram"))
 
 
-def _as_letters(words: Column, known: Column) -> Column:
-    """A letter for each word, by its place in ``known``; "@" for all others."""
-    return F.array_join(F.transform(words, lambda w: F.char(F.array_position(known, w) + 64)), "")
+def _as_letters(words: Column, known: Column, most: int) -> Column:
+    """A character for each word, by its place in ``known``, which has up to ``most``
+    words; "@" for all others."""
+    letters = F.lit("".join(map(chr, range(64, 65 + most))))
+    return F.array_join(F.transform(words, lambda w: letters.substr(F.array_position(known, w) + 1, F.lit(1))), "")
+
+
+def _least_votes(size: Column, least: float) -> Column:
+    """So many word runs of a notice remain if no more words differ than ``least`` allows."""
+    wrong = F.floor((1 - least) * size + 1e-9)
+    return F.greatest(size - (GRAM_WORDS - 1) - GRAM_WORDS * wrong, F.lit(1))
 
 
 def license_spans(
@@ -116,7 +125,8 @@ def license_spans(
     known = [(*p, True) for p in phrases] + [(*n, False) for n in notices]
     lists = [re.findall(_WORD, text.lower()) for _, text, _ in known]
     runs = {" ".join(w[i : i + GRAM_WORDS]) for w in lists for i in range(len(w) - GRAM_WORDS + 1)}
-    reach = max(map(len, lists), default=0) + shift + max(rule[3] for rule in RULES.values())
+    most = max(map(len, lists), default=0)
+    reach = most + shift + max(rule[3] for rule in RULES.values())
     words = F.col("words")
     numbered = F.transform(_grams(words), lambda g, i: F.struct(i.alias("position"), g.alias("gram")))
     hits = F.filter(numbered, lambda h: h["gram"].isin(sorted(runs)))
@@ -132,11 +142,11 @@ def license_spans(
     )
     start = F.greatest(F.col("position") - F.col("at"), F.lit(0))
     size = F.size("known")
-    rest = F.slice("around", F.col("start") - F.col("first") + 1, F.lit(2 * reach))
+    rest = F.slice("around", F.col("start") - F.col("first") + 1, size + shift + F.col("after"))
     letters = lambda length: F.col("letters").substr(F.lit(1), length)
     lengths = F.sequence(F.greatest(size - shift, F.lit(1)), size + shift)
     compared = lambda n: F.struct(
-        F.levenshtein(letters(n), _as_letters(F.col("known"), F.col("known"))).alias("wrong"),
+        F.levenshtein(letters(n), _as_letters(F.col("known"), F.col("known"), most)).alias("wrong"),
         F.abs(n - size).alias("longer"),
         F.least(n, F.size("rest")).alias("length"),
     )
@@ -148,18 +158,27 @@ def license_spans(
         & ~F.arrays_overlap("barred", beyond)
     )
     keys = ["doc_id", "text_hash", "notice", "label", "exact"]
-    places = (
+    in_order = Window.partitionBy("doc_id", "text_hash", "notice").orderBy("start")
+    # Every word that is left out or added moves what follows to the next diagonal.
+    drift = int((1 - least) * most) + 1
+    # All votes of a diagonal have the same words from its start on.
+    votes = (
         found.join(F.broadcast(_known_grams(docs.sparkSession, known)), F.col("gram") == F.col("known_gram"))
         .withColumn("start", start)
         .withColumn("rest", rest)
-        .withColumn("letters", _as_letters(F.col("rest"), F.col("known")))
+        .groupBy(*keys, "start", "rest", "known", "after", "needed", "one_of", "barred")
+        .agg(F.count("*").alias("votes"))
+        .withColumn("votes", F.sum("votes").over(in_order.rangeBetween(-drift, drift)))
+    )
+    places = (
+        votes.where(F.col("votes") >= _least_votes(size, least))
+        .withColumn("letters", _as_letters(F.col("rest"), F.col("known"), most))
         .withColumn("best", F.array_min(F.transform(lengths, compared)))
         .withColumn("score", 1 - F.col("best.wrong") / size)
         .where((F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(least)) & keeps_rules)
         .groupBy(*keys, "start")
         .agg(F.max("score").alias("score"), F.max(F.col("start") + F.col("best.length")).alias("end"))
     )
-    in_order = Window.partitionBy("doc_id", "text_hash", "notice").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(in_order) > shift)
     return (
         places.withColumn("place", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(in_order))

@@ -4,6 +4,9 @@ Very common words (anchors) occur all over running text, and hardly in menus or
 lists. Each anchor with the next content words after it is one signature; the set
 of a document's signatures is its fingerprint. Two fingerprints are as alike as
 their sets overlap (Jaccard).
+
+Texts in other languages have anchors too, as every content word of a fixed hash
+class is one. So a few words more or less change a few signatures in any text.
 """
 
 from __future__ import annotations
@@ -28,8 +31,8 @@ ANCHORS = frozenset(
     al como con de del el ella las los no para por se su una y
     """.split()
 )
-# Running text in these languages has no stretch of so many words without an anchor.
-_BARE_WORDS = 40
+# One in so many different content words is an anchor as well.
+_CONTENT_ANCHORS = 4
 _WORDS = re.compile(r"\w+")
 _ANCHOR_BIT = np.uint64(1 << 63)
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -54,30 +57,22 @@ def _remember(part: str) -> bytes:
 
 def signatures(text: str, chain: int = 2) -> np.ndarray:
     """The fingerprint: sorted distinct 32-bit hashes of an anchor and the ``chain``
-    content words after it.
+    content words after it, or fewer at the end of the text.
 
-    Long stretches without anchors, as in other languages, use all their words as
-    anchors and content alike (the last ones with fewer words after them). So does a
-    text without any signature, so only one without words has an empty fingerprint.
+    The first word counts as an anchor, so only a text without words has an empty
+    fingerprint.
     """
     get = _memo.get
     packed = [_remember(p) if (known := get(p)) is None else known for p in text.split()]
     words = np.frombuffer(b"".join(packed), dtype="<u8")
-    anchor = words >= _ANCHOR_BIT
-    content, at = np.nonzero(~anchor)[0], np.nonzero(anchor)[0]
-    first = np.searchsorted(content, at)
-    whole = first + chain <= len(content)
-    edges = np.concatenate([[-1], at, [len(words)]])
-    steps = np.diff(edges)
-    bare = np.repeat(steps > _BARE_WORDS, steps)[1:] & ~anchor
-    at, first = at[whole], first[whole]
-    if not len(at) and not bare.any():
-        bare[:] = True
-    ended = np.concatenate([words, np.zeros(chain, dtype=np.uint64)])
-    alone = np.nonzero(bare)[0]
-    links = [np.concatenate([words[at], words[alone]])]
-    links += [np.concatenate([words[content[first + i]], ended[alone + i + 1]]) for i in range(chain)]
-    mixed = np.zeros(len(links[0]), dtype=np.uint64)
+    common = words >= _ANCHOR_BIT
+    anchor = common | (words % np.uint64(_CONTENT_ANCHORS) == 0)
+    anchor[:1] = True
+    at, content = np.nonzero(anchor)[0], np.nonzero(~common)[0]
+    following = np.concatenate([words[content], np.zeros(chain, dtype=np.uint64)])
+    first = np.searchsorted(content, at, side="right")
+    links = [words[at], *(following[first + i] for i in range(chain))]
+    mixed = np.zeros(len(at), dtype=np.uint64)
     for i, link in enumerate(links):
         mixed = (mixed ^ link) * _MIX[i % 3]
         mixed ^= mixed >> np.uint64(29)

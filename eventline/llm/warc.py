@@ -25,6 +25,7 @@ from eventline.session import new_run_dir
 
 _END = b"\r\n\r\n"
 _ID = "urn:page:"
+_PAGE_ID = re.compile(rf"<?{_ID}(-?\d+)>?")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVE_BYTES = 256 << 20
 
@@ -78,25 +79,47 @@ def read_records(archive: BinaryIO, chunk_bytes: int = 1 << 18) -> Iterator[Reco
         data = data or archive.read(chunk_bytes)
 
 
-def _headers(lines: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in lines.decode().split("\r\n")[1:])
+class _Headers(dict):
+    """Header values by name, in either case."""
+
+    def get(self, name: str, default: str | None = None) -> str | None:
+        return super().get(name.lower(), default)
+
+
+def _headers(lines: bytes) -> _Headers:
+    """The headers after a first line; lines that begin with white space go on the one before."""
+    whole = re.sub(r"\r?\n[ \t]+", " ", lines.decode(errors="replace"))
+    pairs = (line.partition(":") for line in whole.splitlines()[1:])
+    return _Headers({name.strip().lower(): value.strip() for name, colon, value in pairs if colon})
+
+
+def _matches(stated: str | None, content: bytes) -> bool:
+    """Whether a stated digest is right; digests of other kinds than SHA-1 count as right."""
+    kind, _, value = (stated or "").partition(":")
+    if kind.lower() != "sha1":
+        return True
+    return value.upper() == digest(content) or value.lower() == hashlib.sha1(content).hexdigest()
 
 
 def _parsed(record: bytes) -> Record:
     head, _, rest = record.partition(_END)
     headers = _headers(head)
-    size = int(headers["Content-Length"])
-    content = rest[:size]
+    name, size = headers.get("WARC-Record-ID"), int(headers.get("Content-Length", "-1"))
+    content = rest[: max(size, 0)]
     if len(content) != size or rest[size:] != _END:
-        raise ValueError(f"wrong length of record {headers['WARC-Record-ID']}")
-    http, _, payload = content.partition(_END)
-    checks = [("WARC-Block-Digest", content)]
-    if headers["WARC-Type"] == "response":
-        checks.append(("WARC-Payload-Digest", payload))
-    for name, value in checks:
-        if headers[name] != "sha1:" + digest(value):
-            raise ValueError(f"{name} of record {headers['WARC-Record-ID']} doesn't match")
-    return Record(headers, _headers(http), payload)
+        raise ValueError(f"wrong length of record {name}")
+    http, payload = b"", content
+    if headers.get("Content-Type", "").lower().startswith("application/http"):
+        http, _, payload = content.partition(_END)
+    http_headers = _headers(http)
+    if not _matches(headers.get("WARC-Block-Digest"), content):
+        raise ValueError(f"the block digest of record {name} doesn't match")
+    # A revisit leaves its payload out, and of a payload sent in chunks, tools take the
+    # digest before or after joining them.
+    whole = headers.get("WARC-Type") != "revisit" and not http_headers.get("Transfer-Encoding")
+    if whole and not _matches(headers.get("WARC-Payload-Digest"), payload):
+        raise ValueError(f"the payload digest of record {name} doesn't match")
+    return Record(headers, http_headers, payload)
 
 
 def with_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
@@ -150,13 +173,18 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """All records of the archives at ``path``: ``page_id, url, record_type,
-    refers_to, payload_bytes, payload_digest, payload`` (null for a revisit)."""
+    refers_to, payload_bytes, payload_digest, payload`` (null for a revisit), and
+    ``record_id, refers_to_record`` as the archive has them.
+
+    Archives of other tools are read as well. Their records have no ``page_id``; what a
+    revisit doesn't state of its payload is null. Records of all types are returned."""
     schema = (
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-        "payload_digest string, payload binary"
+        "payload_digest string, payload binary, record_id string, refers_to_record string"
     )
     names = [field.split()[0] for field in schema.split(", ")]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    kinds += [pa.string(), pa.string()]
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*rows)) or [[] for _ in names]
@@ -180,18 +208,26 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return archives.repartition(count).mapInArrow(read, schema)
 
 
+def _page_id(record_id: str | None) -> int | None:
+    found = _PAGE_ID.fullmatch(record_id or "")
+    return int(found[1]) if found else None
+
+
 def _as_row(record: Record) -> tuple:
-    number = lambda name: int(record.headers.get(name, "").strip("<>").removeprefix(_ID) or -1)
-    page_id, refers_to = number("WARC-Record-ID"), number("WARC-Refers-To")
-    kind = record.headers["WARC-Type"]
+    get = record.headers.get
+    kind, stated = get("WARC-Type"), get("WARC-Payload-Digest")
+    revisit = kind == "revisit"
+    size = record.http_headers.get("Content-Length") if revisit else len(record.payload)
     return (
-        None if page_id == -1 else page_id,
-        record.headers.get("WARC-Target-URI"),
+        _page_id(get("WARC-Record-ID")),
+        get("WARC-Target-URI"),
         kind,
-        None if refers_to == -1 else refers_to,
-        int(record.http_headers["Content-Length"]),
-        record.headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-        record.payload if kind == "response" else None,
+        _page_id(get("WARC-Refers-To")),
+        None if size is None else int(size),
+        (stated and stated.partition(":")[2]) if revisit else digest(record.payload),
+        None if revisit else record.payload,
+        get("WARC-Record-ID"),
+        get("WARC-Refers-To"),
     )
 
 

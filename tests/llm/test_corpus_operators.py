@@ -1,5 +1,6 @@
 """Duplicates, neighbours, quality, mixing, archives and the whole pipeline."""
 
+import gzip
 import io
 import os
 from collections import Counter, defaultdict
@@ -176,6 +177,32 @@ def test_damaged_archives_are_refused():
         list(warc.read_records(io.BytesIO(record[:-9])))
 
 
+def test_archives_of_other_tools(spark, tmp_path):
+    # Made up for the test: no digests, other ids, lower-case names, folded lines.
+    page = b"HTTP/1.1 200 OK\r\nServer: a\r\n b\r\n\r\nhello"
+    records = [
+        (b"WARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: application/warc-fields", b"software: x\r\n"),
+        (b"warc-type:response\r\nwarc-record-id:<urn:uuid:2>\r\ncontent-type:application/http; msgtype=response", page),
+        (b"WARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:3>\r\nWARC-Refers-To: <urn:uuid:2>\r\nContent-Type: application/http", b""),
+        (b"WARC-Type: resource\r\nWARC-Record-ID: <urn:page:-1>\r\nWARC-Payload-Digest: md5:00", b"x"),
+    ]
+    path = tmp_path / "other.warc.gz"
+    path.write_bytes(
+        b"".join(
+            gzip.compress(b"WARC/1.0\r\n%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (head, len(body), body))
+            for head, body in records
+        )
+    )
+    rows = warc.read_archives(spark.createDataFrame([(path.as_uri(),)], "path string")).collect()
+    assert [(r.record_type, r.page_id, r.payload_bytes, r.payload and bytes(r.payload), r.refers_to_record) for r in rows] == [
+        ("warcinfo", None, 13, b"software: x\r\n", None),
+        ("response", None, 5, b"hello", None),
+        ("revisit", None, None, None, "<urn:uuid:2>"),
+        ("resource", -1, 1, b"x", None),
+    ]
+    assert rows[1].payload_digest == warc.digest(b"hello")
+
+
 def test_pipeline_on_odd_rows(spark, odd_documents, stored_tables):
     labels = spark.createDataFrame([(1, 1, 0), (6, 1, None), (None, 0, 1)], "doc_id long, quality int, toxic int")
     tables = stored_tables(documents=odd_documents, labels=labels)
