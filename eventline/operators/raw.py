@@ -9,6 +9,10 @@ reading a landing folder.
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventline.functions import jsontext
@@ -144,6 +148,43 @@ def list_pending_files(files: DataFrame, load_log: DataFrame) -> DataFrame:
     )
 
 
+def _readable_length(content: str) -> int:
+    """Characters from the start of a damaged array to the end of its last whole element
+    before the damage; 0 if there is none."""
+    decode, space = json.JSONDecoder().raw_decode, re.compile(r"[ \t\r\n]*")
+    at, end = space.match(content).end(), 0
+    if content[at : at + 1] != "[":
+        return 0
+    while True:
+        try:
+            _, end = decode(content, space.match(content, at + 1).end())
+        except (ValueError, RecursionError):
+            return end
+        at = space.match(content, end).end()
+        if content[at : at + 1] != ",":
+            return end
+
+
+def readable_parts(files: DataFrame) -> DataFrame:
+    """Damaged array files (``path, content``) that begin with whole elements:
+    ``path, content``, an array of these, and ``rest``, the text after them."""
+
+    @F.pandas_udf("int")
+    def length(contents: pd.Series) -> pd.Series:
+        return contents.map(_readable_length).astype("int32")
+
+    content = F.col("content")
+    return (
+        files.withColumn("length", length(content))
+        .where("length > 0")
+        .select(
+            "path",
+            F.concat(content.substr(F.lit(1), F.col("length")), F.lit("]")).alias("content"),
+            content.substr(F.col("length") + 1, F.length(content)).alias("rest"),
+        )
+    )
+
+
 def loaded_files(files: DataFrame, load_log: DataFrame) -> DataFrame:
     """Raw files whose path some load has logged."""
     return files.join(load_log.select("path"), "path", "left_semi")

@@ -87,6 +87,15 @@ def rebuild_events_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_loaded(spark, store).select(*EVENT_COLUMN_NAMES, "event_date", "source_file")
 
 
+def recover_truncated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every raw file, then what can still be read of those that were cut off;
+    returns the latter rows."""
+    (files,) = batch.read_tables(spark, tables_dir, "raw_files")
+    store = new_run_dir(spark, "recover")
+    load_files(spark, files.select("path", "content"), store)
+    return load_plans.recover_files(spark, store).select(*EVENT_COLUMN_NAMES, "event_date", "source_file")
+
+
 def pending_accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows a load of the pending raw files would accept, without writing."""
     files, log = batch.read_tables(spark, tables_dir, "raw_files", "load_log")

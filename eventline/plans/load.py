@@ -157,6 +157,48 @@ def replay_rejects(spark: SparkSession, store: str, widths: Mapping[str, int]) -
         return rows.select("message_id", *EVENT_COLUMN_NAMES, "event_date")
 
 
+# Second reason of what is left of a damaged file, so that it isn't read again.
+REST_OF_FILE = "rest_of_file"
+
+
+def recover_files(spark: SparkSession, store: str) -> DataFrame:
+    """Load the whole elements that stand before the damage in array files, which loads
+    reject as one piece. Returns the accepted rows.
+
+    In one commit, the file's reject gives way to these rows, to rejects for elements that
+    don't pass, and to one for the rest of the file. So a file is recovered once. All keep
+    the id of the load that took the file."""
+    while True:
+        files = versions.data_files(spark, store).where(F.col("table") == "rejects")
+        rejects = versions.read_files(spark, store, "rejects", files).select(*versions.SCHEMAS["rejects"].names)
+        is_array = F.coalesce(~F.col("source_file").endswith(".jsonl"), F.lit(False))
+        is_whole = is_array & F.col("reasons").eqNullSafe(F.array(F.lit(jsontext.MALFORMED)))
+        whole = rejects.where(is_whole)
+        loads = stored(whole.select("source_file", "load_id").distinct(), "damaged")
+        damaged = whole.select(F.col("source_file").alias("path"), F.col("body").alias("content"))
+        parts = stored(raw.readable_parts(damaged.dropDuplicates(["path"])), "parts")
+        checked = stored(load.checked_elements(raw.read_raw_elements(parts.select("path", "content"))), "recovered")
+        rows = load.accepted_rows(checked).join(loads, "source_file")
+        if parts.isEmpty():
+            return rows
+        found = parts.select(F.col("path").alias("source_file"), "rest")
+        left = found.select(
+            "source_file", F.col("rest").alias("body"), F.array(F.lit(jsontext.MALFORMED), F.lit(REST_OF_FILE)).alias("reasons")
+        )
+        failed = load.rejected_rows(checked).select("source_file", "body", "reasons").unionByName(left)
+        others = whole.join(found, "source_file", "left_anti").unionByName(rejects.where(~is_whole))
+        new = failed.join(loads, "source_file").withColumn("message_id", F.lit(None).cast("string"))
+        added = [
+            versions.add_files(rows, store, "events"),
+            versions.add_files(others.unionByName(new), store, "rejects"),
+        ]
+        try:
+            versions.commit(spark, store, added, files)
+            return rows
+        except versions.Conflict:
+            continue
+
+
 def remove_duplicates(spark: SparkSession, store: str) -> None:
     """Rewrite the events so that each id occurs once, in one commit.
 
