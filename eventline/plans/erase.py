@@ -10,6 +10,7 @@ what is left.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -53,25 +54,25 @@ def without_elements(content: str, positions: set[int], lines: bool) -> str:
 
 def _raw_events(spark: SparkSession, landing: str) -> DataFrame:
     """``source_file, position, user_id, device`` of the event objects in raw files."""
-    elements = raw.read_raw_elements(raw_source.read_landing_files(spark, landing))
-    checked = conform.conform_bodies(elements.where(F.col("status") == jsontext.OK))
-    return checked.select("source_file", "position", *conform.typed_columns()).select(
-        "source_file", "position", "user_id", _device("anonymous_id").alias("device")
-    )
+    elements = raw.read_raw_elements(raw_source.read_filled_files(spark, landing))
+    events = conform.convert_columns(elements.where(F.col("status") == jsontext.OK), ["user_id", "anonymous_id"])
+    return events.select("source_file", "position", "user_id", _device("anonymous_id").alias("device"))
 
 
-def _rewrite(spark: SparkSession, landing: str, erased: DataFrame) -> None:
-    """Take the elements ``erased`` (``source_file, position``) out of their files."""
-    by_file = stored(
-        erased.groupBy(F.col("source_file").alias("path")).agg(F.collect_set("position").alias("positions")), "erased"
-    )
-    files = raw_source.read_landing_files(spark, landing).join(broadcast_if_small(by_file), "path")
+def _rewrite(spark: SparkSession, landing: str, erased: DataFrame, column: str) -> None:
+    """Take the elements whose positions are in ``column`` out of their files. ``erased`` has
+    ``path``, ``unnamed`` and ``named``: positions as they were before the unnamed went."""
+    by_file = erased.where(F.size(column) > 0)
+    files = raw_source.read_filled_files(spark, landing).join(broadcast_if_small(by_file), "path")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = raw_source.open_folder(landing)
         for rows in batches:
             for row in rows.to_pylist():
-                text = without_elements(row["content"], set(row["positions"]), row["path"].endswith(".jsonl"))
+                positions, gone = set(row[column]), sorted(row["unnamed"])
+                if column == "named":
+                    positions = {at - bisect_left(gone, at) for at in positions}
+                text = without_elements(row["content"], positions, row["path"].endswith(".jsonl"))
                 target = f"{base}/{row['path']}"
                 with store.open_output_stream(f"{target}.new") as out:
                     out.write(text.encode())
@@ -116,9 +117,12 @@ def erase_accounts(spark: SparkSession, store: str, landing: str, user_ids: Sequ
     devices = broadcast_if_small(stored(links.select("device", F.lit(True).alias("linked")).distinct(), "devices"))
     unnamed = F.col("user_id").isNull() & F.coalesce("linked", F.lit(False))
 
-    _rewrite(spark, landing, raw_events.join(devices, "device", "left").where(unnamed))
+    marked = raw_events.join(devices, "device", "left").where(named | unnamed)
+    positions = [F.collect_set(F.when(kind, F.col("position"))).alias(name) for name, kind in (("named", named), ("unnamed", unnamed))]
+    erased = stored(marked.groupBy(F.col("source_file").alias("path")).agg(*positions), "erased")
+    _rewrite(spark, landing, erased, "unnamed")
     _erase_from_table(spark, store, named | unnamed, devices)
-    _rewrite(spark, landing, _raw_events(spark, landing).where(named))
+    _rewrite(spark, landing, erased, "named")
 
 
 def busiest_account(events: DataFrame) -> list[int]:

@@ -50,8 +50,8 @@ def _empty_files(spark: SparkSession, root: str) -> DataFrame:
     return table.select("path", "content", "length", F.timestamp_millis("modified_ms").alias("modified_at"))
 
 
-def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """All files below ``root`` (array and line form) as ``path, content``."""
+def read_filled_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files below ``root`` that hold any bytes, as ``path, content``."""
     df = (
         spark.read.format("text")
         .schema("value string")
@@ -59,9 +59,12 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    return _with_relative_path(df.select("value", "_metadata"), root).union(
-        _empty_files(spark, root).select("path", "content")
-    )
+    return _with_relative_path(df.select("value", "_metadata"), root)
+
+
+def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """All files below ``root`` (array and line form) as ``path, content``."""
+    return read_filled_files(spark, root).union(_empty_files(spark, root).select("path", "content"))
 
 
 def read_landing_stream(

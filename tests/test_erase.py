@@ -67,6 +67,30 @@ def test_an_account_is_erased_also_after_a_stop(spark, tmp_path, monkeypatch, st
     _check(spark, landing, store)
 
 
+def test_raw_files_are_parsed_once_and_empty_ones_not_looked_for(spark, tmp_path, monkeypatch):
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    table = json.dumps([_event("t1", "7", "D1"), _event("t2", "8", "D1")])
+    load.load_files(spark, spark.createDataFrame([("t", table)], "path string, content string"), store)
+    # Events without an account stand before, between and after those of account 7.
+    mixed = [{"anonymous_id": "D1"}, {"user_id": 7}, {"user_id": 8}, {"anonymous_id": "d1"}, {"user_id": "007"}, 5, {"anonymous_id": "D1"}]
+    landing.mkdir()
+    (landing / "mixed.json").write_text(json.dumps(mixed))
+    (landing / "mixed.jsonl").write_text("\n".join(map(json.dumps, mixed)))
+    (landing / "empty.json").write_text("")
+    # Devices are compared as they were sent: 1.10 isn't 1.1, and 7.0 is no account.
+    (landing / "n.json").write_text('[{"user_id": 7, "anonymous_id": 1.10}, {"anonymous_id": 1.1}, {"anonymous_id": "1.10"}, {"user_id": 7.0}]')
+    parses, read_elements = [], erase.raw.read_raw_elements
+    monkeypatch.setattr(erase.raw, "read_raw_elements", lambda files: parses.append(1) or read_elements(files))
+    monkeypatch.setattr(erase.raw_source, "_empty_files", None)
+    erase.erase_accounts(spark, store, str(landing), [7])
+    assert len(parses) == 1
+    assert [r.id for r in versions.read(spark, store).collect()] == ["t2"]
+    assert json.loads((landing / "mixed.json").read_text()) == [{"user_id": 8}, 5]
+    assert (landing / "mixed.jsonl").read_text() == '{"user_id": 8}\n5'
+    assert (landing / "empty.json").read_text() == ""
+    assert (landing / "n.json").read_text() == '[ {"anonymous_id": 1.1}, {"user_id": 7.0}]'
+
+
 def test_unknown_accounts_change_nothing(spark, tmp_path):
     landing, store = _prepare(spark, tmp_path)
     number = versions.latest(spark, store).number
