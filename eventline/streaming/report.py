@@ -85,8 +85,10 @@ class _ReportWriter:
     @staticmethod
     def _write(rows: DataFrame, path: str, base: int, batch_id: int) -> None:
         numbered = rows.withColumns({"base": F.lit(base).cast("long"), "batch_id": F.lit(batch_id).cast("long")})
+        # A shuffle, not coalesce(): that would join and sort all partitions of the report in the
+        # few writing tasks, which keep the memory of each partition until they end.
         (
-            numbered.coalesce(1 + rows.sparkSession.sparkContext.defaultParallelism // 8)
+            numbered.repartition(1 + rows.sparkSession.sparkContext.defaultParallelism // 8)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("base", "batch_id")
