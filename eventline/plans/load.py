@@ -71,13 +71,13 @@ def load_files(
     while True:
         base = versions.latest(spark, store)
         log = read_log(spark, store, prior_log, base)
-        pending = files.join(log.select("path"), "path", "left_anti")
-        paths = stored(pending.select("path"), "pending")
+        # Read once and kept: files that land from now on are left to the next load.
+        pending = stored(files.select("path", "content").join(log.select("path"), "path", "left_anti"), "pending")
+        paths = pending.select("path")
         if paths.isEmpty():
             return None
-        # Files that have landed since the paths were listed are left to the next load.
-        listed = pending.join(paths, "path", "left_semi")
-        checked = stored(load.checked_elements(raw.read_raw_elements(listed), aliases), "checked")
+        elements = raw.read_raw_elements(pending.where(F.col("path").isNotNull()))
+        checked = stored(load.checked_elements(elements, aliases), "checked")
         load_id = versions.reserve_load_id(spark, store, next_load_id(log))
         added = add_load(checked, paths, store, load_id)
 

@@ -39,13 +39,17 @@ def _empty_files(spark: SparkSession, root: str) -> DataFrame:
     """Files without any bytes as ``path, content, length, modified_at``; Spark's own
     readers pass over them."""
     base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    files = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(base, True)
-    found = []
-    while files.hasNext():
-        status = files.next()
-        if status.getLen() == 0:
-            path = status.getPath().toUri().getPath().partition(_bare_root(root) + "/")[2]
-            found.append((path, "", 0, status.getModificationTime()))
+    store = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, folders = [], [base]
+    while folders:
+        # listFiles() would also ask for the owner and rights of each file, on a local disk by
+        # starting a process.
+        for status in store.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            elif status.getLen() == 0:
+                path = status.getPath().toUri().getPath().partition(_bare_root(root) + "/")[2]
+                found.append((path, "", 0, status.getModificationTime()))
     table = spark.createDataFrame(found, "path string, content string, length long, modified_ms long")
     return table.select("path", "content", "length", F.timestamp_millis("modified_ms").alias("modified_at"))
 

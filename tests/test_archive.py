@@ -22,6 +22,28 @@ def test_only_loaded_files_move(spark, tmp_path):
         assert sorted(p.name for p in (archive / "20260301").iterdir()) == ["a b+c.json", "d.json"]
 
 
+def test_a_load_reads_each_file_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = spark.createDataFrame([("a.json", "[]"), ("b.json", "[1]"), ("c.jsonl", "")], "path string, content string")
+    load.load_files(spark, table.mapInArrow(count, table.schema), str(tmp_path / "store"))
+    assert read.value == 3
+    assert load.read_log(spark, str(tmp_path / "store")).count() == 3
+
+
+def test_empty_files_are_found_in_any_folder(spark, tmp_path):
+    (tmp_path / "a b" / "c").mkdir(parents=True)
+    for name, text in (("x.json", ""), ("a b/y+1.jsonl", ""), ("a b/c/z.json", ""), ("a b/c/full.json", "[]")):
+        (tmp_path / name).write_text(text)
+    found = raw_source._empty_files(spark, str(tmp_path)).collect()
+    assert sorted(r.path for r in found) == ["a b/c/z.json", "a b/y+1.jsonl", "x.json"]
+
+
 def test_an_archived_file_is_not_overwritten(spark, tmp_path):
     for folder, text in (("landing", "new"), ("archive", "old")):
         (tmp_path / folder).mkdir()
