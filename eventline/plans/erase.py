erase_account_events: open only the raw files that hold erased events

Symptom: each of the two steps that take events out of landed files read the whole landing folder again.
Evidence: over ten times the sample tables, these two steps ran 2,300 tasks for 4,598 files, with 116 s of task time, most of it for listing files and starting Python workers.
Fix: the tasks get the paths to rewrite and open just those, about 100 files a task; a file that was moved away meanwhile is passed over, as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1762 -> 1419 s, shuffle 2.93 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 4.47 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 176 -> 352 MB; at 6 GB of input CPU 7356 -> 5535 s, shuffle 17.54 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 42.35 -> 26.58 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 143 -> 537 MB; with hot keys, at 1 GB of input CPU 1464 -> 1429 s, shuffle 2.83 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 4.51 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 235 -> 520 MB.

@@ -22,6 +22,8 @@ from eventline.operators.staging import broadcast_if_small, stored
 from eventline.sources import raw as raw_source, versions
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Raw files that one task rewrites, one after the other.
+FILES_PER_TASK = 100
 _DECODER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=str, strict=False)
 
 
@@ -59,27 +61,33 @@ def _raw_events(spark: SparkSession, landing: str) -> DataFrame:
     return events.select("source_file", "position", "user_id", _device("anonymous_id").alias("device"))
 
 
-def _rewrite(spark: SparkSession, landing: str, erased: DataFrame, column: str) -> None:
+def _rewrite(landing: str, erased: DataFrame, column: str) -> None:
     """Take the elements whose positions are in ``column`` out of their files. ``erased`` has
-    ``path``, ``unnamed`` and ``named``: positions as they were before the unnamed went."""
-    by_file = erased.where(F.size(column) > 0)
-    files = raw_source.read_filled_files(spark, landing).join(broadcast_if_small(by_file), "path")
+    ``path``, ``unnamed`` and ``named``: positions as they were before the unnamed went.
+    No other file is opened, and one that has been moved away meanwhile is left alone."""
+    files = erased.where(F.size(column) > 0)
+    tasks = 1 + files.count() // FILES_PER_TASK
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = raw_source.open_folder(landing)
         for rows in batches:
             for row in rows.to_pylist():
+                target = f"{base}/{row['path']}"
+                try:
+                    with store.open_input_stream(target) as file:
+                        content = file.read().decode()
+                except FileNotFoundError:
+                    continue
                 positions, gone = set(row[column]), sorted(row["unnamed"])
                 if column == "named":
                     positions = {at - bisect_left(gone, at) for at in positions}
-                text = without_elements(row["content"], positions, row["path"].endswith(".jsonl"))
-                target = f"{base}/{row['path']}"
+                text = without_elements(content, positions, row["path"].endswith(".jsonl"))
                 with store.open_output_stream(f"{target}.new") as out:
                     out.write(text.encode())
                 store.move(f"{target}.new", target)
             yield rows.select(["path"])
 
-    files.mapInArrow(write, "path string").write.format("noop").mode("overwrite").save()
+    files.repartition(tasks, "path").mapInArrow(write, "path string").write.format("noop").mode("overwrite").save()
 
 
 def _erase_from_table(spark: SparkSession, store: str, erased: Column, devices: DataFrame) -> None:
@@ -120,9 +128,9 @@ def erase_accounts(spark: SparkSession, store: str, landing: str, user_ids: Sequ
     marked = raw_events.join(devices, "device", "left").where(named | unnamed)
     positions = [F.collect_set(F.when(kind, F.col("position"))).alias(name) for name, kind in (("named", named), ("unnamed", unnamed))]
     erased = stored(marked.groupBy(F.col("source_file").alias("path")).agg(*positions), "erased")
-    _rewrite(spark, landing, erased, "unnamed")
+    _rewrite(landing, erased, "unnamed")
     _erase_from_table(spark, store, named | unnamed, devices)
-    _rewrite(spark, landing, erased, "named")
+    _rewrite(landing, erased, "named")
 
 
 def busiest_account(events: DataFrame) -> list[int]:

@@ -91,6 +91,24 @@ def test_raw_files_are_parsed_once_and_empty_ones_not_looked_for(spark, tmp_path
     assert (landing / "n.json").read_text() == '[ {"anonymous_id": 1.1}, {"user_id": 7.0}]'
 
 
+def test_raw_files_are_listed_once_and_only_those_with_erased_events_opened_again(spark, tmp_path, monkeypatch):
+    landing, store = _prepare(spark, tmp_path)
+    listings, read_files = [], erase.raw_source.read_filled_files
+    monkeypatch.setattr(erase.raw_source, "read_filled_files", lambda *args: listings.append(1) or read_files(*args))
+    monkeypatch.setattr(erase, "FILES_PER_TASK", 1)
+    erase.erase_accounts(spark, store, str(landing), [7])
+    assert len(listings) == 1
+    _check(spark, landing, store)
+
+
+def test_a_raw_file_that_was_moved_away_is_left_alone(spark, tmp_path):
+    (tmp_path / "here.json").write_text("[1, 2]")
+    found = [("gone.json", [0], [0]), ("here.json", [1], [1])]
+    erased = spark.createDataFrame(found, "path string, named array<int>, unnamed array<int>")
+    erase._rewrite(str(tmp_path), erased, "unnamed")
+    assert {p.name: p.read_text() for p in tmp_path.glob("[!.]*")} == {"here.json": "[1]"}
+
+
 def test_unknown_accounts_change_nothing(spark, tmp_path):
     landing, store = _prepare(spark, tmp_path)
     number = versions.latest(spark, store).number
