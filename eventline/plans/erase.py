erase_account_events: write the events that stay without a shuffle

Symptom: the files of the events table that hold erased events were read twice and shuffled whole to write them again.
Evidence: over ten times the sample tables, sampling for the range partitioning read all 771,394 rows once more than the write, and 140 MB were shuffled.
Fix: stored files are laid out by day already, so each task filters, sorts and writes the events it has read, in files no larger than before. If the accounts have too many devices to broadcast, events are shuffled as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1762 -> 1419 s, shuffle 2.93 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 4.47 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 176 -> 352 MB; at 6 GB of input CPU 7356 -> 5535 s, shuffle 17.54 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 42.35 -> 26.58 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 143 -> 537 MB; with hot keys, at 1 GB of input CPU 1464 -> 1429 s, shuffle 2.83 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 4.51 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 235 -> 520 MB.

@@ -90,8 +90,9 @@ def _rewrite(landing: str, erased: DataFrame, column: str) -> None:
     files.repartition(tasks, "path").mapInArrow(write, "path string").write.format("noop").mode("overwrite").save()
 
 
-def _erase_from_table(spark: SparkSession, store: str, erased: Column, devices: DataFrame) -> None:
-    """One commit that replaces the data files with erased events."""
+def _erase_from_table(spark: SparkSession, store: str, erased: Column, devices: DataFrame, in_place: bool) -> None:
+    """One commit that replaces the data files with erased events. ``in_place`` tells that the
+    join with ``devices`` leaves the events where they were read."""
     while True:
         files = versions.data_files(spark, store)
         name = F.regexp_extract("_metadata.file_path", "/(events/write=.*)$", 1)
@@ -101,7 +102,12 @@ def _erase_from_table(spark: SparkSession, store: str, erased: Column, devices:
         if affected.isEmpty():
             return
         rows = versions.read_files(spark, store, "events", affected).withColumn("device", _device("anonymous_id"))
-        added = versions.add_files(rows.join(devices, "device", "left").where(~erased), store, "events")
+        kept, most = rows.join(devices, "device", "left").where(~erased), None
+        if in_place:
+            # Each task writes the events it has read, in files no larger than before.
+            kept = kept.sortWithinPartitions("event_date", "timestamp")
+            most = affected.agg(F.max("rows")).first()[0]
+        added = versions.add_files(kept, store, "events", most)
         try:
             versions.commit(spark, store, [added], affected)
             return
@@ -122,14 +128,16 @@ def erase_accounts(spark: SparkSession, store: str, landing: str, user_ids: Sequ
     raw_events = stored(_raw_events(spark, landing), "raw-events")
     events = versions.read(spark, store).select("user_id", _device("anonymous_id").alias("device"))
     links = events.unionByName(raw_events.select("user_id", "device")).where(named & F.col("device").isNotNull())
-    devices = broadcast_if_small(stored(links.select("device", F.lit(True).alias("linked")).distinct(), "devices"))
+    linked = stored(links.select("device", F.lit(True).alias("linked")).distinct(), "devices")
+    devices = broadcast_if_small(linked)
     unnamed = F.col("user_id").isNull() & F.coalesce("linked", F.lit(False))
 
     marked = raw_events.join(devices, "device", "left").where(named | unnamed)
     positions = [F.collect_set(F.when(kind, F.col("position"))).alias(name) for name, kind in (("named", named), ("unnamed", unnamed))]
     erased = stored(marked.groupBy(F.col("source_file").alias("path")).agg(*positions), "erased")
     _rewrite(landing, erased, "unnamed")
-    _erase_from_table(spark, store, named | unnamed, devices)
+    # Too many devices to broadcast come back as they are; events are then shuffled to join them.
+    _erase_from_table(spark, store, named | unnamed, devices, devices is not linked)
     _rewrite(landing, erased, "named")
 
 

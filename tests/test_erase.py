@@ -109,6 +109,31 @@ def test_a_raw_file_that_was_moved_away_is_left_alone(spark, tmp_path):
     assert {p.name: p.read_text() for p in tmp_path.glob("[!.]*")} == {"here.json": "[1]"}
 
 
+@pytest.mark.parametrize("few_devices", [True, False])
+def test_events_that_stay_are_shuffled_only_to_join_many_devices(spark, tmp_path, monkeypatch, few_devices):
+    landing, store = _prepare(spark, tmp_path)
+    shuffles, cluster = [], versions.cluster_by_time
+    monkeypatch.setattr(versions, "cluster_by_time", lambda *args: shuffles.append(1) or cluster(*args))
+    if not few_devices:
+        monkeypatch.setattr(erase, "broadcast_if_small", lambda df: df)
+    erase.erase_accounts(spark, store, str(landing), [7])
+    assert len(shuffles) == (0 if few_devices else 1)
+    _check(spark, landing, store)
+
+
+def test_rewritten_files_keep_their_order_of_time(spark, tmp_path):
+    store, hours = str(tmp_path / "store"), [5, 3, 9, 1, 7]
+    events = [_event(f"t{h}", "7" if h == 3 else None, f"D{h}") | {"timestamp": f"2026-03-01 0{h}:00:00.000000"} for h in hours]
+    load.load_files(spark, spark.createDataFrame([("t", json.dumps(events))], "path string, content string"), store)
+    (tmp_path / "landing").mkdir()
+    erase.erase_accounts(spark, store, str(tmp_path / "landing"), [7])
+    files = versions.data_files(spark, store).where("table = 'events'").collect()
+    assert sum(f.rows for f in files) == 4
+    for file in files:
+        hours = [r.timestamp.hour for r in spark.read.parquet(f"{store}/{file.path}").collect()]
+        assert hours == sorted(hours) and (hours[0], hours[-1]) == (file.first_timestamp.hour, file.last_timestamp.hour)
+
+
 def test_unknown_accounts_change_nothing(spark, tmp_path):
     landing, store = _prepare(spark, tmp_path)
     number = versions.latest(spark, store).number
