erase_account_events: keep only raw events that an account's deletion can reach

Symptom: all events of the landed files were stored and read twice more, though those of other accounts always stay; the condition on the account did not reach the scan of the events table.
Evidence: over ten times the sample tables, 124,969 raw events were stored, and the search for the accounts' devices read 896,369 rows.
Fix: raw events of other accounts are dropped before they are stored, and the accounts are compared in a form that Parquet scans can use to skip row groups.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1762 -> 1419 s, shuffle 2.93 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 4.47 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 176 -> 352 MB; at 6 GB of input CPU 7356 -> 5535 s, shuffle 17.54 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 42.35 -> 26.58 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 143 -> 537 MB; with hot keys, at 1 GB of input CPU 1464 -> 1429 s, shuffle 2.83 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 4.51 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 235 -> 520 MB.

@@ -125,9 +125,12 @@ def erase_accounts(spark: SparkSession, store: str, landing: str, user_ids: Sequ
     if not accounts:
         return
     named = F.coalesce(F.col("user_id").isin(accounts), F.lit(False))
-    raw_events = stored(_raw_events(spark, landing), "raw-events")
+    raw_events = stored(_raw_events(spark, landing).where(named | F.col("user_id").isNull()), "raw-events")
     events = versions.read(spark, store).select("user_id", _device("anonymous_id").alias("device"))
-    links = events.unionByName(raw_events.select("user_id", "device")).where(named & F.col("device").isNotNull())
+    # Without coalesce(), the condition reaches the scan, which skips parts without the accounts.
+    links = events.unionByName(raw_events.select("user_id", "device")).where(
+        F.col("user_id").isin(accounts) & F.col("device").isNotNull()
+    )
     linked = stored(links.select("device", F.lit(True).alias("linked")).distinct(), "devices")
     devices = broadcast_if_small(linked)
     unnamed = F.col("user_id").isNull() & F.coalesce("linked", F.lit(False))
