@@ -315,7 +315,7 @@ def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         checked.unpersist()
     table = spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/events")
-    report = reports.event_report(table, reports.reported_names(catalog))
+    report = stored(reports.event_report(table, reports.reported_names(catalog)), "report")
     wide = reports.pivot_platforms(report, batch.platform_values(spark, tables_dir))
     sinks.write_report_snapshot(wide, f"{root}/snapshots", run_stamp())
     return report

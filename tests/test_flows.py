@@ -4,8 +4,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from eventline.operators import conform, reports
 from eventline.plans import batch, flows
-from eventline.schema import EVENT_COLUMN_NAMES
+from eventline.schema import EVENT_COLUMN_NAMES, TABLE_SCHEMA
 
 
 def test_ingest_lands_every_object_once(spark, tables_dir):
@@ -16,6 +17,20 @@ def test_ingest_lands_every_object_once(spark, tables_dir):
     assert got == want
 
 
+def test_the_flow_lands_all_objects_and_counts_the_loaded_events_once(spark, tables_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(flows, "new_run_dir", lambda _, job: str(tmp_path / job))
+    report = flows.messages_to_report(spark, tables_dir)
+    assert not [name for name in report.inputFiles() if "/events/" in name]
+    events = spark.read.schema(TABLE_SCHEMA).parquet(str(tmp_path / "flow/events"))
+    (catalog,) = batch.read_tables(spark, tables_dir, "event_names")
+    assert sorted(report.collect()) == sorted(reports.event_report(events, reports.reported_names(catalog)).collect())
+    landed = spark.read.schema("value string, ingest_date string").text(str(tmp_path / "flow/raw"))
+    (bus,) = batch.read_tables(spark, tables_dir, "bus_messages")
+    objects = conform.conform_bodies(bus).where("class = 'ok'").select("body", F.date_format("enqueued_at", "yyyyMMdd"))
+    one_line = lambda text: text.replace("\r\n", " ").replace("\r", " ").replace("\n", " ")
+    assert sorted(map(tuple, landed.collect())) == sorted((one_line(body), day) for body, day in objects.collect())
+
+
 def test_message_load_accepts_exactly_the_valid_objects(spark, tables_dir):
     loaded = flows.load_messages_to_events(spark, tables_dir)
     accepted = batch.validate_events(spark, tables_dir).where("accepted")
@@ -58,8 +73,6 @@ def test_clustered_write_keeps_rows_and_file_order(spark, tables_dir):
 
 
 def test_encoded_events_validate_back_to_their_rows(spark, tables_dir):
-    from eventline.operators import conform
-
     encoded = batch.encode_events_json(spark, tables_dir)
     bus = encoded.select(
         F.col("id").alias("message_id"), F.col("value").alias("body"), F.current_timestamp().alias("enqueued_at")
