@@ -277,22 +277,22 @@ def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rest dead-lettered; landed messages are validated, rejects written with
     their reasons, accepted rows appended to the events table, and the report
     computed from that table and stored as a snapshot. Each message is parsed
-    and checked once; the checked rows are kept for the writes that use them.
+    and checked once; what the writes need of it is kept for them.
     """
     bus, catalog = batch.read_tables(spark, tables_dir, "bus_messages", "event_names")
     root = new_run_dir(spark, "flow")
-    checked = conform.conform_bodies(bus).persist()
+    needed = ["message_id", "body", "enqueued_at", "class", "reasons"]
+    checked = conform.conform_bodies(bus).select(*needed, *conform.typed_columns()).persist()
     try:
         is_object = F.col("class") == jsontext.OK
         day = ingest_stream.arrival_date(F.col("enqueued_at"))
-        landed = checked.where(is_object).select(
-            ingest_stream.one_line(F.col("body")).alias("value"), day.alias("ingest_date"), "enqueued_at"
-        )
+        landed = checked.where(is_object).select("body", day.alias("ingest_date"), "enqueued_at")
         # Range-clustered by arrival, so each task writes a few files of
-        # consecutive messages rather than one file per arrival day.
+        # consecutive messages rather than one file per arrival day. Clustering reads
+        # its input twice, so line breaks are replaced after it.
         (
             cluster_by_time(landed, ["ingest_date"], "enqueued_at")
-            .drop("enqueued_at")
+            .select(ingest_stream.one_line(F.col("body")).alias("value"), "ingest_date")
             .write.partitionBy("ingest_date")
             .text(f"{root}/raw")
         )
@@ -308,7 +308,7 @@ def messages_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         accepted = conform.with_event_date(
             checked.where(is_object & (F.size("reasons") == 0)).select(
-                *conform.typed_columns(), F.lit(None).cast("string").alias("source_file")
+                *EVENT_COLUMN_NAMES, F.lit(None).cast("string").alias("source_file")
             )
         )
         sinks.write_events_table(accepted, f"{root}/events", 1)
